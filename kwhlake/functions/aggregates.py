@@ -1,0 +1,43 @@
+"""Order-independent sums and means of energy, price and money.
+
+A plain DOUBLE sum depends on the order rows meet in, so the same report can
+differ in its last bits between runs with different partitioning.  Summing a
+fixed-scale DECIMAL is exact and associative, and the final DOUBLE is the
+correctly rounded exact total, whatever the partitioning.  Quantities carry 2
+decimals, prices 4 and amounts 6 in the exports, so scale 6 loses nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+SCALE = 6
+PRECISION = 24
+
+
+def _dec(col: Column | str, scale: int) -> Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return c.cast(f"decimal({PRECISION},{scale})")
+
+
+def exact_sum(col: Column | str, scale: int | None = SCALE) -> Column:
+    """Sum as DOUBLE; exact at ``scale`` decimals, or a plain sum when None."""
+    c = F.col(col) if isinstance(col, str) else col
+    if scale is None:
+        return F.sum(c)
+    return F.sum(_dec(c, scale)).cast("double")
+
+
+def exact_avg(col: Column | str, scale: int | None = SCALE) -> Column:
+    """Unweighted mean as DOUBLE: the exact sum divided by the non-null count."""
+    c = F.col(col) if isinstance(col, str) else col
+    if scale is None:
+        return F.avg(c)
+    return exact_sum(c, scale) / F.count(c)
+
+
+def sum_if(predicate: Column, col: Column | str, scale: int | None = SCALE) -> Column:
+    """Sum of the rows matching ``predicate``; 0 rather than NULL when none match."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(exact_sum(F.when(predicate, c), scale), F.lit(0.0))
