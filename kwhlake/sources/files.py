@@ -13,6 +13,11 @@ from ..functions.columns import with_source_file
 
 log = logging.getLogger(__name__)
 
+# CSV as exported: a header, doubled-quote escaping, and text kept exactly
+# (Spark's writer trims surrounding spaces unless told not to).
+CSV_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+                     "ignoreTrailingWhiteSpace": False}
+
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              with_file: bool = True, root: str | None = None) -> DataFrame:
@@ -79,7 +84,7 @@ def export_csv(df: DataFrame, out_dir: str, name: str, run_ts: dt.datetime) -> s
     their suffix.  Returns the folder written.
     """
     target = os.path.join(out_dir, f"{name}_{run_ts.strftime('%Y%m%d_%H%M%S')}")
-    df.write.mode("overwrite").options(header=True, escape='"').csv(target)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(target)
     return target
 
 
@@ -96,5 +101,5 @@ def land_raw(df: DataFrame | None, root: str, dataset: str, load_date: dt.date)
     stamp = load_date.strftime("%Y%m%d")
     target = os.path.join(root, dataset, f"year={load_date.year:04d}", f"month={load_date.month:02d}",
                           f"day={load_date.day:02d}", f"{dataset}_{stamp}")
-    df.write.mode("overwrite").options(header=True, escape='"').csv(target)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(target)
     return target
