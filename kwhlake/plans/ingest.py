@@ -256,6 +256,13 @@ def run_processed_to_curated(spark: SparkSession, processed_root: str, curated_r
     return out
 
 
+def write_processed(raw: DataFrame, spec: ExportSpec, processed_root: str) -> str:
+    """Write one dataset's processed rows to ``<processed_root>/<dataset>`` by load date."""
+    dst = os.path.join(processed_root, spec.dataset)
+    write_partitioned(processed_rows(raw, spec), dst, list(LOAD_DATE_PARTS), mode="overwrite")
+    return dst
+
+
 def write_quarantine(raw: DataFrame, spec: ExportSpec, quarantine_root: str) -> str:
     """Write the quarantined rows of a dataset to their own table beside the processed zone."""
     dst = os.path.join(quarantine_root, spec.dataset)

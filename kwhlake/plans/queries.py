@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import CLIENTS, PROVIDERS, TRADES
 from ..sources import exports
-from . import current, forecast, ingest, quality, reports, transforms, warehouse
+from ..session import scratch_path
+from . import catalog, current, forecast, ingest, kpis, quality, reports, transforms, warehouse
 
 
 # ----------------------------------------------------------------------------
@@ -318,3 +319,109 @@ def upsert_warehouse_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_warehouse_trades(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.reconcile_trades(_tx(spark, folder), exports.warehouse_trades(spark, folder))
+
+
+# ----------------------------------------------------------------------------
+# Catalog, report runs and landing
+# ----------------------------------------------------------------------------
+
+def create_views(spark: SparkSession, folder: str) -> DataFrame:
+    catalog.register_current(spark, _tx(spark, folder), _clients(spark, folder), _providers(spark, folder))
+    return catalog.table_row_counts(spark, catalog.create_views(spark))
+
+
+def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
+    database, location, _ = warehouse.scratch_warehouse(spark)
+    names = warehouse.create_warehouse_tables(spark, database, location)
+    loads = {"customers": warehouse.conform_customers(_clients(spark, folder)),
+             "providers": warehouse.conform_providers(_providers(spark, folder)),
+             "transactions": warehouse.conform_trades(_tx(spark, folder))}
+    for table, df in loads.items():
+        df.select(*spark.table(f"{database}.{table}").columns).write.insertInto(f"{database}.{table}")
+    return catalog.table_row_counts(spark, names)
+
+
+def discover_tables(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "processed")
+    for spec in (TRADES, CLIENTS, PROVIDERS):
+        ingest.write_processed(exports.read_exports(spark, folder, spec), spec, root)
+    database = "processed_" + root.rsplit("-", 1)[-1]
+    names = catalog.discover_tables(spark, root, database)
+    return catalog.table_row_counts(spark, names)
+
+
+def attach_external(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "curated")
+    tx, c, p = _tx(spark, folder), _clients(spark, folder), _providers(spark, folder)
+    for name, df in (("trades", tx), ("clients", c), ("providers", p)):
+        current.write_current(df, root, name)
+    schema = "curated_" + root.rsplit("-", 1)[-1]
+    names = catalog.attach_external(spark, schema, root,
+                                    ["current_trades", "current_clients", "current_providers"])
+    return catalog.table_row_counts(spark, names)
+
+
+def run_sql(spark: SparkSession, folder: str) -> DataFrame:
+    catalog.register_current(spark, _tx(spark, folder), _clients(spark, folder), _providers(spark, folder))
+    return catalog.run_sql(spark, "SELECT energy_type, transaction_type, COUNT(*) AS trades, "
+                                  "SUM(quantity_kwh) AS total_kwh FROM current_trades "
+                                  "GROUP BY energy_type, transaction_type")
+
+
+def _report_set(spark: SparkSession, folder: str) -> dict:
+    return {name: (lambda fn=fn: fn(spark, folder)) for name, fn in (
+        ("total_energy_by_type", total_energy_by_type), ("top_clients", top_clients),
+        ("provider_performance", provider_performance), ("revenue_by_type", revenue_by_type),
+        ("customer_consumption", customer_consumption))}
+
+
+def run_reports(spark: SparkSession, folder: str) -> DataFrame:
+    out_dir = scratch_path(spark, "reports")
+    statuses = catalog.run_reports(spark, _report_set(spark, folder), out_dir=out_dir)
+    return catalog.statuses_frame(spark, statuses)
+
+
+def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+    import datetime as dt
+
+    from ..sources.files import export_csv
+
+    target = export_csv(revenue_by_type(spark, folder), scratch_path(spark, "exports"), "revenue_by_type",
+                        dt.datetime.now(dt.timezone.utc))
+    return spark.read.options(header=True, escape='"', inferSchema=True).csv(target)
+
+
+def land_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from ..functions.parsing import path_load_date
+
+    root = scratch_path(spark, "raw")
+    counts = None
+    for spec in (TRADES, CLIENTS, PROVIDERS):
+        catalog.land_exports(exports.read_exports(spark, folder, spec), root, spec)
+        back = catalog.read_landed(spark, root, spec)
+        part = (back.groupBy(path_load_date("source_file").alias("load_date"))
+                    .agg(F.count(F.lit(1)).alias("rows"))
+                    .withColumn("dataset", F.lit(spec.dataset)))
+        counts = part if counts is None else counts.unionByName(part)
+    missing = catalog.missing_exports(counts).count()
+    if missing:
+        import logging
+
+        logging.getLogger(__name__).warning("%d (load date, dataset) exports are missing", missing)
+    return counts.select("dataset", "load_date", "rows")
+
+
+def build_curated_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    root = scratch_path(spark, "curated")
+    paths = kpis.build_curated_kpis(spark, _tx(spark, folder), _clients(spark, folder),
+                                    _providers(spark, folder), root)
+    from pyspark.sql import functions as F
+
+    parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("kpi"), "rows")
+             for n, p in paths.items()]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
