@@ -21,6 +21,7 @@ from ..functions.parsing import date_parts, path_load_date, typed
 from ..operators.cleaning import all_present
 from ..schemas import (CLIENTS, LOAD_DATE_PARTS, PROVIDERS, SOURCE_FILE, SPECS, TEXT, TRADES,
                        ExportSpec)
+from ..sources.exports import spread
 from ..sources.files import scan_csv, scan_parquet, write_partitioned
 
 log = logging.getLogger(__name__)
@@ -53,14 +54,35 @@ def failure_reason(spec: ExportSpec) -> Column:
     return reason
 
 
-def with_load_date(df: DataFrame, path_col: str = SOURCE_FILE) -> DataFrame:
-    return df.withColumn("load_date", path_load_date(path_col))
+# Most distinct landed files whose load dates are broadcast to every task.
+# Paths are ~100 bytes, so this bounds the broadcast table near 50 MB.
+MAX_BROADCAST_FILES = 500_000
+
+
+def with_load_date(raw: DataFrame, max_files: int = MAX_BROADCAST_FILES) -> DataFrame:
+    """Add ``load_date`` of each row's ``source_file``.
+
+    Files are far fewer than rows, so the path rule runs once per distinct
+    file and the result is broadcast and looked up per row; filters on the
+    load date then apply to the small file table.  The file count is checked
+    first (a scan of one dictionary-encoded column); beyond ``max_files`` the
+    rule is evaluated per row instead, with no join.
+    """
+    files = raw.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("_rows"))
+    if files.count() <= max_files:
+        # Tying the date to the aggregate's row count keeps a later filter on
+        # the load date above the aggregate, so it runs once per file rather
+        # than being pushed down to every scanned row.
+        dated = files.select(SOURCE_FILE, F.when(F.col("_rows") > 0, path_load_date(SOURCE_FILE))
+                                           .alias("load_date"))
+        return raw.join(F.broadcast(dated), SOURCE_FILE, "left")
+    return raw.withColumn("load_date", path_load_date(SOURCE_FILE))
 
 
 def typed_exports(raw: DataFrame, spec: ExportSpec) -> DataFrame:
-    """Typed data columns, ``source_file``, ``load_date`` and its parts, and validity."""
-    load_date = path_load_date(SOURCE_FILE)
-    out = raw.select(*typed_columns(spec), F.col(SOURCE_FILE), load_date.alias("load_date"))
+    """Typed data columns, ``source_file``, ``load_date`` and its parts."""
+    dated = spread(with_load_date(raw))
+    out = dated.select(*typed_columns(spec), F.col(SOURCE_FILE), F.col("load_date"))
     return out.withColumns(date_parts("load_date"))
 
 
@@ -117,10 +139,8 @@ def quarantine_rows(raw: DataFrame, spec: ExportSpec) -> DataFrame:
     Repeats stay (one output row per input row); columns are the raw text,
     ``source_file``, ``load_date`` and ``reason``.
     """
-    return (raw.select(*spec.data_columns, SOURCE_FILE,
-                       path_load_date(SOURCE_FILE).alias("load_date"),
-                       failure_reason(spec).alias("reason"))
-               .filter(F.col("reason").isNotNull()))
+    flagged = raw.withColumn("reason", failure_reason(spec)).filter(F.col("reason").isNotNull())
+    return with_load_date(flagged).select(*spec.data_columns, SOURCE_FILE, "load_date", "reason")
 
 
 def quarantine_bad_trades(raw: DataFrame) -> DataFrame:

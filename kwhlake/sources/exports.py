@@ -25,6 +25,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as a few large row groups is scanned by as many tasks, and
+    the typing that follows (regular expressions per field) would run on only
+    those cores.  A round-robin repartition to the default parallelism fixes
+    that; a large table already scans in many splits and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_exports(spark: SparkSession, folder: str, spec: ExportSpec) -> DataFrame:
     """The landed rows of one dataset, in file column order plus ``source_file``."""
     return read_table(spark, folder, spec.table).select(*spec.data_columns, "source_file")
