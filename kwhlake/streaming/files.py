@@ -38,6 +38,9 @@ def trade_file_stream(spark: SparkSession, landing_root: str, max_files: int = 6
         fields.append(StructField(SOURCE_FILE, StringType(), True))
     reader = (spark.readStream.schema(StructType(fields))
               .options(header=True, escape='"', maxFilesPerTrigger=max_files))
+    if not by_source:
+        # Exports sit in nested dated folders that are not partition columns.
+        reader = reader.option("recursiveFileLookup", True)
     df = reader.csv(landing_root)
     if not by_source:
         prefix = qualified_prefix(landing_root)
