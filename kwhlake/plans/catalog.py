@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import path_load_date
 from ..schemas import SOURCE_FILE, SPECS, ExportSpec
-from ..sources.files import CSV_WRITE_OPTIONS, export_csv, scan_csv
+from ..sources.files import CSV_WRITE_OPTIONS, export_csv, path_exists, scan_csv
 
 log = logging.getLogger(__name__)
 
@@ -100,15 +100,6 @@ def table_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
 
 # --- discovery and evolution ----------------------------------------------------------
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path:
-        return os.path.exists(local)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def discover_tables(spark: SparkSession, zone_root: str, database: str, prefix: str = "",
                     datasets: tuple[str, ...] = tuple(SPECS), file_format: str = "parquet") -> list[str]:
     """Register each dataset folder of a zone as ``<database>.<prefix><dataset>``.
@@ -121,7 +112,7 @@ def discover_tables(spark: SparkSession, zone_root: str, database: str, prefix:
     names = []
     for dataset in datasets:
         path = os.path.join(zone_root, dataset)
-        if not _exists(spark, path):
+        if not path_exists(spark, path):
             log.warning("no %s folder under %s", dataset, zone_root)
             continue
         name = f"{database}.{prefix}{dataset}"

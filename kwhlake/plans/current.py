@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.latest import latest_by_load
 from ..schemas import CLIENTS, PROVIDERS, TRADES, ExportSpec
+from ..sources import exports
 from ..sources.files import write_partitioned
 from .ingest import valid_exports
 
@@ -45,3 +46,14 @@ def write_current(df: DataFrame, curated_root: str, name: str) -> str:
     dst = os.path.join(curated_root, f"current_{name}")
     write_partitioned(df, dst, [], mode="overwrite")
     return dst
+
+
+def run_current_tables(spark: SparkSession, tables_folder: str, curated_root: str) -> dict[str, str]:
+    """Write the current trade, client and provider tables to the curated zone."""
+    return {
+        "trades": write_current(current_trades(exports.trade_exports(spark, tables_folder)), curated_root, "trades"),
+        "clients": write_current(current_clients(exports.client_exports(spark, tables_folder)), curated_root,
+                                 "clients"),
+        "providers": write_current(current_providers(exports.provider_exports(spark, tables_folder)),
+                                   curated_root, "providers"),
+    }

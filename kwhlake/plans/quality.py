@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parsing import path_load_date
@@ -79,6 +81,17 @@ def enriched_trades(tx: DataFrame, c: DataFrame, p: DataFrame, hot_share: float
                     "client_type", "city", "provider_name", "provider_energy_type", "region")
 
 
+def write_enriched(enriched: DataFrame, curated_root: str) -> str:
+    """Write the enriched trade table partitioned by trade year and month."""
+    from ..sources.files import write_partitioned
+
+    dst = os.path.join(curated_root, "enriched_trades")
+    out = enriched.withColumns({"year": F.year("transaction_date").cast("int"),
+                                "month": F.month("transaction_date").cast("int")})
+    write_partitioned(out, dst, ["year", "month"], mode="overwrite")
+    return dst
+
+
 def counterparty_activity(tx: DataFrame, c: DataFrame, p: DataFrame) -> DataFrame:
     """Per counterparty: side, first and last trade, trade count and active days."""
     per = tx.groupBy("entity_id").agg(
@@ -204,3 +217,33 @@ def provider_history(curated_providers: DataFrame) -> DataFrame:
     """Versions of each provider from its curated monthly snapshots."""
     return build_history(_with_load_date(curated_providers), PROVIDERS.key, PROVIDER_ATTRIBUTES,
                          ["provider_name", "energy_type", "capacity_mw"])
+
+
+def update_history(spark: SparkSession, history_path: str, curated: DataFrame, kind: str = "clients") -> str:
+    """Merge curated snapshots into the stored history at ``history_path``.
+
+    The first run builds the history; later runs close the versions that
+    changed and add new ones.  The merged history is written to a new version
+    folder next to the previous one and read from there, so the stored history
+    is never overwritten while it is being read.
+    """
+    from ..operators.history import merge_history
+    from ..sources.files import path_exists
+
+    key, attrs, ties = ((CLIENTS.key, CLIENT_ATTRIBUTES, ["client_name", "city", "client_type"])
+                        if kind == "clients" else
+                        (PROVIDERS.key, PROVIDER_ATTRIBUTES, ["provider_name", "energy_type", "capacity_mw"]))
+    snapshots = _with_load_date(curated)
+    marker = os.path.join(history_path, "_LATEST")
+    version = 0
+    if path_exists(spark, marker):
+        version = int(spark.read.text(marker).first()[0])
+        stored = spark.read.parquet(os.path.join(history_path, f"v{version}"))
+        merged = merge_history(stored, snapshots, key, attrs, ties)
+        version += 1
+    else:
+        merged = build_history(snapshots, key, attrs, ties)
+    target = os.path.join(history_path, f"v{version}")
+    merged.write.mode("errorifexists").parquet(target)
+    spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode("overwrite").text(marker)
+    return target

@@ -36,7 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that must cut lineage or stage files write below it, because every
     executor can reach it.  When the setting is absent (a bare local session)
-    it is set to a fresh folder under the system temp directory.
+    it is set to a fresh folder under the system temp directory; on a cluster
+    that would not be shared, so there it raises instead.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -46,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     import tempfile
 
     local = tempfile.mkdtemp(prefix="kwhlake-")
@@ -57,8 +60,6 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path below the shared folder for one run."""
     base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
     return os.path.join(base, "kwhlake", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 

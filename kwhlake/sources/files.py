@@ -19,6 +19,16 @@ CSV_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": F
                      "ignoreTrailingWhiteSpace": False}
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on the local disk or any Hadoop-compatible store."""
+    if "://" not in path:
+        local = path[len("file:"):] if path.startswith("file:") else path
+        return os.path.exists(local)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
              with_file: bool = True, root: str | None = None) -> DataFrame:
     """Read every headed CSV file below ``path``, recursively.

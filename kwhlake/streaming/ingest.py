@@ -13,7 +13,6 @@ Once a batch's rows are written, its files are recorded as committed.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from ..plans.ingest import processed_rows
 from ..schemas import LOAD_DATE_PARTS, SOURCE_FILE, TRADES
-from ..sources.files import write_partitioned
+from ..sources.files import path_exists, write_partitioned
 from .files import trade_file_stream
 
 LOG_SCHEMA = StructType([
@@ -35,8 +34,7 @@ BATCH_COLUMN = "ingest_batch"
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     """This job's own commit log (empty before its first batch)."""
-    local = log_path[len("file:"):] if log_path.startswith("file:") else log_path
-    if "://" not in log_path and not os.path.exists(local):
+    if not path_exists(spark, log_path):
         return spark.createDataFrame([], LOG_SCHEMA)
     return spark.read.schema(LOG_SCHEMA).parquet(log_path)
 

@@ -102,3 +102,24 @@ def test_hot_key_split_broadcasts_only_hot_rows(spark):
     dim = spark.createDataFrame([("HOT", "h")] + [(f"K{i}", "v") for i in range(200)], "dk string, attr string")
     plan = hot_key_lookup(fact, dim, "k", "dk", "left", hot_share=0.1)._jdf.queryExecution().optimizedPlan().toString()
     assert "broadcast" in plan.lower()
+
+
+def test_update_history_job(spark, workdir):
+    import os
+
+    from kwhlake.plans.quality import client_history, update_history
+
+    def snap(rows):
+        return spark.createDataFrame(rows, "client_id string, id_type string, identification string, "
+                                           "client_name string, city string, client_type string, "
+                                           "contract_start_date date, year int, month int, day int")
+
+    base = ("DNI", "1", "Ana", "Lima", "residential", D(2022, 1, 1))
+    first = [("C1",) + base + (2023, 1, 1), ("C2",) + base + (2023, 1, 1)]
+    second = [("C1",) + base + (2023, 4, 1), ("C2", "DNI", "1", "Ana", "Cusco", "residential", D(2022, 1, 1), 2023, 4, 1)]
+    path = os.path.join(workdir, "history")
+    update_history(spark, path, snap(first))
+    latest = update_history(spark, path, snap(second))
+    got = sorted(map(tuple, spark.read.parquet(latest).collect()), key=repr)
+    want = sorted(map(tuple, client_history(snap(first + second)).collect()), key=repr)
+    assert got == want
