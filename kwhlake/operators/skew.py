@@ -23,10 +23,10 @@ def hot_keys(fact: DataFrame, key: str, hot_share: float = 0.01) -> list:
     """
     if not 0 < hot_share <= 1:
         raise ValueError("hot_share must be in (0, 1]")
-    total = fact.select(F.count(F.lit(1))).scalar()
-    counts = (fact.filter(F.col(key).isNotNull())
-                  .groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                  .filter(F.col("_n") >= total * F.lit(hot_share)))
+    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    # The row total is summed from the per-key counts, so both read one shuffle.
+    total = per_key.agg(F.sum("_n")).scalar()
+    counts = per_key.filter(F.col(key).isNotNull() & (F.col("_n") >= total * F.lit(hot_share)))
     bound = int(1 / hot_share) + 1
     return [r[0] for r in counts.select(key).limit(bound).collect()]
 

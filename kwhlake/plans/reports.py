@@ -155,12 +155,14 @@ def approx_price_quantiles(tx: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def top_counterparties_by_volume(tx: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` counterparties with the most traded energy, with their share."""
-    total = tx.agg(exact_sum("quantity_kwh")).scalar()
-    per = tx.groupBy("entity_id").agg(F.count(F.lit(1)).alias("trades"),
-                                      exact_sum("quantity_kwh").alias("total_kwh"))
-    top = top_k(per, "total_kwh", k, tie_keys=["entity_id"])
-    return top.select("entity_id", "trades", "total_kwh",
-                      (F.col("total_kwh") / total).alias("share"))
+    per = tx.groupBy("entity_id").agg(F.count(F.lit(1)).alias("trades"), _dsum("quantity_kwh").alias("_qty"))
+    # The grand total is summed from the per-counterparty totals (exact, so
+    # equal to the sum over all trades); the subquery shares their shuffle.
+    # Both aggregates are kept so the subquery's plan matches the main one and
+    # its shuffle is reused rather than recomputed.
+    total = per.agg(F.sum("_qty").alias("_t"), F.sum("trades").alias("_n")).select("_t").scalar()
+    top = top_k(per.withColumn("total_kwh", _to_double("_qty")), "total_kwh", k, tie_keys=["entity_id"])
+    return top.select("entity_id", "trades", "total_kwh", (F.col("_qty") / total).cast("double").alias("share"))
 
 
 def amount_mismatch_trades(tx: DataFrame, absolute: float = 1e-6,
