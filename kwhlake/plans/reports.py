@@ -162,7 +162,8 @@ def top_counterparties_by_volume(tx: DataFrame, k: int = 10) -> DataFrame:
     # its shuffle is reused rather than recomputed.
     total = per.agg(F.sum("_qty").alias("_t"), F.sum("trades").alias("_n")).select("_t").scalar()
     top = top_k(per.withColumn("total_kwh", _to_double("_qty")), "total_kwh", k, tie_keys=["entity_id"])
-    return top.select("entity_id", "trades", "total_kwh", (F.col("_qty") / total).cast("double").alias("share"))
+    return top.select("entity_id", "trades", "total_kwh",
+                      (_to_double("_qty") / total.cast("double")).alias("share"))
 
 
 def amount_mismatch_trades(tx: DataFrame, absolute: float = 1e-6,
