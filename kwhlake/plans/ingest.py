@@ -21,7 +21,7 @@ from ..functions.parsing import date_parts, path_load_date, typed
 from ..operators.cleaning import all_present
 from ..schemas import (CLIENTS, LOAD_DATE_PARTS, PROVIDERS, SOURCE_FILE, SPECS, TEXT, TRADES,
                        ExportSpec)
-from ..sources.exports import spread
+from ..sources.exports import is_narrow, spread
 from ..sources.files import scan_csv, scan_parquet, write_partitioned
 
 log = logging.getLogger(__name__)
@@ -81,7 +81,7 @@ def with_load_date(raw: DataFrame, max_files: int = MAX_BROADCAST_FILES) -> Data
 
 def typed_exports(raw: DataFrame, spec: ExportSpec) -> DataFrame:
     """Typed data columns, ``source_file``, ``load_date`` and its parts."""
-    dated = spread(with_load_date(raw))
+    dated = spread(with_load_date(raw), narrow=is_narrow(raw))
     out = dated.select(*typed_columns(spec), F.col(SOURCE_FILE), F.col("load_date"))
     return out.withColumns(date_parts("load_date"))
 

@@ -67,15 +67,19 @@ def _sides(c: DataFrame, p: DataFrame) -> DataFrame:
         "provider_name", "provider_energy_type", "region")
 
 
-def enriched_trades(tx: DataFrame, c: DataFrame, p: DataFrame, hot_share: float = 0.01) -> DataFrame:
+def enriched_trades(tx: DataFrame, c: DataFrame, p: DataFrame, hot_share: float = 0.01,
+                    hot: list | None = None) -> DataFrame:
     """Every current trade with its counterparty's side and attributes.
 
     The trades meet one combined counterparty table (unique per id) in a
     single lookup join whose hot keys are split off and broadcast, so a
     counterparty holding a large share of trades does not load one task.
+    ``hot`` may name the hot counterparties up front (for instance found on
+    the raw exports, which is cheaper than on the current trades); any list
+    gives the same rows, it only decides which keys are split off.
     """
     sides = _sides(c, p)
-    j = hot_key_lookup(tx, sides, "entity_id", "id", how="left", hot_share=hot_share)
+    j = hot_key_lookup(tx, sides, "entity_id", "id", how="left", hot_share=hot_share, keys=hot)
     return j.select(*TRADE_COLUMNS,
                     F.coalesce("counterparty_kind", F.lit("unknown")).alias("counterparty_kind"),
                     "client_type", "city", "provider_name", "provider_energy_type", "region")

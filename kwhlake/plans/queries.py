@@ -171,8 +171,12 @@ def counterparty_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched_trades(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.skew import hot_keys
+
+    # Hot counterparties are found on the landed rows' one entity_id column.
+    hot = hot_keys(exports.trade_exports(spark, folder).select("entity_id"), "entity_id")
     return quality.enriched_trades(_tx(spark, folder), _clients(spark, folder),
-                                   _providers(spark, folder))
+                                   _providers(spark, folder), hot=hot)
 
 
 def landing_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,17 +25,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+def is_narrow(df: DataFrame) -> bool:
+    """True when a scan yields fewer partitions than the cluster has cores.
+
+    Ask this of a plain scan: planning it lists files but runs no job.
+    """
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(df: DataFrame, narrow: bool | None = None) -> DataFrame:
+    """Spread the rows of a narrow scan over all cores.
 
     A table stored as a few large row groups is scanned by as many tasks, and
     the typing that follows (regular expressions per field) would run on only
     those cores.  A round-robin repartition to the default parallelism fixes
     that; a large table already scans in many splits and is left alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    if narrow is None:
+        narrow = is_narrow(df)
+    if narrow:
+        return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return df
 
 
