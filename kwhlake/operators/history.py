@@ -33,13 +33,14 @@ def build_history(snapshots: DataFrame, key: str, attributes: list[str], order_t
     flagged = rows.withColumn("_new", changed.cast("int"))
     numbered = flagged.withColumn(
         "_version", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    versions = (numbered.groupBy(key, "_version")
-                        .agg(F.min(date_col).alias("valid_from"),
-                             F.first(F.struct(*attributes)).alias("_attrs")))
+    # Every snapshot of a version has the same attributes, so grouping by them
+    # as well keeps one row per version and stays a hash aggregation.
+    versions = (numbered.groupBy(key, "_version", *attributes)
+                        .agg(F.min(date_col).alias("valid_from")))
     wv = Window.partitionBy(key).orderBy("_version")
     out = versions.withColumn("valid_to", F.lead("valid_from").over(wv))
-    return out.select(key, *[F.col("_attrs")[a].alias(a) for a in attributes],
-                      "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
+    return out.select(key, *attributes, "valid_from", "valid_to",
+                      F.col("valid_to").isNull().alias("is_current"))
 
 
 def merge_history(history: DataFrame, snapshots: DataFrame, key: str, attributes: list[str],
