@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.latest import latest_by_load
 from ..schemas import CLIENTS, PROVIDERS, TRADES, ExportSpec
@@ -57,3 +58,64 @@ def run_current_tables(spark: SparkSession, tables_folder: str, curated_root: st
         "providers": write_current(current_providers(exports.provider_exports(spark, tables_folder)),
                                    curated_root, "providers"),
     }
+
+
+# ----------------------------------------------------------------------------
+# Daily upkeep of a current table without re-reading history
+# ----------------------------------------------------------------------------
+
+def _versioned_name(table: str, version: int) -> str:
+    return f"{table}__v{version}"
+
+
+def latest_version(spark: SparkSession, table: str) -> int | None:
+    """Highest stored version of a current table, or None before the first."""
+    database, _, name = table.rpartition(".")
+    names = [t.name for t in spark.catalog.listTables(database or None)]
+    versions = [int(n.rsplit("__v", 1)[1]) for n in names if n.startswith(f"{name}__v")]
+    return max(versions) if versions else None
+
+
+def merge_current(spark: SparkSession, table: str, new_raw: DataFrame, spec: ExportSpec = TRADES,
+                  buckets: int = 64) -> str:
+    """Fold newly landed export rows into a current table kept bucketed by key.
+
+    Each version of the table is a catalog table bucketed and sorted by the
+    business key, holding the latest valid row per key with its load date and
+    source file.  A merge reduces only the new rows to their latest per key
+    (one shuffle of the new rows), then meets the stored version in a full
+    outer join that reads the stored buckets in place: the stored side is
+    never shuffled, so a daily merge costs the size of the day, not of the
+    history.  The newer row by load date (then source file) wins.  The result
+    becomes a new version and the view ``table`` points at it; earlier
+    versions stay until their owner drops them.
+    """
+    database, _, _ = table.rpartition(".")
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    key = spec.key
+    cols = spec.data_columns + ["source_file", "load_date"]
+    # Partition the new rows the way the stored buckets are, so the latest-row
+    # window and the join below both reuse that one shuffle.
+    fresh = latest_by_load(valid_exports(new_raw, spec).select(*cols).repartition(buckets, key), key)
+    version = latest_version(spark, table)
+    if version is None:
+        merged = fresh
+        version = 0
+    else:
+        stored = spark.table(_versioned_name(table, version)).alias("s")
+        incoming = fresh.alias("n")
+        oldest = F.lit("0001-01-01").cast("date")
+        newer = (F.col(f"s.{key}").isNull()
+                 | (F.col(f"n.{key}").isNotNull()
+                    & ((F.coalesce(F.col("n.load_date"), oldest) > F.coalesce(F.col("s.load_date"), oldest))
+                       | ((F.coalesce(F.col("n.load_date"), oldest) == F.coalesce(F.col("s.load_date"), oldest))
+                          & (F.col("n.source_file") > F.col("s.source_file"))))))
+        j = stored.join(incoming, F.col(f"s.{key}") == F.col(f"n.{key}"), "full")
+        merged = j.select(*[F.when(newer, F.col(f"n.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in cols])
+        version += 1
+    target = _versioned_name(table, version)
+    (merged.write.mode("errorifexists").format("parquet")
+           .bucketBy(buckets, key).sortBy(key).saveAsTable(target))
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {', '.join(spec.data_columns)}, load_date FROM {target}")
+    return target

@@ -23,7 +23,8 @@ def spark() -> SparkSession:
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
-               .config("spark.sql.adaptive.enabled", "true"))
+               .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="kwhlake-warehouse-")))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
         folder = tempfile.mkdtemp(prefix="kwhlake-tests-")
