@@ -235,7 +235,8 @@ def run_raw_to_processed(spark: SparkSession, raw_root: str, processed_root: str
     Files are read recursively with a header and the declared schema (a file
     with missing or reordered columns fails the job), typed, cleaned, and
     written partitioned by load-date ``year/month/day``.  Returns per dataset
-    the counts of rows read, dropped as null or unreadable, and written.
+    the counts of rows read, dropped as null or unreadable, and written, all
+    gathered while the write runs (no second pass over the data).
     """
     results: dict[str, dict] = {}
     for name in datasets:
@@ -243,14 +244,14 @@ def run_raw_to_processed(spark: SparkSession, raw_root: str, processed_root: str
         src = os.path.join(raw_root, spec.dataset)
         raw = scan_csv(spark, src, schema=spec.raw_schema, root=raw_root)
         obs = Observation(f"raw_to_processed_{name}")
-        rows = processed_rows(raw, spec, observation=obs)
+        kept = Observation(f"raw_to_processed_{name}_kept")
+        rows = processed_rows(raw, spec, observation=obs).observe(kept, F.count(F.lit(1)).alias("rows_written"))
         dst = os.path.join(processed_root, spec.dataset)
         write_partitioned(rows, dst, list(LOAD_DATE_PARTS), mode=mode)
-        metrics = dict(obs.get)
-        written = scan_parquet(spark, dst).count() if mode == "overwrite" else None
-        metrics = {"rows_read": int(metrics.get("rows_read") or 0),
-                   "rows_invalid": int(metrics.get("rows_invalid") or 0),
-                   "rows_written_total": written}
+        read, written = dict(obs.get), dict(kept.get)
+        metrics = {"rows_read": int(read.get("rows_read") or 0),
+                   "rows_invalid": int(read.get("rows_invalid") or 0),
+                   "rows_written": int(written.get("rows_written") or 0)}
         log.info("raw_to_processed %s: %s", name, metrics)
         results[name] = metrics
     return results

@@ -9,13 +9,22 @@ folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..functions.parsing import path_load_date
+from ..operators.skew import hot_keys
 from ..schemas import CLIENTS, PROVIDERS, TRADES
 from ..sources import exports
 from ..session import scratch_path
+from ..sources.files import export_csv
 from . import catalog, current, forecast, ingest, kpis, quality, reports, transforms, warehouse
 
+log = logging.getLogger(__name__)
+
 
 # ----------------------------------------------------------------------------
 # Shared derivations
@@ -171,8 +180,6 @@ def counterparty_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched_trades(spark: SparkSession, folder: str) -> DataFrame:
-    from ..operators.skew import hot_keys
-
     # Hot counterparties are found on the landed rows' one entity_id column.
     hot = hot_keys(exports.trade_exports(spark, folder).select("entity_id"), "entity_id")
     return quality.enriched_trades(_tx(spark, folder), _clients(spark, folder),
@@ -386,20 +393,12 @@ def run_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
-    import datetime as dt
-
-    from ..sources.files import export_csv
-
     target = export_csv(revenue_by_type(spark, folder), scratch_path(spark, "exports"), "revenue_by_type",
                         dt.datetime.now(dt.timezone.utc))
     return spark.read.options(header=True, escape='"', inferSchema=True).csv(target)
 
 
 def land_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from ..functions.parsing import path_load_date
-
     root = scratch_path(spark, "raw")
     counts = None
     for spec in (TRADES, CLIENTS, PROVIDERS):
@@ -411,9 +410,7 @@ def land_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
         counts = part if counts is None else counts.unionByName(part)
     missing = catalog.missing_exports(counts).count()
     if missing:
-        import logging
-
-        logging.getLogger(__name__).warning("%d (load date, dataset) exports are missing", missing)
+        log.warning("%d (load date, dataset) exports are missing", missing)
     return counts.select("dataset", "load_date", "rows")
 
 
@@ -421,8 +418,6 @@ def build_curated_kpis(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "curated")
     paths = kpis.build_curated_kpis(spark, _tx(spark, folder), _clients(spark, folder),
                                     _providers(spark, folder), root)
-    from pyspark.sql import functions as F
-
     parts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("kpi"), "rows")
              for n, p in paths.items()]
     out = parts[0]

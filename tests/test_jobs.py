@@ -50,6 +50,7 @@ def test_raw_to_processed_and_curated(spark, raw_zone, workdir):
     counts = ingest.run_raw_to_processed(spark, raw_zone, processed)
     assert counts["transactions"]["rows_read"] == 10
     assert counts["transactions"]["rows_invalid"] == 2
+    assert counts["transactions"]["rows_written"] == 7
     tx = spark.read.parquet(os.path.join(processed, "transactions"))
     got = sorted(((r["transaction_id"], r["transaction_type"], r["year"], r["month"], r["day"]) for r in tx.collect()),
                  key=repr)
