@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,6 @@ def with_source_file(df: DataFrame, name: str = "source_file", root: str | None
 
 def qualified_prefix(root: str) -> str:
     """The file-path prefix Spark reports for files below ``root``."""
-    import os
-
     if "://" in root or root.startswith("file:"):
         prefix = root if not root.startswith("file://") else "file:" + root[len("file://"):]
     else:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import path_load_date
 from ..operators.components import component_sizes, connected_components
-from ..operators.history import build_history
+from ..operators.history import build_history, merge_history
 from ..operators.skew import hot_key_lookup
 from ..schemas import CLIENTS, PROVIDERS, TRADES
+from ..sources.files import path_exists, write_partitioned
 from .ingest import valid_exports
 
 TRADE_COLUMNS = TRADES.data_columns
@@ -87,8 +88,6 @@ def enriched_trades(tx: DataFrame, c: DataFrame, p: DataFrame, hot_share: float
 
 def write_enriched(enriched: DataFrame, curated_root: str) -> str:
     """Write the enriched trade table partitioned by trade year and month."""
-    from ..sources.files import write_partitioned
-
     dst = os.path.join(curated_root, "enriched_trades")
     out = enriched.withColumns({"year": F.year("transaction_date").cast("int"),
                                 "month": F.month("transaction_date").cast("int")})
@@ -135,8 +134,6 @@ def trade_duplicate_summary(raw_trades: DataFrame) -> DataFrame:
     per_file = v.groupBy(*TRADE_COLUMNS, "source_file", "load_date").agg(F.count(F.lit(1)).alias("copies"))
     per_date = (per_file.groupBy(*TRADE_COLUMNS, "load_date")
                         .agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("files")))
-    from pyspark.sql import Window
-
     first_row = F.min("load_date").over(Window.partitionBy(*TRADE_COLUMNS))
     first_id = F.min("load_date").over(Window.partitionBy("transaction_id"))
     marked = per_date.withColumns({"_first_row": first_row, "_first_id": first_id})
@@ -231,9 +228,6 @@ def update_history(spark: SparkSession, history_path: str, curated: DataFrame, k
     folder next to the previous one and read from there, so the stored history
     is never overwritten while it is being read.
     """
-    from ..operators.history import merge_history
-    from ..sources.files import path_exists
-
     key, attrs, ties = ((CLIENTS.key, CLIENT_ATTRIBUTES, ["client_name", "city", "client_type"])
                         if kind == "clients" else
                         (PROVIDERS.key, PROVIDER_ATTRIBUTES, ["provider_name", "energy_type", "capacity_mw"]))
