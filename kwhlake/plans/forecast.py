@@ -35,11 +35,12 @@ def forecast_monthly_energy(tx: DataFrame) -> DataFrame:
         F.max("month").alias("last_month"),
         F.max("month_index").alias("last_index"),
         F.regr_slope("sold_kwh", "month_index").alias("slope"),
-        F.regr_intercept("sold_kwh", "month_index").alias("intercept"),
+        F.avg("month_index").alias("mean_index"),
         F.avg("sold_kwh").alias("mean_kwh"))
     slope = F.coalesce(F.col("slope"), F.lit(0.0))
-    level = F.when(F.col("slope").isNull(), F.col("mean_kwh")).otherwise(
-        F.col("intercept") + slope * (F.col("last_index") + 1))
+    # The fitted line passes through the means, so extending it from there
+    # avoids subtracting two large numbers (the intercept is far from the data).
+    level = F.col("mean_kwh") + slope * (F.col("last_index") + 1 - F.col("mean_index"))
     return fit.select(
         "energy_type", "months", "last_month",
         F.add_months("last_month", 1).alias("forecast_month"),

@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parsing import path_load_date
+from ..functions import parsing
 from ..operators.skew import hot_keys
 from ..schemas import CLIENTS, PROVIDERS, TRADES
 from ..sources import exports
@@ -25,6 +25,11 @@ from . import catalog, current, forecast, ingest, kpis, quality, reports, transf
 
 log = logging.getLogger(__name__)
 
+# Trade count and energy per energy type and direction, over the current trades.
+TRADES_BY_TYPE_SQL = ("SELECT energy_type, transaction_type, COUNT(*) AS trades, "
+                      "CAST(SUM(CAST(quantity_kwh AS DECIMAL(24,6))) AS DOUBLE) AS total_kwh "
+                      "FROM current_trades GROUP BY energy_type, transaction_type")
+
 
 # ----------------------------------------------------------------------------
 # Shared derivations
@@ -374,9 +379,7 @@ def attach_external(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_sql(spark: SparkSession, folder: str) -> DataFrame:
     catalog.register_current(spark, _tx(spark, folder), _clients(spark, folder), _providers(spark, folder))
-    return catalog.run_sql(spark, "SELECT energy_type, transaction_type, COUNT(*) AS trades, "
-                                  "SUM(quantity_kwh) AS total_kwh FROM current_trades "
-                                  "GROUP BY energy_type, transaction_type")
+    return catalog.run_sql(spark, TRADES_BY_TYPE_SQL)
 
 
 def _report_set(spark: SparkSession, folder: str) -> dict:
@@ -404,7 +407,7 @@ def land_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
     for spec in (TRADES, CLIENTS, PROVIDERS):
         catalog.land_exports(exports.read_exports(spark, folder, spec), root, spec)
         back = catalog.read_landed(spark, root, spec)
-        part = (back.groupBy(path_load_date("source_file").alias("load_date"))
+        part = (back.groupBy(parsing.path_load_date("source_file").alias("load_date"))
                     .agg(F.count(F.lit(1)).alias("rows"))
                     .withColumn("dataset", F.lit(spec.dataset)))
         counts = part if counts is None else counts.unionByName(part)

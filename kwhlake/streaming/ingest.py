@@ -62,9 +62,12 @@ def ingest_new_trade_files(spark: SparkSession, landing_root: str, processed_roo
     """
     landed = landed.select("file_id", "file_path", "dataset")
 
+    listed = (landed.filter(F.col("dataset") == TRADES.dataset)
+                    .select(F.col("file_path").alias(SOURCE_FILE)))
+
     def process(batch: DataFrame, batch_id: int) -> None:
         done = committed_files(landed, [prior_log, read_log(spark, log_path)])
-        fresh = batch.join(done, SOURCE_FILE, "left_anti")
+        fresh = batch.join(listed, SOURCE_FILE, "left_semi").join(done, SOURCE_FILE, "left_anti")
         rows = processed_rows(fresh, TRADES, keep_source_file=True).withColumn(BATCH_COLUMN, F.lit(batch_id))
         write_partitioned(rows, processed_root, [*LOAD_DATE_PARTS, BATCH_COLUMN], mode="overwrite")
         files = fresh.select(SOURCE_FILE).distinct()
