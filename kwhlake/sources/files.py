@@ -35,12 +35,12 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None,
 
     With a schema, the header of each file is checked against it
     (``enforceSchema=false``), so a file whose columns are missing or reordered
-    fails the read instead of being silently misread.  Without one all columns
-    stay text.  ``source_file`` carries each row's file, relative to ``root``
+    fails the read instead of being silently misread; a malformed line inside a
+    file reads with NULLs, so the cleaning step drops and counts it.  Without
+    a schema all columns stay text.  ``source_file`` carries each row's file, relative to ``root``
     (default ``path``) so digits in the root never look like a load date.
     """
-    reader = spark.read.options(header=True, recursiveFileLookup=True, escape='"',
-                                mode="FAILFAST")
+    reader = spark.read.options(header=True, recursiveFileLookup=True, escape='"')
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False)
     df = reader.csv(path)

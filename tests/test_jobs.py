@@ -114,3 +114,11 @@ def test_transform_transactions_types_and_recomputes(spark):
     assert len(rows) == 3
     assert rows[0]["total_amount"] == 1.0 and rows[0]["year"] == 2023 and rows[0]["processing_date"] == "2024-05-06"
     assert rows[2]["total_amount"] is None and rows[2]["year"] is None and rows[2]["transaction_date"] is None
+
+
+def test_short_line_is_dropped_and_counted(spark, workdir):
+    root = os.path.join(workdir, "raw")
+    write(root, "transactions/transactions_20230108_000.csv",
+          [HEADER, ROW_A, "TRX8,2023-01-08 10:00:00,venta"])
+    counts = ingest.run_raw_to_processed(spark, root, os.path.join(workdir, "p3"), datasets=("transactions",))
+    assert counts["transactions"] == {"rows_read": 2, "rows_invalid": 1, "rows_written": 1}
