@@ -248,8 +248,10 @@ def land_exports(raw: DataFrame, root: str, spec: ExportSpec) -> str:
     stamp = F.date_format(path_load_date(SOURCE_FILE), "yyyyMMdd")
     folder = F.concat_ws("_", F.lit(spec.dataset), F.coalesce(stamp, F.lit("undated")))
     target = os.path.join(root, spec.dataset)
+    # Rebalancing on the folder groups each day's rows into few files, while
+    # adaptive execution still splits a day too large for one task.
     (raw.select(*spec.data_columns, folder.alias("load"))
-        .repartition("load").write.mode("overwrite").partitionBy("load")
+        .hint("rebalance", "load").write.mode("overwrite").partitionBy("load")
         .options(**CSV_WRITE_OPTIONS).csv(target))
     return target
 
