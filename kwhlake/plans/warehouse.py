@@ -140,13 +140,19 @@ def rows_differ(left: str, right: str) -> Column:
 
 
 def latest_warehouse_rows(warehouse: DataFrame) -> DataFrame:
-    """One warehouse row per id (latest processing time, then largest quantity) and the id's row count."""
-    w = Window.partitionBy("transaction_id")
-    order = w.orderBy(F.col("processing_timestamp").desc_nulls_last(),
-                      F.col("quantity_kwh").desc_nulls_last())
-    return (warehouse.withColumns({"_rank": F.row_number().over(order),
-                                   "warehouse_rows": F.count(F.lit(1)).over(w)})
-                     .filter(F.col("_rank") == 1).drop("_rank"))
+    """One warehouse row per id (latest processing time, then largest quantity) and the id's row count.
+
+    The count is a grouped aggregate and the pick a ``row_number() == 1``
+    window, so both collapse repeated rows of an id on the map side; an id
+    appended many times never lands whole on one task.  Both come out
+    partitioned by id, so joining them needs no further shuffle.
+    """
+    order = Window.partitionBy("transaction_id").orderBy(F.col("processing_timestamp").desc_nulls_last(),
+                                                         F.col("quantity_kwh").desc_nulls_last())
+    latest = (warehouse.withColumn("_rank", F.row_number().over(order))
+                       .filter(F.col("_rank") == 1).drop("_rank"))
+    counts = warehouse.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("warehouse_rows"))
+    return latest.join(counts, "transaction_id")
 
 
 def merge_trades(current: DataFrame, warehouse: DataFrame, now: dt.datetime | None = None) -> DataFrame:
