@@ -79,9 +79,15 @@ def with_load_date(raw: DataFrame, max_files: int = MAX_BROADCAST_FILES) -> Data
     return raw.withColumn("load_date", path_load_date(SOURCE_FILE))
 
 
-def typed_exports(raw: DataFrame, spec: ExportSpec) -> DataFrame:
-    """Typed data columns, ``source_file``, ``load_date`` and its parts."""
-    dated = spread(with_load_date(raw), narrow=is_narrow(raw))
+def typed_exports(raw: DataFrame, spec: ExportSpec, spread_scan: bool = True) -> DataFrame:
+    """Typed data columns, ``source_file``, ``load_date`` and its parts.
+
+    With ``spread_scan`` a narrow file scan is spread over all cores before
+    typing; pass False when ``raw`` is not a plain scan (a streaming
+    micro-batch, a join), where asking for its partitioning would run it.
+    """
+    narrow = is_narrow(raw) if spread_scan else False
+    dated = spread(with_load_date(raw), narrow=narrow)
     out = dated.select(*typed_columns(spec), F.col(SOURCE_FILE), F.col("load_date"))
     return out.withColumns(date_parts("load_date"))
 
@@ -97,7 +103,7 @@ def valid_exports(raw: DataFrame, spec: ExportSpec) -> DataFrame:
 # ----------------------------------------------------------------------------
 
 def processed_rows(raw: DataFrame, spec: ExportSpec, keep_source_file: bool = False,
-                   observation: Observation | None = None) -> DataFrame:
+                   observation: Observation | None = None, spread_scan: bool = True) -> DataFrame:
     """Rows of the processed zone for one dataset.
 
     Typed, incomplete rows dropped, one copy kept of rows equal in all data
@@ -106,7 +112,7 @@ def processed_rows(raw: DataFrame, spec: ExportSpec, keep_source_file: bool = Fa
     path is undated).  With an ``observation`` the rows read, dropped as
     incomplete and kept are counted while the plan runs.
     """
-    df = typed_exports(raw, spec)
+    df = typed_exports(raw, spec, spread_scan)
     complete = all_present([F.col(c) for c in spec.data_columns])
     if observation is not None:
         df = df.observe(observation,

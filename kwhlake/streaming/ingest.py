@@ -66,9 +66,14 @@ def ingest_new_trade_files(spark: SparkSession, landing_root: str, processed_roo
                     .select(F.col("file_path").alias(SOURCE_FILE)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read three times (file dates, rows, committed files);
+        # keeping it in memory reads the landed files once.  A lost executor
+        # only recomputes its part from the files.
+        batch = batch.persist()
         done = committed_files(landed, [prior_log, read_log(spark, log_path)])
         fresh = batch.join(listed, SOURCE_FILE, "left_semi").join(done, SOURCE_FILE, "left_anti")
-        rows = processed_rows(fresh, TRADES, keep_source_file=True).withColumn(BATCH_COLUMN, F.lit(batch_id))
+        rows = (processed_rows(fresh, TRADES, keep_source_file=True, spread_scan=False)
+                .withColumn(BATCH_COLUMN, F.lit(batch_id)))
         write_partitioned(rows, processed_root, [*LOAD_DATE_PARTS, BATCH_COLUMN], mode="overwrite")
         files = fresh.select(SOURCE_FILE).distinct()
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
@@ -78,6 +83,7 @@ def ingest_new_trade_files(spark: SparkSession, landing_root: str, processed_roo
                                   F.lit("committed").alias("status"),
                                   F.lit(now).cast("timestamp_ntz").alias("logged_at")))
         log_rows.write.mode("append").parquet(log_path)
+        batch.unpersist()
 
     query = (trade_file_stream(spark, landing_root, max_files)
              .writeStream.foreachBatch(process)

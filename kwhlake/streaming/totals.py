@@ -36,7 +36,7 @@ def _dec(c: str):
 
 def batch_totals(rows: DataFrame) -> DataFrame:
     """Per (trade day, energy type, direction) delta of one batch of raw rows."""
-    kept = processed_rows(rows, TRADES)
+    kept = processed_rows(rows, TRADES, spread_scan=False)
     return (kept.withColumn("trade_day", F.to_date("transaction_date"))
                 .groupBy(*KEYS)
                 .agg(F.count(F.lit(1)).alias("trades"),
