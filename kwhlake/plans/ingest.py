@@ -39,7 +39,7 @@ def failure_reason(spec: ExportSpec) -> Column:
     """First failing data column of a raw row: ``<column>:null`` or ``<column>:unreadable``.
 
     NULL when every data field is present and readable.  Empty text is not
-    NULL.  Columns are checked in file order after the key.
+    NULL.  Columns are checked in file order.
     """
     reason = None
     for name, kind in spec.columns:
