@@ -276,7 +276,7 @@ def run_processed_to_curated(spark: SparkSession, processed_root: str, curated_r
     for name in datasets:
         spec = SPECS[name]
         src = os.path.join(processed_root, spec.dataset)
-        df = scan_parquet(spark, src).select(*spec.data_columns, *LOAD_DATE_PARTS)
+        df = scan_parquet(spark, src, schema=spec.processed_schema).select(*spec.data_columns, *LOAD_DATE_PARTS)
         dst = os.path.join(curated_root, spec.dataset)
         write_partitioned(curated_rows(df), dst, list(LOAD_DATE_PARTS), mode="overwrite")
         out[name] = dst

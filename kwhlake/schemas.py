@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (DateType, DoubleType, IntegerType, StringType, StructField, StructType,
+                               TimestampNTZType)
 
 # Kinds of typing applied to a raw text column.
 TEXT = "text"          # kept exactly as given
@@ -42,6 +43,18 @@ class ExportSpec:
     def kind(self, column: str) -> str:
         return dict(self.columns)[column]
 
+    @property
+    def processed_schema(self) -> StructType:
+        """Schema of the processed and curated zones: typed columns plus load-date parts.
+
+        Reading a zone with it keeps the partition columns INT even when every
+        row of a read is undated (inference would call such a column void).
+        """
+        types = {TEXT: StringType(), DECIMAL: DoubleType(), TIMESTAMP: TimestampNTZType(), DATE: DateType()}
+        fields = [StructField(n, types[k], True) for n, k in self.columns]
+        fields += [StructField(p, IntegerType(), True) for p in LOAD_DATE_PARTS]
+        return StructType(fields)
+
 
 TRADES = ExportSpec(
     dataset="transactions",

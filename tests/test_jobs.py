@@ -122,3 +122,15 @@ def test_short_line_is_dropped_and_counted(spark, workdir):
           [HEADER, ROW_A, "TRX8,2023-01-08 10:00:00,venta"])
     counts = ingest.run_raw_to_processed(spark, root, os.path.join(workdir, "p3"), datasets=("transactions",))
     assert counts["transactions"] == {"rows_read": 2, "rows_invalid": 1, "rows_written": 1}
+
+
+def test_curation_of_an_undated_zone_keeps_int_parts(spark, workdir):
+    raw_root = os.path.join(workdir, "raw")
+    write(raw_root, "transactions/manual/sample_001.csv", [HEADER, ROW_A, ROW_B])
+    processed, curated = os.path.join(workdir, "p"), os.path.join(workdir, "c")
+    ingest.run_raw_to_processed(spark, raw_root, processed, datasets=("transactions",))
+    ingest.run_processed_to_curated(spark, processed, curated, datasets=("transactions",))
+    from kwhlake.schemas import TRADES
+    back = spark.read.schema(TRADES.processed_schema).parquet(os.path.join(curated, "transactions"))
+    assert back.count() == 2 and dict(back.dtypes)["year"] == "int"
+    assert {r["year"] for r in back.collect()} == {None}
