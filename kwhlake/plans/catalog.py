@@ -117,9 +117,18 @@ def discover_tables(spark: SparkSession, zone_root: str, database: str, prefix:
             continue
         name = f"{database}.{prefix}{dataset}"
         if file_format == "csv":
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING csv "
-                      f"OPTIONS (header 'true', inferSchema 'true', recursiveFileLookup 'true') "
-                      f"LOCATION '{path}'")
+            spec = SPECS.get(dataset)
+            if spec is not None:
+                # Known exports keep every field as text: inferring would read
+                # an identification such as 00123456 as the number 123456.
+                cols = ", ".join(f"`{c}` STRING" for c in spec.data_columns)
+                spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING csv "
+                          f"OPTIONS (header 'true', escape '\"', recursiveFileLookup 'true') "
+                          f"LOCATION '{path}'")
+            else:
+                spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING csv "
+                          f"OPTIONS (header 'true', inferSchema 'true', recursiveFileLookup 'true') "
+                          f"LOCATION '{path}'")
         else:
             spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
             if spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Partition Provider'").count():

@@ -80,3 +80,15 @@ def test_land_exports_and_missing(spark, workdir):
     landed = spark.createDataFrame([("transactions", dt.date(2023, 1, 5)), ("clients", dt.date(2023, 1, 5))],
                                    "dataset string, load_date date")
     assert [tuple(r) for r in catalog.missing_exports(landed).collect()] == [(dt.date(2023, 1, 5), "providers")]
+
+
+def test_discover_raw_csv_keeps_text(spark, workdir):
+    zone = os.path.join(workdir, "raw")
+    os.makedirs(os.path.join(zone, "clients", "year=2023"), exist_ok=True)
+    with open(os.path.join(zone, "clients", "year=2023", "clients_20230101.csv"), "w") as f:
+        f.write("client_id,id_type,identification,client_name,city,client_type,contract_start_date\n"
+                "CLI1,DNI,00123456,Ana,Lima,residential,2022-01-01\n")
+    db = _db(workdir, "rawcsv")
+    (name,) = catalog.discover_tables(spark, zone, db, prefix="raw_", datasets=("clients",), file_format="csv")
+    row = spark.table(name).collect()[0]
+    assert row["identification"] == "00123456"
