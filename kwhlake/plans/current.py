@@ -49,6 +49,15 @@ def write_current(df: DataFrame, curated_root: str, name: str) -> str:
     return dst
 
 
+def read_current(spark: SparkSession, curated_root: str, name: str) -> DataFrame:
+    """Read a current table written by ``run_current_tables`` (``trades``, ``clients``, ``providers``).
+
+    Reports built on the curated zone read this instead of re-deriving the
+    current rows from every landed export.
+    """
+    return spark.read.parquet(os.path.join(curated_root, f"current_{name}"))
+
+
 def run_current_tables(spark: SparkSession, tables_folder: str, curated_root: str) -> dict[str, str]:
     """Write the current trade, client and provider tables to the curated zone."""
     return {

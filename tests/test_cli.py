@@ -27,3 +27,14 @@ def test_load_warehouse_job(spark, sf_small, workdir, capsys):
                       "--location", os.path.join(workdir, "tables")]) == 0
     summary = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert summary["rows"] == spark.table(f"{db}.providers").count() > 0
+
+
+def test_reports_from_curated_current_tables(spark, sf_small, workdir):
+    from kwhlake.plans import current, queries, reports
+
+    curated = os.path.join(workdir, "curated")
+    current.run_current_tables(spark, sf_small, curated)
+    tx = current.read_current(spark, curated, "trades")
+    clients = current.read_current(spark, curated, "clients")
+    got = [tuple(r) for r in reports.top_clients(tx, clients).collect()]
+    assert got == [tuple(r) for r in queries.top_clients(spark, sf_small).collect()]
