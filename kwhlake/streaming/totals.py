@@ -5,7 +5,8 @@ its own rows (typed, complete, repeats inside a file removed) by trade day,
 energy type and direction, with exact DECIMAL sums, and overwrites only its
 own ``batch=<id>`` folder.  The result table is the sum of all deltas, so a
 replayed batch replaces its delta and a restart from the checkpoint neither
-loses nor recounts a file.
+loses nor recounts a file.  ``compact_totals`` folds the deltas into a base
+version now and then, so a read sums one base and the few deltas after it.
 
 ``hourly_volume_watermarked`` is a native stateful stream: rows are
 deduplicated within the watermark and summed into one-hour event-time
@@ -24,7 +25,7 @@ from ..functions.parsing import typed
 from ..operators.cleaning import all_present
 from ..plans.ingest import processed_rows
 from ..schemas import TRADES
-from ..sources.files import write_partitioned
+from ..sources.files import path_exists, write_partitioned
 from .files import trade_file_stream
 
 KEYS = ["trade_day", "energy_type", "transaction_type"]
@@ -60,13 +61,49 @@ def daily_trade_totals(spark: SparkSession, landing_root: str, deltas_root: str,
     query.awaitTermination()
 
 
-def totals_table(spark: SparkSession, deltas_root: str) -> DataFrame:
-    """The maintained totals: the sum of every batch delta."""
-    deltas = spark.read.parquet(deltas_root)
-    return (deltas.groupBy(*KEYS)
-                  .agg(F.sum("trades").cast("bigint").alias("trades"),
-                       F.sum("total_kwh").cast("double").alias("total_kwh"),
-                       F.sum("total_amount").cast("double").alias("total_amount")))
+def _latest_base(spark: SparkSession, base_root: str | None) -> tuple[DataFrame | None, int]:
+    if base_root is None or not path_exists(spark, base_root):
+        return None, -1
+    bases = spark.read.parquet(base_root)
+    upto = bases.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, -1
+    return bases.filter(F.col("upto") == upto).drop("upto"), int(upto)
+
+
+def _summed(spark: SparkSession, deltas_root: str, base_root: str | None) -> tuple[DataFrame, int]:
+    """Exact DECIMAL totals: the latest compacted base plus the deltas after it."""
+    base, upto = _latest_base(spark, base_root)
+    deltas = spark.read.parquet(deltas_root).filter(F.col("batch") > upto).drop("batch")
+    parts = deltas if base is None else base.unionByName(deltas)
+    summed = parts.groupBy(*KEYS).agg(F.sum("trades").alias("trades"), F.sum("total_kwh").alias("total_kwh"),
+                                      F.sum("total_amount").alias("total_amount"))
+    return summed, upto
+
+
+def totals_table(spark: SparkSession, deltas_root: str, base_root: str | None = None) -> DataFrame:
+    """The maintained totals: the latest compacted base plus every later batch delta."""
+    summed, _ = _summed(spark, deltas_root, base_root)
+    return summed.select(*KEYS, F.col("trades").cast("bigint").alias("trades"),
+                         F.col("total_kwh").cast("double").alias("total_kwh"),
+                         F.col("total_amount").cast("double").alias("total_amount"))
+
+
+def compact_totals(spark: SparkSession, deltas_root: str, base_root: str) -> int:
+    """Fold every delta written so far into a new base version; returns the last batch folded.
+
+    The base is written as ``upto=<batch>`` next to the earlier ones, so later
+    reads take one base plus only the deltas after it (the batch folders are
+    pruned by their partition value).  Nothing is deleted.
+    """
+    last = spark.read.parquet(deltas_root).agg(F.max("batch")).first()[0]
+    if last is None:
+        return -1
+    summed, upto = _summed(spark, deltas_root, base_root)
+    if int(last) <= upto:
+        return upto
+    write_partitioned(summed.withColumn("upto", F.lit(int(last))), base_root, ["upto"], mode="overwrite")
+    return int(last)
 
 
 def hourly_volume_watermarked(spark: SparkSession, landing_root: str, output: str, checkpoint: str,

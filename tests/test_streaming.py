@@ -105,3 +105,19 @@ def test_stream_source_file_is_relative(spark, workdir):
     land(landing, dict(list(FILES.items())[:1]))
     stream = trade_file_stream(spark, landing)
     assert stream.isStreaming and stream.columns[-1] == "source_file"
+
+
+def test_compaction_keeps_totals(spark, workdir):
+    landing = os.path.join(workdir, "landing")
+    land(landing, dict(list(FILES.items())[:2]))
+    deltas, ck, base = (os.path.join(workdir, n) for n in ("deltas", "ck", "base"))
+    totals.daily_trade_totals(spark, landing, deltas, ck, max_files=1)
+    before = sorted(map(tuple, totals.totals_table(spark, deltas).collect()), key=repr)
+    assert totals.compact_totals(spark, deltas, base) == 1
+    assert sorted(map(tuple, totals.totals_table(spark, deltas, base).collect()), key=repr) == before
+    land(landing, dict(list(FILES.items())[2:]), start=2)
+    totals.daily_trade_totals(spark, landing, deltas, ck, max_files=1)
+    full = sorted(map(tuple, totals.totals_table(spark, deltas).collect()), key=repr)
+    assert sorted(map(tuple, totals.totals_table(spark, deltas, base).collect()), key=repr) == full
+    assert totals.compact_totals(spark, deltas, base) == 3
+    assert sorted(map(tuple, totals.totals_table(spark, deltas, base).collect()), key=repr) == full
