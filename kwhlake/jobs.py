@@ -5,6 +5,7 @@ Run with ``spark-submit`` (or ``python -m kwhlake.jobs``)::
     python -m kwhlake.jobs raw-to-processed --raw-root s3://lake/raw --processed-root s3://lake/processed
     python -m kwhlake.jobs processed-to-curated --processed-root ... --curated-root ...
     python -m kwhlake.jobs current-tables --tables ... --curated-root ...
+    python -m kwhlake.jobs enriched --tables ... --curated-root ...
     python -m kwhlake.jobs transform --dataset transactions --database raw --table transactions --output ...
     python -m kwhlake.jobs load-warehouse --tables ... --database warehouse --table transactions --staging ...
     python -m kwhlake.jobs ingest-stream --tables ... --landing ... --processed ... --checkpoint ... --log ...
@@ -24,7 +25,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import catalog, current, ingest, kpis, queries, transforms, warehouse
+from .plans import catalog, current, ingest, kpis, quality, queries, transforms, warehouse
 from .schemas import SPECS
 from .session import build_session
 from .sources import exports
@@ -49,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--raw-root", required=True)
     s.add_argument("--processed-root", required=True)
     s.add_argument("--datasets", nargs="+", default=list(SPECS), choices=list(SPECS))
+    s.add_argument("--quarantine-root", help="also write the dropped rows with their failure reason here")
 
     s = sub.add_parser("processed-to-curated", help="deduplicate each processed dataset into the curated zone")
     s.add_argument("--processed-root", required=True)
@@ -59,6 +61,10 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--tables", required=True, help="folder of the landed export tables")
     s.add_argument("--curated-root", required=True)
 
+    s = sub.add_parser("enriched", help="write the enriched trade fact table by trade year and month")
+    s.add_argument("--tables", required=True)
+    s.add_argument("--curated-root", required=True)
+
     s = sub.add_parser("transform", help="stamp a raw catalog table and write it partitioned")
     s.add_argument("--dataset", required=True, choices=list(SPECS))
     s.add_argument("--database")
@@ -96,11 +102,14 @@ def _parser() -> argparse.ArgumentParser:
 def run(args: argparse.Namespace, spark: SparkSession) -> dict:
     """Run one parsed job and return its summary."""
     if args.job == "raw-to-processed":
-        return ingest.run_raw_to_processed(spark, args.raw_root, args.processed_root, tuple(args.datasets))
+        return ingest.run_raw_to_processed(spark, args.raw_root, args.processed_root, tuple(args.datasets),
+                                           quarantine_root=args.quarantine_root)
     if args.job == "processed-to-curated":
         return ingest.run_processed_to_curated(spark, args.processed_root, args.curated_root, tuple(args.datasets))
     if args.job == "current-tables":
         return current.run_current_tables(spark, args.tables, args.curated_root)
+    if args.job == "enriched":
+        return {"enriched": quality.write_enriched(queries.enriched_trades(spark, args.tables), args.curated_root)}
     if args.job == "transform":
         if args.dataset == "clients":
             transforms.run_transform_clients(spark, args.database, args.table, args.output)

@@ -235,14 +235,16 @@ def processed_to_curated_providers(processed: DataFrame) -> DataFrame:
 
 def run_raw_to_processed(spark: SparkSession, raw_root: str, processed_root: str,
                          datasets: tuple[str, ...] = ("transactions", "clients", "providers"),
-                         mode: str = "overwrite") -> dict[str, dict]:
+                         mode: str = "overwrite", quarantine_root: str | None = None) -> dict[str, dict]:
     """Land each dataset's CSV files from ``<raw_root>/<dataset>`` in ``<processed_root>/<dataset>``.
 
     Files are read recursively with a header and the declared schema (a file
     with missing or reordered columns fails the job), typed, cleaned, and
     written partitioned by load-date ``year/month/day``.  Returns per dataset
     the counts of rows read, dropped as null or unreadable, and written, all
-    gathered while the write runs (no second pass over the data).
+    gathered while the write runs (no second pass over the data).  With
+    ``quarantine_root`` the dropped rows, each with its first failing column,
+    are written to ``<quarantine_root>/<dataset>`` as well.
     """
     results: dict[str, dict] = {}
     for name in datasets:
@@ -258,6 +260,8 @@ def run_raw_to_processed(spark: SparkSession, raw_root: str, processed_root: str
         metrics = {"rows_read": int(read.get("rows_read") or 0),
                    "rows_invalid": int(read.get("rows_invalid") or 0),
                    "rows_written": int(written.get("rows_written") or 0)}
+        if quarantine_root is not None:
+            metrics["quarantine"] = write_quarantine(raw, spec, quarantine_root)
         log.info("raw_to_processed %s: %s", name, metrics)
         results[name] = metrics
     return results

@@ -38,3 +38,11 @@ def test_reports_from_curated_current_tables(spark, sf_small, workdir):
     clients = current.read_current(spark, curated, "clients")
     got = [tuple(r) for r in reports.top_clients(tx, clients).collect()]
     assert got == [tuple(r) for r in queries.top_clients(spark, sf_small).collect()]
+
+
+def test_enriched_job_writes_by_trade_month(spark, sf_small, workdir, capsys):
+    curated = os.path.join(workdir, "curated")
+    assert jobs.main(["enriched", "--tables", sf_small, "--curated-root", curated]) == 0
+    out = os.path.join(curated, "enriched_trades")
+    assert any(name.startswith("year=") for name in os.listdir(out))
+    assert spark.read.parquet(out).count() > 0

@@ -116,12 +116,17 @@ def test_transform_transactions_types_and_recomputes(spark):
     assert rows[2]["total_amount"] is None and rows[2]["year"] is None and rows[2]["transaction_date"] is None
 
 
-def test_short_line_is_dropped_and_counted(spark, workdir):
+def test_short_line_is_dropped_counted_and_quarantined(spark, workdir):
     root = os.path.join(workdir, "raw")
     write(root, "transactions/transactions_20230108_000.csv",
           [HEADER, ROW_A, "TRX8,2023-01-08 10:00:00,venta"])
-    counts = ingest.run_raw_to_processed(spark, root, os.path.join(workdir, "p3"), datasets=("transactions",))
-    assert counts["transactions"] == {"rows_read": 2, "rows_invalid": 1, "rows_written": 1}
+    quarantine = os.path.join(workdir, "quarantine")
+    counts = ingest.run_raw_to_processed(spark, root, os.path.join(workdir, "p3"), datasets=("transactions",),
+                                         quarantine_root=quarantine)
+    assert {k: v for k, v in counts["transactions"].items() if k != "quarantine"} == {
+        "rows_read": 2, "rows_invalid": 1, "rows_written": 1}
+    bad = spark.read.parquet(os.path.join(quarantine, "transactions")).collect()
+    assert [(r["transaction_id"], r["reason"]) for r in bad] == [("TRX8", "entity_id:null")]
 
 
 def test_curation_of_an_undated_zone_keeps_int_parts(spark, workdir):
