@@ -59,6 +59,23 @@ def failure_reason(spec: ExportSpec) -> Column:
 MAX_BROADCAST_FILES = 500_000
 
 
+# Distinct-file counts already taken in this process, by plan and input files.
+_FILE_COUNTS: dict[tuple[int, int], int] = {}
+
+
+def distinct_file_count(files: DataFrame) -> int:
+    """Row count of a per-file aggregate, remembered for the same plan over the same files.
+
+    Reports read the same landed tables again and again; the key combines the
+    plan's semantic hash with the list of input files, so new or replaced
+    files give a new count.
+    """
+    key = (files.semanticHash(), hash(tuple(sorted(files.inputFiles()))))
+    if key not in _FILE_COUNTS:
+        _FILE_COUNTS[key] = files.count()
+    return _FILE_COUNTS[key]
+
+
 def with_load_date(raw: DataFrame, max_files: int = MAX_BROADCAST_FILES) -> DataFrame:
     """Add ``load_date`` of each row's ``source_file``.
 
@@ -69,7 +86,7 @@ def with_load_date(raw: DataFrame, max_files: int = MAX_BROADCAST_FILES) -> Data
     rule is evaluated per row instead, with no join.
     """
     files = raw.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("_rows"))
-    if files.count() <= max_files:
+    if distinct_file_count(files) <= max_files:
         # Tying the date to the aggregate's row count keeps a later filter on
         # the load date above the aggregate, so it runs once per file rather
         # than being pushed down to every scanned row.
