@@ -299,6 +299,10 @@ def top_counterparties_by_volume(spark: SparkSession, folder: str) -> DataFrame:
     return reports.top_counterparties_by_volume(_tx(spark, folder))
 
 
+def counterparty_exposure_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.counterparty_exposure_by_month(_tx(spark, folder))
+
+
 def forecast_monthly_energy(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_monthly_energy(_tx(spark, folder))
 

@@ -358,3 +358,29 @@ def provider_analysis(p: DataFrame, tx: DataFrame) -> DataFrame:
         F.coalesce(_to_double("sold"), F.lit(0.0)).alias("total_energy_sold"),
         F.coalesce(_to_double("bought"), F.lit(0.0)).alias("total_energy_bought"),
         (_to_double("price") / F.col("n_price")).alias("avg_price_per_kwh"))
+
+
+def counterparty_exposure_by_month(tx: DataFrame) -> DataFrame:
+    """Per counterparty and trade month: energy and money in both directions and the net position.
+
+    Sales (``venta``) are energy delivered to the counterparty and money owed to
+    the retailer; purchases (``compra``) are energy received and money owed to
+    the counterparty.  Other spellings of the direction count only in
+    ``trades``.  One grouped aggregation, partial-aggregated per map task, so a
+    counterparty with a large share of the trades is collapsed before the shuffle.
+    """
+    ttype = F.col("transaction_type")
+    out = (tx.groupBy("entity_id", month_first_day("transaction_date").alias("month"))
+             .agg(F.count(F.lit(1)).alias("trades"),
+                  F.sum(F.when(ttype == SALE, _dec("quantity_kwh"))).alias("_sold"),
+                  F.sum(F.when(ttype == PURCHASE, _dec("quantity_kwh"))).alias("_bought"),
+                  F.sum(F.when(ttype == SALE, _dec("total_amount"))).alias("_receivable"),
+                  F.sum(F.when(ttype == PURCHASE, _dec("total_amount"))).alias("_payable")))
+    zero = F.lit(0).cast(f"decimal(24,{SCALE})")
+    sold, bought = F.coalesce("_sold", zero), F.coalesce("_bought", zero)
+    receivable, payable = F.coalesce("_receivable", zero), F.coalesce("_payable", zero)
+    return out.select("entity_id", "month", "trades",
+                      _to_double(sold).alias("sold_kwh"), _to_double(bought).alias("bought_kwh"),
+                      _to_double(bought - sold).alias("net_kwh"),
+                      _to_double(receivable).alias("receivable"), _to_double(payable).alias("payable"),
+                      _to_double(receivable - payable).alias("net_amount"))

@@ -92,3 +92,11 @@ def test_daily_energy_balance(tables):
            for r in reports.daily_energy_balance(tx).collect()}
     assert got[(dt.date(2023, 2, 1), "hydro")] == (200.0, 400.0, 200.0, 0)
     assert got[(dt.date(2023, 2, 2), "wind")] == (800.0, 0.0, -800.0, 0)
+
+
+def test_counterparty_exposure(tables):
+    tx, _, _ = tables
+    got = {(r["entity_id"], r["month"]): tuple(r)[2:] for r in reports.counterparty_exposure_by_month(tx).collect()}
+    # PRV001 in February: bought 400 (paid 25), sold 800 (receivable 100)
+    assert got[("PRV001", dt.date(2023, 2, 1))] == (2, 800.0, 400.0, -400.0, 100.0, 25.0, 75.0)
+    assert got[("CLI001", dt.date(2023, 1, 1))] == (1, 100.0, 0.0, -100.0, 12.5, 0.0, 12.5)
