@@ -26,16 +26,15 @@ def _entity_ids(tx: DataFrame) -> DataFrame:
 def unknown_counterparty_trades(tx: DataFrame, c: DataFrame, p: DataFrame) -> DataFrame:
     """Trades whose ``entity_id`` is neither a client id nor a provider id.
 
-    The unknown ids are found on the distinct counterparties first, so only
-    that small set meets the dimensions; trades then keep the rows of those
-    ids with a semi join.
+    One anti join of the trades against the known ids (client and provider ids
+    together, a dimension-sized table): adaptive execution broadcasts it when it
+    proves small, so the trades are read once and not shuffled; a NULL
+    counterparty matches nothing and is kept.
     """
-    ids = _entity_ids(tx).filter(F.col("entity_id").isNotNull())
-    unknown = (ids.join(c.select(F.col("client_id").alias("entity_id")), "entity_id", "left_anti")
-                  .join(p.select(F.col("provider_id").alias("entity_id")), "entity_id", "left_anti"))
-    known_null = tx.filter(F.col("entity_id").isNull())
-    rows = tx.join(unknown, "entity_id", "left_semi").unionByName(known_null)
-    return rows.select(*TRADE_COLUMNS)
+    known = (c.select(F.col("client_id").alias("entity_id"))
+              .unionByName(p.select(F.col("provider_id").alias("entity_id")))
+              .distinct())
+    return tx.join(known, "entity_id", "left_anti").select(*TRADE_COLUMNS)
 
 
 def inactive_clients(c: DataFrame, tx: DataFrame) -> DataFrame:
