@@ -14,6 +14,7 @@ T = dt.datetime
 
 @pytest.fixture()
 def tables(spark):
+    # made-up clients, providers and trades with hand-computed expectations
     p = spark.createDataFrame([
         ("PRV001", "Alfa", "wind", 100.0, "North"),
         ("PRV002", "Beta", "hydro", 300.0, "South"),

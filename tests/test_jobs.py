@@ -11,6 +11,7 @@ from kwhlake.plans import ingest
 from kwhlake.plans import transforms
 from kwhlake.sources.files import land_raw, scan_csv
 
+# Made-up export lines for the tests; ROW_BAD and ROW_EMPTY are deliberately broken.
 HEADER = "transaction_id,transaction_date,transaction_type,entity_id,quantity_kwh,price_per_kwh,energy_type,total_amount"
 ROW_A = "TRX1,2023-01-05 10:00:00,venta,CLI1,100.00,0.1250,wind,12.500000"
 ROW_B = "TRX2,2023-01-05 11:00:00,compra,PRV1,200.00,0.0625,hydro,12.500000"

@@ -30,6 +30,7 @@ def test_load_date_layouts(spark):
 
 
 def test_plain_decimal_rejects_junk(spark):
+    # made-up junk values, as found in hand-typed exports
     values = ["12.50", "-3", "007", "abc", "n/a", "-", "1.2.3", "12,5", "NaN?", "", " 1.0", "1.", ".5", None]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = {r[0]: r[1] for r in df.select("v", plain_decimal("v")).collect()}

@@ -11,6 +11,7 @@ from kwhlake.schemas import TRADES
 from kwhlake.streaming import ingest, totals
 from kwhlake.streaming.files import trade_file_stream
 
+# Made-up export files for the tests; TRX4 carries a deliberately unreadable quantity.
 HEADER = "transaction_id,transaction_date,transaction_type,entity_id,quantity_kwh,price_per_kwh,energy_type,total_amount"
 FILES = {
     "raw/transactions/transactions_20230105_000.csv": [

@@ -14,6 +14,7 @@ NOW1 = dt.datetime(2024, 7, 1, 3, 0, tzinfo=dt.timezone.utc)
 NOW2 = dt.datetime(2024, 7, 2, 3, 0, tzinfo=dt.timezone.utc)
 
 
+# Trades below are made up for the tests.
 def trades(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 
