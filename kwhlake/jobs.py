@@ -6,6 +6,8 @@ Run with ``spark-submit`` (or ``python -m kwhlake.jobs``)::
     python -m kwhlake.jobs processed-to-curated --processed-root ... --curated-root ...
     python -m kwhlake.jobs current-tables --tables ... --curated-root ...
     python -m kwhlake.jobs enriched --tables ... --curated-root ...
+    python -m kwhlake.jobs merge-current --dataset transactions --raw .../transactions/year=2024/month=07/day=01 \
+        --raw-root s3://lake/raw --table curated.current_trades
     python -m kwhlake.jobs transform --dataset transactions --database raw --table transactions --output ...
     python -m kwhlake.jobs load-warehouse --tables ... --database warehouse --table transactions --staging ...
     python -m kwhlake.jobs ingest-stream --tables ... --landing ... --processed ... --checkpoint ... --log ...
@@ -29,6 +31,7 @@ from .plans import catalog, current, ingest, kpis, quality, queries, transforms,
 from .schemas import SPECS
 from .session import build_session
 from .sources import exports
+from .sources.files import scan_csv
 from .streaming import ingest as stream_ingest
 
 REPORTS = ("total_energy_by_type", "top_clients", "provider_performance", "clients_by_type_city",
@@ -61,6 +64,13 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--tables", required=True, help="folder of the landed export tables")
     s.add_argument("--curated-root", required=True)
 
+    s = sub.add_parser("merge-current", help="fold one day's landed export files into a bucketed current table")
+    s.add_argument("--dataset", required=True, choices=list(SPECS))
+    s.add_argument("--raw", required=True, help="folder of the day's landed CSV files")
+    s.add_argument("--raw-root", required=True, help="raw zone root the file paths are taken relative to")
+    s.add_argument("--table", required=True, help="catalog name of the current table, e.g. curated.current_trades")
+    s.add_argument("--buckets", type=int, default=64)
+
     s = sub.add_parser("enriched", help="write the enriched trade fact table by trade year and month")
     s.add_argument("--tables", required=True)
     s.add_argument("--curated-root", required=True)
@@ -108,6 +118,10 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
         return ingest.run_processed_to_curated(spark, args.processed_root, args.curated_root, tuple(args.datasets))
     if args.job == "current-tables":
         return current.run_current_tables(spark, args.tables, args.curated_root)
+    if args.job == "merge-current":
+        spec = SPECS[args.dataset]
+        raw = scan_csv(spark, args.raw, schema=spec.raw_schema, root=args.raw_root)
+        return {"version": current.merge_current(spark, args.table, raw, spec, args.buckets)}
     if args.job == "enriched":
         return {"enriched": quality.write_enriched(queries.enriched_trades(spark, args.tables), args.curated_root)}
     if args.job == "transform":

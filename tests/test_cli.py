@@ -46,3 +46,22 @@ def test_enriched_job_writes_by_trade_month(spark, sf_small, workdir, capsys):
     out = os.path.join(curated, "enriched_trades")
     assert any(name.startswith("year=") for name in os.listdir(out))
     assert spark.read.parquet(out).count() > 0
+
+
+def test_merge_current_job(spark, workdir, capsys):
+    # made-up export files of two days
+    header = ("transaction_id,transaction_date,transaction_type,entity_id,quantity_kwh,price_per_kwh,"
+              "energy_type,total_amount")
+    raw_root = os.path.join(workdir, "raw")
+    days = {"20240701": "TRX1,2024-07-01 10:00:00,venta,CLI1,1.00,0.1000,wind,0.100000",
+            "20240702": "TRX1,2024-07-01 10:00:00,venta,CLI1,2.00,0.1000,wind,0.200000"}
+    db = "mc_" + os.path.basename(workdir).replace("-", "_")
+    for day, line in days.items():
+        folder = os.path.join(raw_root, "transactions", f"transactions_{day}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "part-00000.csv"), "w") as f:
+            f.write(header + "\n" + line + "\n")
+        assert jobs.main(["merge-current", "--dataset", "transactions", "--raw", folder, "--raw-root", raw_root,
+                          "--table", f"{db}.current_trades", "--buckets", "4"]) == 0
+    rows = spark.table(f"{db}.current_trades").collect()
+    assert [(r["transaction_id"], r["quantity_kwh"]) for r in rows] == [("TRX1", 2.0)]
