@@ -400,9 +400,10 @@ def run_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
-    target = export_csv(revenue_by_type(spark, folder), scratch_path(spark, "exports"), "revenue_by_type",
-                        dt.datetime.now(dt.timezone.utc))
-    return spark.read.options(header=True, escape='"', inferSchema=True).csv(target)
+    report = revenue_by_type(spark, folder)
+    target = export_csv(report, scratch_path(spark, "exports"), "revenue_by_type", dt.datetime.now(dt.timezone.utc))
+    # Read the file back under the report's own schema: a round trip, typed.
+    return spark.read.options(header=True, escape='"').schema(report.schema).csv(target)
 
 
 def land_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
