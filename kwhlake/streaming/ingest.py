@@ -50,26 +50,22 @@ def committed_files(landed: DataFrame, logs: list[DataFrame]) -> DataFrame:
                   .select(F.col("file_path").alias(SOURCE_FILE)))
 
 
-def ingest_new_trade_files(spark: SparkSession, landing_root: str, processed_root: str,
-                           checkpoint: str, landed: DataFrame, prior_log: DataFrame, log_path: str,
-                           max_files: int = 64) -> None:
-    """Run the ingest until every landed file has been taken, then stop.
+def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landed: DataFrame,
+                 prior_log: DataFrame, log_path: str, processed_root: str) -> None:
+    """Land one micro-batch of raw trade rows and record its files as committed.
 
-    ``landed`` lists the landed files (``file_id``, ``file_path``, ``dataset``),
-    ``prior_log`` is the log of an earlier run that stopped, and ``log_path``
-    receives this job's commit records.  Restarting with the same checkpoint
-    resumes after the last completed batch.
+    The rows go to ``ingest_batch=<batch_id>`` partitions, overwriting only
+    those, so running the same batch again (a replay after a failure) replaces
+    its output instead of adding to it.
     """
     landed = landed.select("file_id", "file_path", "dataset")
-
     listed = (landed.filter(F.col("dataset") == TRADES.dataset)
                     .select(F.col("file_path").alias(SOURCE_FILE)))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        # The batch is read three times (file dates, rows, committed files);
-        # keeping it in memory reads the landed files once.  A lost executor
-        # only recomputes its part from the files.
-        batch = batch.persist()
+    # The batch is read three times (file dates, rows, committed files);
+    # keeping it in memory reads the landed files once.  A lost executor
+    # only recomputes its part from the files.
+    batch = batch.persist()
+    try:
         done = committed_files(landed, [prior_log, read_log(spark, log_path)])
         fresh = batch.join(listed, SOURCE_FILE, "left_semi").join(done, SOURCE_FILE, "left_anti")
         rows = (processed_rows(fresh, TRADES, keep_source_file=True, spread_scan=False)
@@ -83,8 +79,24 @@ def ingest_new_trade_files(spark: SparkSession, landing_root: str, processed_roo
                                   F.lit("committed").alias("status"),
                                   F.lit(now).cast("timestamp_ntz").alias("logged_at")))
         log_rows.write.mode("append").parquet(log_path)
+    finally:
         batch.unpersist()
 
+
+def ingest_new_trade_files(spark: SparkSession, landing_root: str, processed_root: str,
+                           checkpoint: str, landed: DataFrame, prior_log: DataFrame, log_path: str,
+                           max_files: int = 64) -> None:
+    """Run the ingest until every landed file has been taken, then stop.
+
+    ``landed`` lists the landed files (``file_id``, ``file_path``, ``dataset``),
+    ``prior_log`` is the log of an earlier run that stopped, and ``log_path``
+    receives this job's commit records.  Restarting with the same checkpoint
+    resumes after the last completed batch.
+    """
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        ingest_batch(spark, batch, batch_id, landed, prior_log, log_path, processed_root)
+
     query = (trade_file_stream(spark, landing_root, max_files)
              .writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint)

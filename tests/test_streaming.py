@@ -122,3 +122,18 @@ def test_compaction_keeps_totals(spark, workdir):
     assert sorted(map(tuple, totals.totals_table(spark, deltas, base).collect()), key=repr) == full
     assert totals.compact_totals(spark, deltas, base) == 3
     assert sorted(map(tuple, totals.totals_table(spark, deltas, base).collect()), key=repr) == full
+
+
+def test_replayed_batch_replaces_its_output(spark, workdir):
+    batch = spark.createDataFrame(
+        [tuple(line.split(",")) + (rel,) for rel, lines in list(FILES.items())[:2] for line in lines],
+        ", ".join(f"{c} string" for c in TRADES.data_columns) + ", source_file string")
+    landed = landed_table(spark, FILES)
+    prior = spark.createDataFrame([], "file_id bigint, batch_id bigint, status string, logged_at timestamp_ntz")
+    out, log = os.path.join(workdir, "processed"), os.path.join(workdir, "log")
+    ingest.ingest_batch(spark, batch, 0, landed, prior, log, out)
+    first = sorted(map(tuple, ingest.ingested_rows(spark, out).collect()), key=repr)
+    # the same batch runs again, as after a failure before its checkpoint commit;
+    # its files are now logged as committed, and its partitions are replaced
+    ingest.ingest_batch(spark, batch, 0, landed, prior, os.path.join(workdir, "fresh_log"), out)
+    assert sorted(map(tuple, ingest.ingested_rows(spark, out).collect()), key=repr) == first
