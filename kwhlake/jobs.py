@@ -27,22 +27,37 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import catalog, current, ingest, kpis, quality, queries, transforms, warehouse
+from .plans import catalog, current, ingest, kpis, quality, queries, reports, transforms, warehouse
 from .schemas import SPECS
-from .session import build_session
+from .session import build_session, ensure_checkpoint_dir
 from .sources import exports
 from .sources.files import scan_csv
 from .streaming import ingest as stream_ingest
 
-REPORTS = ("total_energy_by_type", "top_clients", "provider_performance", "clients_by_type_city",
-           "revenue_by_type", "providers_by_energy_type", "monthly_price_trend", "transaction_summary",
-           "customer_transactions", "customer_consumption", "provider_supply_by_type", "provider_analysis",
-           "customer_analysis", "energy_type_analysis")
+# Reports the command line runs, over the current trade (t), client (c) and provider (p) tables.
+REPORTS = {
+    "total_energy_by_type": lambda t, c, p: reports.total_energy_by_type(t),
+    "top_clients": lambda t, c, p: reports.top_clients(t, c),
+    "provider_performance": lambda t, c, p: reports.provider_performance(t, p),
+    "clients_by_type_city": lambda t, c, p: reports.clients_by_type_city(c),
+    "revenue_by_type": lambda t, c, p: reports.revenue_by_type(t),
+    "providers_by_energy_type": lambda t, c, p: reports.providers_by_energy_type(p),
+    "monthly_price_trend": lambda t, c, p: reports.monthly_price_trend(t),
+    "transaction_summary": lambda t, c, p: reports.transaction_summary(t),
+    "customer_transactions": lambda t, c, p: reports.customer_transactions(t, c),
+    "customer_consumption": lambda t, c, p: reports.customer_consumption(t, c),
+    "provider_supply_by_type": lambda t, c, p: reports.provider_supply_by_type(t, p),
+    "provider_analysis": lambda t, c, p: reports.provider_analysis(p, t),
+    "customer_analysis": lambda t, c, p: reports.customer_analysis(c, t),
+    "energy_type_analysis": lambda t, c, p: reports.energy_type_analysis(t),
+}
 
 
 def _session() -> SparkSession:
     active = SparkSession.getActiveSession()
-    return active if active is not None else build_session()
+    spark = active if active is not None else build_session()
+    ensure_checkpoint_dir(spark)
+    return spark
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -148,7 +163,12 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
         return {"processed": args.processed}
     if args.job == "reports":
         names = args.only or list(REPORTS)
-        built = {n: (lambda n=n: getattr(queries, n)(spark, args.tables)) for n in names}
+        # Derive the current tables once for the whole run (checkpointed to the
+        # shared folder) rather than once per report.
+        t = queries.current_trades(spark, args.tables).checkpoint()
+        c = queries.current_clients(spark, args.tables).checkpoint()
+        p = queries.current_providers(spark, args.tables).checkpoint()
+        built = {n: (lambda n=n: REPORTS[n](t, c, p)) for n in names}
         statuses = catalog.run_reports(spark, built, out_dir=args.out_dir,
                                        run_ts=dt.datetime.now(dt.timezone.utc))
         return {s.report: ("ok" if s.succeeded else f"failed: {s.error}") for s in statuses}

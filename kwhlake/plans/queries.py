@@ -19,7 +19,7 @@ from ..functions import parsing
 from ..operators.skew import hot_keys
 from ..schemas import CLIENTS, PROVIDERS, TRADES
 from ..sources import exports
-from ..session import scratch_path
+from ..session import ensure_checkpoint_dir, scratch_path
 from ..sources.files import export_csv
 from . import catalog, current, forecast, ingest, kpis, quality, reports, transforms, warehouse
 
@@ -386,16 +386,26 @@ def run_sql(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.run_sql(spark, TRADES_BY_TYPE_SQL)
 
 
-def _report_set(spark: SparkSession, folder: str) -> dict:
-    return {name: (lambda fn=fn: fn(spark, folder)) for name, fn in (
-        ("total_energy_by_type", total_energy_by_type), ("top_clients", top_clients),
-        ("provider_performance", provider_performance), ("revenue_by_type", revenue_by_type),
-        ("customer_consumption", customer_consumption))}
+def _report_set(tx: DataFrame, c: DataFrame, p: DataFrame) -> dict:
+    return {
+        "total_energy_by_type": lambda: reports.total_energy_by_type(tx),
+        "top_clients": lambda: reports.top_clients(tx, c),
+        "provider_performance": lambda: reports.provider_performance(tx, p),
+        "revenue_by_type": lambda: reports.revenue_by_type(tx),
+        "customer_consumption": lambda: reports.customer_consumption(tx, c),
+    }
 
 
 def run_reports(spark: SparkSession, folder: str) -> DataFrame:
+    # The current tables are derived once and checkpointed to the shared
+    # folder, so the reports of the run share them instead of each re-deriving
+    # them from the landed exports.
+    ensure_checkpoint_dir(spark)
+    tx = _tx(spark, folder).checkpoint()
+    c = _clients(spark, folder).checkpoint()
+    p = _providers(spark, folder).checkpoint()
     out_dir = scratch_path(spark, "reports")
-    statuses = catalog.run_reports(spark, _report_set(spark, folder), out_dir=out_dir)
+    statuses = catalog.run_reports(spark, _report_set(tx, c, p), out_dir=out_dir)
     return catalog.statuses_frame(spark, statuses)
 
 
