@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Let Spark remove the checkpoint files of data it no longer references.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
