@@ -35,7 +35,8 @@ from .arrow_text import add_columns, hash_words, split_words
 
 SPARE_PARTS = 2
 CLASS_RATIO = 1.5
-REGION_LOAD = 2000  # texts, or thousands of shingles, that one task joins
+REGION_LOAD = 6000  # texts, or thousands of shingles, that one task joins: about 50 MB of sets
+ROWS_AT_ONCE = 1000
 BROADCAST_IDS = 500_000
 U = np.uint64
 
@@ -142,12 +143,14 @@ def intersections(sets: list[np.ndarray], others: list[np.ndarray] | None = None
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Index of the first set that each one is linked to, directly or through others."""
     sizes = np.array([len(s) for s in sets])
-    common = intersections(sets).astype(np.int64)
-    links = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    np.fill_diagonal(links, True)  # shingles that only one set has aren't counted
+    links = np.eye(len(sets), dtype=bool)
+    for at in range(0, len(sets), ROWS_AT_ONCE):
+        rows = slice(at, at + ROWS_AT_ONCE)
+        common = intersections(sets[rows], sets if len(sets) > ROWS_AT_ONCE else None)
+        links[rows] |= 100 * common >= percent * (sizes[rows, None] + sizes[None, :] - common)
     label = np.arange(len(sets))
     while True:
-        new = np.where(links, label[None, :], len(sets)).min(axis=1)
+        new = np.array([label[row].min() for row in links])
         new = np.minimum(new, new[new])
         if (new == label).all():
             return label
@@ -175,32 +178,33 @@ def _join_regions(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _voronoi(members: DataFrame, loads: DataFrame, percent: int, level: int) -> DataFrame:
-    """Deal the members of large regions to the cells of pivots, and to cells within reach."""
+    """Rows (region, node): the cells of the nearest pivots, and those within reach, for large regions."""
     loads = loads.withColumn("chunks", F.ceil(F.col("load") / REGION_LOAD).cast("int"))
     sized = members.join(loads.select("region", "chunks"), "region")
     draw = F.pmod(F.xxhash64("node", F.lit(level)), F.lit(1_000_000))
     # About four pivots for each task's worth of texts, 64 at most; the smaller cells are split again.
     wanted = F.least(F.lit(64), 4 * F.col("chunks")) / (F.col("chunks") * REGION_LOAD)
     pivots = (sized.filter(draw < wanted * 1_000_000)
-              .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))))
+              .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+              .select(*[F.col(c).alias(c) for c in ("region", "chunk", "node", "set")]))  # columns of their own for the cogroup
     dealt = sized.withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
     reach = 2 * (100 - percent) / 100
 
     def deal(rows: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
         if not len(rows):
-            return pd.DataFrame({"region": [], "node": [], "set": []})
+            return pd.DataFrame({"region": np.zeros(0, np.int64), "node": np.zeros(0, np.int64)})
         if not len(near):  # no pivot was drawn: the region stays whole and is joined in blocks
-            return rows[["region", "node", "set"]]
+            return rows[["region", "node"]]
         sets, centres = [[np.asarray(s, np.int64) for s in x["set"]] for x in (rows, near)]
         common = intersections(sets, centres)
         union = np.array([len(s) for s in sets])[:, None] + np.array([len(s) for s in centres])[None, :] - common
         far = 1 - common / union
         row, cell = np.nonzero(far <= far.min(axis=1, keepdims=True) + reach + 1e-6)
         names = mix(rows["region"].to_numpy(np.int64)[row].view(U) + near["node"].to_numpy(np.int64)[cell].view(U), level + 1).view(np.int64)
-        return pd.DataFrame({"region": names, "node": rows["node"].to_numpy()[row], "set": rows["set"].to_numpy()[row]})
+        return pd.DataFrame({"region": names, "node": rows["node"].to_numpy()[row]})
 
     return (dealt.groupBy("region", "chunk").cogroup(pivots.groupBy("region", "chunk"))
-            .applyInPandas(lambda a, b: deal(a, b), "region long, node long, set array<long>"))
+            .applyInPandas(lambda a, b: deal(a, b), "region long, node long"))
 
 
 def _blocks(members: DataFrame, loads: DataFrame) -> DataFrame:
@@ -229,14 +233,17 @@ def join_members(members: DataFrame, percent: int, levels: int = 4) -> DataFrame
             return found
         cells = None
         if level < levels:
+            # Only ids until it is known how far the windows reach; then the sets follow.
             cells = _voronoi(members, loads, percent, level).checkpoint()
-            grown = cells.agg(F.sum(F.lit(1) + F.size("set") / 1000)).first()[0]
-            largest = _loads(cells).agg(F.max("load")).first()[0]
-            if grown > 3 * large["load"] or largest > 0.7 * loads.agg(F.max("load")).first()[0]:
-                cells = None  # the windows reach nearly every cell
+            sets = members.select("node", "set", (F.lit(1) + F.size("set") / 1000).alias("load")).dropDuplicates(["node"])
+            weighed = (cells.join(sets.drop("set"), "node").groupBy("region").agg(F.sum("load").alias("load"))
+                       .agg(F.sum("load").alias("all"), F.max("load").alias("most")).first())
+            most = loads.agg(F.max("load")).first()[0]
+            if weighed["all"] > 3 * large["load"] or weighed["most"] > 0.7 * most:
+                cells = None  # they reach nearly every cell
         if cells is None:
-            return found.unionByName(_join_regions(_blocks(members, loads).checkpoint(), percent))
-        members = cells
+            return found.unionByName(_join_regions(_blocks(members, loads), percent))
+        members = cells.join(sets.drop("load"), "node").select("region", "node", "set").checkpoint()
     return found
 
 
