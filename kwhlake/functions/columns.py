@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .parsing import date_parts, path_load_date
@@ -26,12 +25,11 @@ def with_source_file(df: DataFrame, name: str = "source_file", root: str | None
 
 
 def qualified_prefix(root: str) -> str:
-    """The file-path prefix Spark reports for files below ``root``."""
-    if "://" in root or root.startswith("file:"):
-        prefix = root if not root.startswith("file://") else "file:" + root[len("file://"):]
-    else:
-        prefix = "file:" + os.path.abspath(root)
-    return prefix.rstrip("/") + "/"
+    """The file-path prefix Spark reports for files below ``root``, in whatever store it is."""
+    context = SparkSession.active().sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(root)
+    store = path.getFileSystem(context._jsc.hadoopConfiguration())
+    return store.makeQualified(path).toString().rstrip("/") + "/"
 
 
 def with_path_date(df: DataFrame, path_col: str = "source_file") -> DataFrame:

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from ..schemas import DATE, DECIMAL, TEXT, TIMESTAMP
 
 # Plain decimal text: optional minus, digits, optional dot and digits.
-PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A trade time written 'yyyy-MM-dd HH:mm:ss', no zone.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A calendar date written 'yyyy-MM-dd'.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A final path segment written by a Spark-style writer ('part-...').
 PART_FILE_PATTERN = r"(^|/)part-[^/]*$"
 # The last run of exactly eight digits with no digit right before or after it;

@@ -10,39 +10,6 @@ class MissingColumnError(ValueError):
     """A required input column is absent."""
 
 
-def project(df: DataFrame, columns: list[str] | dict[str, str]) -> DataFrame:
-    """Select columns; a mapping renames ``{source: target}`` on the way."""
-    if isinstance(columns, dict):
-        return df.select(*[F.col(src).alias(dst) for src, dst in columns.items()])
-    return df.select(*columns)
-
-
-def filter_equals(df: DataFrame, column: str, value: str) -> DataFrame:
-    """Rows whose column equals ``value`` exactly; NULL never matches."""
-    return df.filter(F.col(column) == F.lit(value))
-
-
-def drop_null_rows(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Drop rows holding a NULL (or NaN) in any of ``subset``; empty text stays."""
-    return df.na.drop(how="any", subset=subset)
-
-
-def dedup_rows(df: DataFrame) -> DataFrame:
-    """Keep one copy of each fully identical row (a hash aggregate on all columns)."""
-    return df.dropDuplicates()
-
-
-def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
-    """Cast named columns in place; a value that does not convert becomes NULL."""
-    return df.withColumns({name: F.col(name).try_cast(t) for name, t in types.items()})
-
-
-def has_columns(df: DataFrame, names: list[str]) -> bool:
-    """True when every name is a column of ``df`` (case-sensitive)."""
-    present = set(df.columns)
-    return all(n in present for n in names)
-
-
 def require_columns(df: DataFrame, names: list[str]) -> DataFrame:
     """Return ``df`` unchanged, or raise naming the first missing column.
 

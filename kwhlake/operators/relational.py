@@ -1,63 +1,10 @@
-"""Join, grouping and ordering helpers used by the reports."""
+"""Ordering helpers used by the reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.aggregates import exact_avg, exact_sum, sum_if
-
-
-def join_inner(tx: DataFrame, dim: DataFrame, key: str, fact_key: str = "entity_id") -> DataFrame:
-    """Trades matched to a dimension; trades without a match drop."""
-    return tx.join(dim, tx[fact_key] == dim[key], "inner")
-
-
-def join_left(dim: DataFrame, tx: DataFrame, key: str, fact_key: str = "entity_id") -> DataFrame:
-    """Every dimension row, with its trades when it has any."""
-    return dim.join(tx, dim[key] == tx[fact_key], "left")
-
-
-def join_left_filtered(dim: DataFrame, tx: DataFrame, key: str, predicate: Column,
-                       fact_key: str = "entity_id") -> DataFrame:
-    """Left join with an extra predicate in the join condition.
-
-    Rows of ``dim`` with no trade satisfying ``predicate`` survive with NULLs;
-    the same predicate in a filter after the join would drop them.
-    """
-    return dim.join(tx, (dim[key] == tx[fact_key]) & predicate, "left")
-
-
-def group_sum(df: DataFrame, keys: list, column: str, alias: str | None = None,
-              scale: int | None = None) -> DataFrame:
-    return df.groupBy(*keys).agg(exact_sum(column, scale).alias(alias or f"sum_{column}"))
-
-
-def group_avg(df: DataFrame, keys: list, column: str, alias: str | None = None,
-              scale: int | None = None) -> DataFrame:
-    return df.groupBy(*keys).agg(exact_avg(column, scale).alias(alias or f"avg_{column}"))
-
-
-def group_count(df: DataFrame, keys: list, column: str | None = None,
-                alias: str = "count") -> DataFrame:
-    agg = F.count(F.lit(1)) if column is None else F.count(column)
-    return df.groupBy(*keys).agg(agg.alias(alias))
-
-
-def group_count_distinct(df: DataFrame, keys: list, column: str,
-                         alias: str | None = None) -> DataFrame:
-    return df.groupBy(*keys).agg(F.count_distinct(column).alias(alias or f"distinct_{column}"))
-
-
-def group_min_max(df: DataFrame, keys: list, column: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.min(column).alias(f"min_{column}"),
-                                 F.max(column).alias(f"max_{column}"))
-
-
-def group_sum_if(df: DataFrame, keys: list, predicate: Column, column: str,
-                 alias: str, scale: int | None = None) -> DataFrame:
-    return df.groupBy(*keys).agg(sum_if(predicate, column, scale).alias(alias))
-
 
 def sort_desc(df: DataFrame, *keys: str, tie_keys: list[str] | None = None) -> DataFrame:
     """Descending sort, NULLs last, ties broken by ``tie_keys`` ascending."""
@@ -68,8 +15,3 @@ def sort_desc(df: DataFrame, *keys: str, tie_keys: list[str] | None = None) -> D
 def top_k(df: DataFrame, key: str, k: int = 10, tie_keys: list[str] | None = None) -> DataFrame:
     """The ``k`` rows with the largest ``key``; Spark plans a bounded top-k."""
     return sort_desc(df, key, tie_keys=tie_keys).limit(k)
-
-
-def preview(df: DataFrame, n: int = 10, order: list[str] | None = None) -> DataFrame:
-    """Any ``n`` rows, sorted first when ``order`` is given so they are repeatable."""
-    return (df.orderBy(*order) if order else df).limit(n)

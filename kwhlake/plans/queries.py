@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 # Trade count and energy per energy type and direction, over the current trades.
 TRADES_BY_TYPE_SQL = ("SELECT energy_type, transaction_type, COUNT(*) AS trades, "
-                      "CAST(SUM(CAST(quantity_kwh AS DECIMAL(24,6))) AS DOUBLE) AS total_kwh "
+                      "SUM(quantity_kwh) AS total_kwh "
                       "FROM current_trades GROUP BY energy_type, transaction_type")
 
 
@@ -329,12 +329,21 @@ def load_warehouse_providers(spark: SparkSession, folder: str) -> DataFrame:
                                     database, "providers", staging, location)
 
 
+def _stored_trades(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """A copy of the warehouse trade table to change, and its staging folder."""
+    database, location, staging = warehouse.scratch_warehouse(spark)
+    warehouse.load_warehouse(spark, exports.warehouse_trades(spark, folder), database, "transactions", staging, location)
+    return f"{database}.transactions", staging
+
+
 def load_incremental_trades(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.new_trades(_tx(spark, folder), exports.warehouse_trades(spark, folder))
+    table, staging = _stored_trades(spark, folder)
+    return warehouse.append_new_trades(spark, _tx(spark, folder), table, staging)
 
 
 def upsert_warehouse_trades(spark: SparkSession, folder: str) -> DataFrame:
-    return warehouse.merge_trades(_tx(spark, folder), exports.warehouse_trades(spark, folder))
+    table, staging = _stored_trades(spark, folder)
+    return warehouse.upsert_trades(spark, _tx(spark, folder), table, staging)
 
 
 def reconcile_warehouse_trades(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,8 +355,14 @@ def reconcile_warehouse_trades(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------------------
 
 def create_views(spark: SparkSession, folder: str) -> DataFrame:
-    catalog.register_current(spark, _tx(spark, folder), _clients(spark, folder), _providers(spark, folder))
-    return catalog.table_row_counts(spark, catalog.create_views(spark))
+    root = scratch_path(spark, "views")
+    database = "analysis_" + root.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE DATABASE {database}")
+    tables = {"current_trades": _tx, "current_clients": _clients, "current_providers": _providers}
+    for name, build in tables.items():
+        build(spark, folder).write.option("path", f"{root}/{name}").saveAsTable(f"{database}.{name}")
+    counts = catalog.table_row_counts(spark, catalog.create_views(spark, database))
+    return counts.withColumn("name", F.substring_index("name", ".", -1))
 
 
 def create_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,9 +7,9 @@ every current table), trades are first aggregated per counterparty and only
 then joined: partial aggregation collapses a counterparty that holds a large
 share of all trades on the map side, so no hot key reaches a join.
 
-Sums and means are exact at a fixed decimal scale (``functions.aggregates``),
-so a report gives the same numbers whatever the partitioning.  Orderings put
-NULLs last and break ties by the group keys.
+Sums and means are DOUBLE, so any quantity that reads as a number counts in full;
+the last digits can vary with the partitioning.  Orderings put NULLs last and
+break ties by the group keys.
 """
 
 from __future__ import annotations
@@ -17,21 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.aggregates import SCALE, exact_avg, exact_sum
 from ..functions.columns import month_first_day, month_start
 from ..operators.relational import sort_desc, top_k
 from ..schemas import PURCHASE, SALE
 
 
-def _dec(col: str) -> Column:
-    return F.col(col).cast(f"decimal(24,{SCALE})")
-
-
-def _dsum(col: str) -> Column:
-    """Exact DECIMAL partial sum, kept as DECIMAL for a second aggregation."""
-    return F.sum(_dec(col))
-
-
 def _to_double(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return c.cast("double")
@@ -46,18 +36,18 @@ def _purchases(tx: DataFrame) -> DataFrame:
 
 
 def per_counterparty(tx: DataFrame, extra_keys: list[Column] | None = None) -> DataFrame:
-    """Exact partial totals of trades per ``entity_id`` (and optional extra keys).
+    """Partial totals of trades per ``entity_id`` (and optional extra keys).
 
-    ``n`` rows, ``qty``/``price``/``amount`` DECIMAL sums and ``n_price`` the
+    ``n`` rows, ``qty``/``price``/``amount`` sums and ``n_price`` the
     non-null price count, so means can be finished after a join.
     """
     keys = [F.col("entity_id")] + (extra_keys or [])
     return tx.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        _dsum("quantity_kwh").alias("qty"),
-        _dsum("price_per_kwh").alias("price"),
+        F.sum("quantity_kwh").alias("qty"),
+        F.sum("price_per_kwh").alias("price"),
         F.count("price_per_kwh").alias("n_price"),
-        _dsum("total_amount").alias("amount"),
+        F.sum("total_amount").alias("amount"),
     )
 
 
@@ -68,8 +58,8 @@ def per_counterparty(tx: DataFrame, extra_keys: list[Column] | None = None) -> D
 def total_energy_by_type(tx: DataFrame) -> DataFrame:
     """Energy sold and plain mean sale price per energy type."""
     out = _sales(tx).groupBy("energy_type").agg(
-        exact_sum("quantity_kwh").alias("total_energy"),
-        exact_avg("price_per_kwh").alias("avg_price"))
+        F.sum("quantity_kwh").alias("total_energy"),
+        F.avg("price_per_kwh").alias("avg_price"))
     return sort_desc(out, "total_energy", tie_keys=["energy_type"])
 
 
@@ -77,9 +67,9 @@ def revenue_by_type(tx: DataFrame) -> DataFrame:
     """Count, energy, mean price and money by direction and energy type."""
     out = tx.groupBy("transaction_type", "energy_type").agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        exact_sum("quantity_kwh").alias("total_energy"),
-        exact_avg("price_per_kwh").alias("avg_price"),
-        exact_sum("total_amount").alias("total_revenue"))
+        F.sum("quantity_kwh").alias("total_energy"),
+        F.avg("price_per_kwh").alias("avg_price"),
+        F.sum("total_amount").alias("total_revenue"))
     return sort_desc(out, "total_revenue", tie_keys=["transaction_type", "energy_type"])
 
 
@@ -87,8 +77,8 @@ def transaction_summary(tx: DataFrame) -> DataFrame:
     """Count, energy and mean price by direction and energy type, unordered."""
     return tx.groupBy("transaction_type", "energy_type").agg(
         F.count(F.lit(1)).alias("transaction_count"),
-        exact_sum("quantity_kwh").alias("total_kwh"),
-        exact_avg("price_per_kwh").alias("avg_price"))
+        F.sum("quantity_kwh").alias("total_kwh"),
+        F.avg("price_per_kwh").alias("avg_price"))
 
 
 def monthly_price_trend(tx: DataFrame) -> DataFrame:
@@ -96,8 +86,8 @@ def monthly_price_trend(tx: DataFrame) -> DataFrame:
     out = (tx.withColumns({"year": F.year("transaction_date").cast("int"),
                            "month": F.month("transaction_date").cast("int")})
              .groupBy("year", "month", "energy_type")
-             .agg(exact_avg("price_per_kwh").alias("avg_price"),
-                  exact_sum("quantity_kwh").alias("total_energy")))
+             .agg(F.avg("price_per_kwh").alias("avg_price"),
+                  F.sum("quantity_kwh").alias("total_energy")))
     return out.orderBy(F.desc_nulls_last("year"), F.desc_nulls_last("month"),
                        F.asc_nulls_last("energy_type"))
 
@@ -107,8 +97,8 @@ def energy_type_analysis(tx: DataFrame) -> DataFrame:
     return (tx.withColumn("month", month_start("transaction_date"))
               .groupBy("energy_type", "transaction_type", "month")
               .agg(F.count(F.lit(1)).alias("transaction_count"),
-                   exact_sum("quantity_kwh").alias("total_energy"),
-                   exact_avg("price_per_kwh").alias("avg_price"),
+                   F.sum("quantity_kwh").alias("total_energy"),
+                   F.avg("price_per_kwh").alias("avg_price"),
                    F.min("price_per_kwh").alias("min_price"),
                    F.max("price_per_kwh").alias("max_price")))
 
@@ -118,9 +108,9 @@ def daily_energy_balance(tx: DataFrame) -> DataFrame:
     ttype = F.col("transaction_type")
     out = (tx.withColumn("trade_day", F.to_date("transaction_date"))
              .groupBy("trade_day", "energy_type")
-             .agg(F.coalesce(exact_sum(F.when(ttype == SALE, F.col("quantity_kwh"))), F.lit(0.0))
+             .agg(F.coalesce(F.sum(F.when(ttype == SALE, F.col("quantity_kwh"))), F.lit(0.0))
                    .alias("sold_kwh"),
-                  F.coalesce(exact_sum(F.when(ttype == PURCHASE, F.col("quantity_kwh"))), F.lit(0.0))
+                  F.coalesce(F.sum(F.when(ttype == PURCHASE, F.col("quantity_kwh"))), F.lit(0.0))
                    .alias("bought_kwh"),
                   F.count(F.when(ttype.isNull() | ~ttype.isin(SALE, PURCHASE), 1)).alias("other_rows")))
     return out.select("trade_day", "energy_type", "sold_kwh", "bought_kwh",
@@ -129,14 +119,14 @@ def daily_energy_balance(tx: DataFrame) -> DataFrame:
 
 def daily_price_stats(tx: DataFrame) -> DataFrame:
     """Daily price statistics per energy type, with the volume-weighted price."""
-    qty = exact_sum("quantity_kwh")
+    qty = F.sum("quantity_kwh")
     return (tx.withColumn("trade_day", F.to_date("transaction_date"))
               .groupBy("trade_day", "energy_type")
               .agg(F.count(F.lit(1)).alias("trades"),
-                   exact_avg("price_per_kwh").alias("avg_price"),
+                   F.avg("price_per_kwh").alias("avg_price"),
                    F.min("price_per_kwh").alias("min_price"),
                    F.max("price_per_kwh").alias("max_price"),
-                   F.when(qty != 0, exact_sum("total_amount") / qty).alias("volume_weighted_price")))
+                   F.when(qty != 0, F.sum("total_amount") / qty).alias("volume_weighted_price")))
 
 
 def approx_price_quantiles(tx: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -155,7 +145,7 @@ def approx_price_quantiles(tx: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def top_counterparties_by_volume(tx: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` counterparties with the most traded energy, with their share."""
-    per = tx.groupBy("entity_id").agg(F.count(F.lit(1)).alias("trades"), _dsum("quantity_kwh").alias("_qty"))
+    per = tx.groupBy("entity_id").agg(F.count(F.lit(1)).alias("trades"), F.sum("quantity_kwh").alias("_qty"))
     # The grand total is summed from the per-counterparty totals (exact, so
     # equal to the sum over all trades); the subquery shares their shuffle.
     # Both aggregates are kept so the subquery's plan matches the main one and
@@ -273,7 +263,7 @@ def approx_distinct_buyers_by_month(tx: DataFrame, c: DataFrame, rsd: float = 0.
 def providers_by_energy_type(p: DataFrame) -> DataFrame:
     """Distinct providers and their mean capacity per energy type."""
     out = p.groupBy("energy_type").agg(F.count_distinct("provider_id").alias("provider_count"),
-                                       exact_avg("capacity_mw").alias("avg_capacity"))
+                                       F.avg("capacity_mw").alias("avg_capacity"))
     return sort_desc(out, "provider_count", tie_keys=["energy_type"])
 
 
@@ -281,15 +271,15 @@ def provider_summary(curated_providers: DataFrame) -> DataFrame:
     """Provider rows and mean capacity per energy type over all curated snapshots."""
     return curated_providers.groupBy("energy_type").agg(
         F.count(F.lit(1)).alias("provider_count"),
-        exact_avg("capacity_mw").alias("avg_capacity"))
+        F.avg("capacity_mw").alias("avg_capacity"))
 
 
 def provider_capacity_by_region(p: DataFrame) -> DataFrame:
     """Installed capacity by region (as ``location``) and energy type."""
     return (p.groupBy(F.col("region").alias("location"), "energy_type")
              .agg(F.count(F.lit(1)).alias("provider_count"),
-                  exact_sum("capacity_mw").alias("total_capacity_mw"),
-                  exact_avg("capacity_mw").alias("avg_capacity_mw")))
+                  F.sum("capacity_mw").alias("total_capacity_mw"),
+                  F.avg("capacity_mw").alias("avg_capacity_mw")))
 
 
 def _provider_purchases(tx: DataFrame, p: DataFrame, extra_keys: list[Column] | None = None) -> DataFrame:
@@ -346,9 +336,9 @@ def provider_analysis(p: DataFrame, tx: DataFrame) -> DataFrame:
     ttype = F.col("transaction_type")
     per = tx.groupBy("entity_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(ttype == SALE, _dec("quantity_kwh"))).alias("sold"),
-        F.sum(F.when(ttype == PURCHASE, _dec("quantity_kwh"))).alias("bought"),
-        _dsum("price_per_kwh").alias("price"),
+        F.sum(F.when(ttype == SALE, F.col("quantity_kwh"))).alias("sold"),
+        F.sum(F.when(ttype == PURCHASE, F.col("quantity_kwh"))).alias("bought"),
+        F.sum("price_per_kwh").alias("price"),
         F.count("price_per_kwh").alias("n_price"))
     j = p.join(per, p["provider_id"] == per["entity_id"], "left")
     return j.select(
@@ -372,11 +362,11 @@ def counterparty_exposure_by_month(tx: DataFrame) -> DataFrame:
     ttype = F.col("transaction_type")
     out = (tx.groupBy("entity_id", month_first_day("transaction_date").alias("month"))
              .agg(F.count(F.lit(1)).alias("trades"),
-                  F.sum(F.when(ttype == SALE, _dec("quantity_kwh"))).alias("_sold"),
-                  F.sum(F.when(ttype == PURCHASE, _dec("quantity_kwh"))).alias("_bought"),
-                  F.sum(F.when(ttype == SALE, _dec("total_amount"))).alias("_receivable"),
-                  F.sum(F.when(ttype == PURCHASE, _dec("total_amount"))).alias("_payable")))
-    zero = F.lit(0).cast(f"decimal(24,{SCALE})")
+                  F.sum(F.when(ttype == SALE, F.col("quantity_kwh"))).alias("_sold"),
+                  F.sum(F.when(ttype == PURCHASE, F.col("quantity_kwh"))).alias("_bought"),
+                  F.sum(F.when(ttype == SALE, F.col("total_amount"))).alias("_receivable"),
+                  F.sum(F.when(ttype == PURCHASE, F.col("total_amount"))).alias("_payable")))
+    zero = F.lit(0.0)
     sold, bought = F.coalesce("_sold", zero), F.coalesce("_bought", zero)
     receivable, payable = F.coalesce("_receivable", zero), F.coalesce("_payable", zero)
     return out.select("entity_id", "month", "trades",

@@ -1,17 +1,17 @@
 """Warehouse loads: conform current tables to the warehouse schema and apply them.
 
 Loads are Spark SQL over catalog tables (``CREATE TABLE ... USING parquet``).
-A full refresh writes its rows to a staging folder first and then replaces the
-table's rows from there in one ``INSERT OVERWRITE``, so a failed run never
-leaves a half-written table.  Incremental loads append only trades the table
-lacks; the merge computes the table after the change and replaces it in one
-statement.
+A full refresh and a merge write the table's new rows to a folder of their own and
+then point the table at it, which is one change in the catalog.  A run that fails
+before that leaves the old rows in place.  Incremental loads append only trades
+the table lacks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -73,21 +73,16 @@ def create_warehouse_tables(spark: SparkSession, database: str, location: str |
     return names
 
 
-def replace_table_rows(spark: SparkSession, df: DataFrame, table: str, staging_root: str) -> None:
-    """Replace a table's rows via a staging folder.
+def replace_table_rows(spark: SparkSession, df: DataFrame, table: str, versions_root: str) -> None:
+    """Replace a table's rows by a new version in a folder of its own.
 
-    The rows are written to a new staging folder (this cuts their lineage, so
-    the insert does not recompute them) and then inserted over the table in
-    one statement, which is the only moment the table changes.
+    The table changes in one catalog statement, after every row is written.  The folder of
+    the earlier version stays, for readers that still use it and for going back.
     """
-    staging = os.path.join(staging_root, f"{table.replace('.', '_')}-{dt.datetime.now():%Y%m%d%H%M%S%f}")
-    columns = spark.table(table).columns
-    df.select(*columns).write.mode("errorifexists").parquet(staging)
-    staged = spark.read.parquet(staging)
-    view = f"_staged_{abs(hash(staging))}"
-    staged.createOrReplaceTempView(view)
-    spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT {', '.join(columns)} FROM {view}")
-    spark.catalog.dropTempView(view)
+    version = os.path.join(versions_root, f"{table.replace('.', '_')}-{uuid.uuid4().hex}")
+    df.select(*[F.col(f.name).cast(f.dataType) for f in spark.table(table).schema]).write.parquet(version)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+    spark.catalog.refreshTable(table)
 
 
 def load_warehouse(spark: SparkSession, df: DataFrame, database: str, table: str,
@@ -106,20 +101,18 @@ def new_trades(current: DataFrame, existing: DataFrame, now: dt.datetime | None
 
 
 def append_new_trades(spark: SparkSession, current: DataFrame, table: str,
-                      staging_root: str, now: dt.datetime | None = None) -> int:
+                      staging_root: str, now: dt.datetime | None = None) -> DataFrame:
     """Append to ``table`` the current trades it lacks; returns the rows appended.
 
     The new rows are staged first so the anti join against the table is
     evaluated once, before the table changes.  Running it again right after
     appends nothing.
     """
-    staging = os.path.join(staging_root, f"append-{dt.datetime.now():%Y%m%d%H%M%S%f}")
+    staging = os.path.join(staging_root, f"append-{uuid.uuid4().hex}")
     new_trades(current, spark.table(table), now).write.parquet(staging)
     staged = spark.read.parquet(staging)
-    n = staged.count()
-    if n:
-        staged.select(*spark.table(table).columns).write.insertInto(table)
-    return n
+    staged.select(*spark.table(table).columns).write.insertInto(table)
+    return staged
 
 
 def _differs(a: Column, b: Column, relative: float = 1e-9) -> Column:
@@ -179,19 +172,14 @@ def merge_trades(current: DataFrame, warehouse: DataFrame, now: dt.datetime | No
 
 def upsert_trades(spark: SparkSession, current: DataFrame, table: str, staging_root: str,
                   now: dt.datetime | None = None) -> DataFrame:
-    """Apply the merge to a warehouse table in one replacing statement.
+    """Apply the merge to a warehouse table in one catalog change.
 
-    Returns the merged rows with their actions, as staged before the commit.
+    Returns the merged rows with their actions.
     """
-    merged = merge_trades(current, spark.table(table), now)
-    staging = os.path.join(staging_root, f"merge-{dt.datetime.now():%Y%m%d%H%M%S%f}")
-    merged.write.parquet(staging)
+    staging = os.path.join(staging_root, f"merge-{uuid.uuid4().hex}")
+    merge_trades(current, spark.table(table), now).write.parquet(staging)
     staged = spark.read.parquet(staging)
-    view = f"_merge_{abs(hash(staging))}"
-    staged.createOrReplaceTempView(view)
-    columns = spark.table(table).columns
-    spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT {', '.join(columns)} FROM {view}")
-    spark.catalog.dropTempView(view)
+    replace_table_rows(spark, staged, table, staging_root)
     return staged
 
 

@@ -111,19 +111,19 @@ PURCHASE = "compra"
 # FLOAT columns of the original design are DOUBLE here.
 WAREHOUSE_DDL = {
     "customers": (
-        "customer_id STRING, id_type VARCHAR(50), id_number VARCHAR(50), "
-        "customer_name VARCHAR(255), city VARCHAR(100), customer_type VARCHAR(100), "
+        "customer_id STRING, id_type STRING, id_number STRING, "
+        "customer_name STRING, city STRING, customer_type STRING, "
         "registration_date DATE, processing_timestamp TIMESTAMP, processing_date DATE"
     ),
     "providers": (
-        "provider_id STRING, provider_name VARCHAR(255), energy_type VARCHAR(100), "
-        "capacity_mw DOUBLE, region VARCHAR(100), processing_timestamp TIMESTAMP, "
+        "provider_id STRING, provider_name STRING, energy_type STRING, "
+        "capacity_mw DOUBLE, region STRING, processing_timestamp TIMESTAMP, "
         "processing_date DATE"
     ),
     "transactions": (
-        "transaction_id STRING, transaction_date TIMESTAMP_NTZ, transaction_type VARCHAR(50), "
-        "entity_id STRING, quantity_kwh DOUBLE, price_per_kwh DOUBLE, energy_type VARCHAR(100), "
-        "status VARCHAR(50), total_amount DOUBLE, processing_timestamp TIMESTAMP, "
+        "transaction_id STRING, transaction_date TIMESTAMP_NTZ, transaction_type STRING, "
+        "entity_id STRING, quantity_kwh DOUBLE, price_per_kwh DOUBLE, energy_type STRING, "
+        "status STRING, total_amount DOUBLE, processing_timestamp TIMESTAMP, "
         "processing_date DATE, year INT, month INT, day INT"
     ),
 }

@@ -20,10 +20,7 @@ CSV_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on the local disk or any Hadoop-compatible store."""
-    if "://" not in path:
-        local = path[len("file:"):] if path.startswith("file:") else path
-        return os.path.exists(local)
+    """Whether ``path`` exists where Spark reads it; without a scheme, in the default store."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)

@@ -12,8 +12,6 @@ yields that path; otherwise it is the file's path below the landing root.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -22,17 +20,16 @@ from ..functions.columns import qualified_prefix
 from ..schemas import SOURCE_FILE, TRADES
 
 
-def _partitioned_by_source(landing_root: str) -> bool:
-    local = landing_root[len("file:"):] if landing_root.startswith("file:") else landing_root
-    if not os.path.isdir(local):
-        return False
-    return any(name.startswith(f"{SOURCE_FILE}=") for name in os.listdir(local))
+def _partitioned_by_source(spark: SparkSession, landing_root: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(landing_root, f"{SOURCE_FILE}=*")
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return len(store.globStatus(path) or []) > 0
 
 
 def trade_file_stream(spark: SparkSession, landing_root: str, max_files: int = 64,
                       partitioned_by_source: bool | None = None) -> DataFrame:
     """Raw trade rows (all text) plus ``source_file`` from newly landed CSV files."""
-    by_source = _partitioned_by_source(landing_root) if partitioned_by_source is None else partitioned_by_source
+    by_source = _partitioned_by_source(spark, landing_root) if partitioned_by_source is None else partitioned_by_source
     fields = list(TRADES.raw_schema.fields)
     if by_source:
         fields.append(StructField(SOURCE_FILE, StringType(), True))

@@ -2,7 +2,7 @@
 
 ``daily_trade_totals`` keeps per-batch deltas: each micro-batch aggregates
 its own rows (typed, complete, repeats inside a file removed) by trade day,
-energy type and direction, with exact DECIMAL sums, and overwrites only its
+energy type and direction, and overwrites only its
 own ``batch=<id>`` folder.  The result table is the sum of all deltas, so a
 replayed batch replaces its delta and a restart from the checkpoint neither
 loses nor recounts a file.  ``compact_totals`` folds the deltas into a base
@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.aggregates import SCALE
 from ..functions.parsing import typed
 from ..operators.cleaning import all_present
 from ..plans.ingest import processed_rows
@@ -31,18 +30,14 @@ from .files import trade_file_stream
 KEYS = ["trade_day", "energy_type", "transaction_type"]
 
 
-def _dec(c: str):
-    return F.col(c).cast(f"decimal(24,{SCALE})")
-
-
 def batch_totals(rows: DataFrame) -> DataFrame:
     """Per (trade day, energy type, direction) delta of one batch of raw rows."""
     kept = processed_rows(rows, TRADES, spread_scan=False)
     return (kept.withColumn("trade_day", F.to_date("transaction_date"))
                 .groupBy(*KEYS)
                 .agg(F.count(F.lit(1)).alias("trades"),
-                     F.sum(_dec("quantity_kwh")).alias("total_kwh"),
-                     F.sum(_dec("total_amount")).alias("total_amount")))
+                     F.sum("quantity_kwh").alias("total_kwh"),
+                     F.sum("total_amount").alias("total_amount")))
 
 
 def daily_trade_totals(spark: SparkSession, landing_root: str, deltas_root: str, checkpoint: str,
@@ -72,7 +67,7 @@ def _latest_base(spark: SparkSession, base_root: str | None) -> tuple[DataFrame
 
 
 def _summed(spark: SparkSession, deltas_root: str, base_root: str | None) -> tuple[DataFrame, int]:
-    """Exact DECIMAL totals: the latest compacted base plus the deltas after it."""
+    """Totals: the latest compacted base plus the deltas after it."""
     base, upto = _latest_base(spark, base_root)
     deltas = spark.read.parquet(deltas_root).filter(F.col("batch") > upto).drop("batch")
     parts = deltas if base is None else base.unionByName(deltas)
@@ -117,7 +112,7 @@ def hourly_volume_watermarked(spark: SparkSession, landing_root: str, output: st
                     .dropDuplicatesWithinWatermark([*TRADES.data_columns, "source_file"])
                     .groupBy(F.window("event_time", "1 hour"), "energy_type")
                     .agg(F.count(F.lit(1)).alias("trades"),
-                         F.sum(_dec("quantity_kwh")).cast("double").alias("total_kwh"))
+                         F.sum("quantity_kwh").alias("total_kwh"))
                     .select(F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
                             F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
                             "energy_type", "trades", "total_kwh"))

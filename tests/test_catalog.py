@@ -45,6 +45,15 @@ def test_views_and_sql(spark, workdir):
     assert catalog.create_views(spark) == ["provider_analysis", "customer_analysis", "energy_type_analysis"]
     assert spark.table("customer_analysis").collect()[0]["total_spent"] == 1.0
     assert spark.table("provider_analysis").collect()[0]["total_transactions"] == 0
+    db = _db(workdir, "views")
+    spark.sql(f"CREATE DATABASE {db}")
+    for name in ("current_trades", "current_clients", "current_providers"):
+        spark.table(name).write.option("path", os.path.join(workdir, name)).saveAsTable(f"{db}.{name}")
+    catalog.create_views(spark, db)
+    assert tuple(spark.table(f"{db}.customer_analysis").first()) == ("C1", "Ana", "residential", "Lima", 1, 2.0, 0.5, 1.0)
+    assert tuple(spark.table(f"{db}.provider_analysis").first()) == ("P1", "Alfa", "wind", 1.0, "North", 0, 0.0, 0.0, None)
+    assert tuple(spark.table(f"{db}.energy_type_analysis").first()) == (
+        "wind", "venta", dt.datetime(2023, 1, 1), 1, 2.0, 0.5, 0.5, 0.5)
     df = catalog.run_sql(spark, "SELECT COUNT(*) AS n FROM current_trades")
     assert df.collect()[0]["n"] == 1
     with pytest.raises(catalog.QueryError, match="no_such_table"):

@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from kwhlake.plans import warehouse
 
 T = dt.datetime
@@ -37,8 +40,8 @@ def test_load_replace_append_and_merge(spark, workdir):
                              ("T2", T(2023, 1, 2, 10), "compra", "PRV1", 25.0, 0.1, "hydro", 2.5),
                              ("T3", T(2023, 1, 3, 10), "venta", "CLI2", 30.0, 0.1, "wind", 3.0)])
     added = warehouse.append_new_trades(spark, current, f"{db}.transactions", staging, NOW2)
-    assert added == 2
-    assert warehouse.append_new_trades(spark, current, f"{db}.transactions", staging, NOW2) == 0
+    assert added.count() == 2
+    assert warehouse.append_new_trades(spark, current, f"{db}.transactions", staging, NOW2).count() == 0
 
     # T2 changed since it was appended from this same current set: nothing differs now
     merged = warehouse.upsert_trades(spark, current, f"{db}.transactions", staging, NOW2)
@@ -69,3 +72,25 @@ def test_reconcile_issues(spark):
     got = {r["transaction_id"]: (r["issue"], r["warehouse_rows"])
            for r in warehouse.reconcile_trades(current, wh).collect()}
     assert got == {"T1": ("missing", 0), "T2": ("duplicated", 2), "T3": ("different", 1), "T4": ("orphan", 1)}
+
+
+def test_failed_refresh_keeps_the_old_rows(spark, workdir):
+    db = "wh_failed_" + os.path.basename(workdir).replace("-", "_")
+    loc, staging = os.path.join(workdir, "tables"), os.path.join(workdir, "staging")
+    long_name, padded = "x" * 300, "sale" + " " * 60
+    rows = warehouse.conform_trades(trades(spark, [("T1", T(2023, 1, 1), padded, long_name, 1.0, 0.1, "wind", 0.1)]), NOW1)
+    warehouse.load_warehouse(spark, rows, db, "transactions", staging, loc)
+    broken = rows.withColumn("status", F.raise_error(F.lit("broken on purpose")).cast("string"))
+    with pytest.raises(Exception, match="broken on purpose"):
+        warehouse.load_warehouse(spark, broken, db, "transactions", staging, loc)
+    kept = spark.table(f"{db}.transactions").collect()
+    assert [(r["transaction_type"], r["entity_id"]) for r in kept] == [(padded, long_name)]
+
+
+def test_customer_columns(spark):
+    client = spark.createDataFrame([("C1", "DNI", "00123", "Ana", "Lima", "residential", dt.date(2022, 1, 1))],
+                                   "client_id string, id_type string, identification string, client_name string, "
+                                   "city string, client_type string, contract_start_date date")
+    row = warehouse.conform_customers(client, NOW1).first()
+    assert (row["customer_id"], row["id_number"], row["customer_name"], row["customer_type"], row["registration_date"]) == (
+        "C1", "00123", "Ana", "residential", dt.date(2022, 1, 1))
