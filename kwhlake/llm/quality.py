@@ -81,7 +81,7 @@ def pattern_posteriors(voted: DataFrame, pattern: str = "votes", rounds: int = 4
         'prior', ({total("x.n * x.g")} + 1) / ({total("x.n")} + 2),
         'good', transform(s.good, (z, j) -> ({total("if(get(x.v, j) = 1, x.n * x.g, 0D)")} + 9) / ({total("if(get(x.v, j) <> 0, x.n * x.g, 0D)")} + 10)),
         'bad', transform(s.bad, (z, j) -> ({total("if(get(x.v, j) = -1, x.n * (1 - x.g), 0D)")} + 9) / ({total("if(get(x.v, j) <> 0, x.n * (1 - x.g), 0D)")} + 10))))[0]"""
-    start = "named_struct('prior', 0.8D, 'good', transform(p[0].v, x -> 0.9D), 'bad', transform(p[0].v, x -> 0.6D))"
+    start = "named_struct('prior', 0.8D, 'good', transform(get(p, 0).v, x -> 0.9D), 'bad', transform(get(p, 0).v, x -> 0.6D))"
     fitted = row.select("p", F.expr(f"aggregate(sequence(1, {rounds}), {start}, (s, k) -> {step})").alias("s"))
     return (fitted.select(F.explode(F.expr(judged)).alias("x"))
             .select(F.col("x.v").alias(pattern), F.col("x.g").alias("quality_probability")))

@@ -49,7 +49,7 @@ def matches(pattern: str, value_from: int = 0) -> str:
 def highest_entropy(value: str, window: int = WINDOW) -> str:
     """SQL: the highest Shannon entropy, in bits, of any ``window`` characters in a row of ``value``."""
     def f(n: str) -> str:
-        return f"if({n} > 1, {n} * log2({n}), 0D)"
+        return f"if({n} > 1, ({n}) * log2({n}), 0D)"
 
     inn, out = "get(s.n, c - 1)", "get(s.n, gone - 1)"
     step = f"""transform(array(if(i >= {window}, get(codes, i - {window}), 0)), gone -> transform(array(get(codes, i)), c ->
