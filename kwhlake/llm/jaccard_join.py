@@ -35,7 +35,7 @@ from .arrow_text import add_columns, hash_words, split_words
 
 SPARE_PARTS = 2
 CLASS_RATIO = 1.5
-REGION_LOAD = 6000  # texts, or thousands of shingles, that one task joins: about 50 MB of sets
+REGION_LOAD = 3000  # texts, or thousands of shingles, that one task joins: about 25 MB of sets
 ROWS_AT_ONCE = 1000
 BROADCAST_IDS = 500_000
 U = np.uint64
@@ -160,7 +160,7 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def _join_regions(members: DataFrame, percent: int) -> DataFrame:
     """Rows (node, root) for the links inside small regions; many of them share a task."""
     load = members.agg(F.sum(F.lit(1) + F.size("set") / 1000)).first()[0] or 0
-    groups = max(1, int(load // REGION_LOAD) + 1)
+    groups = int(load // 1000) + 1
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         out = []
@@ -226,7 +226,9 @@ def join_members(members: DataFrame, percent: int, levels: int = 4) -> DataFrame
     for level in range(levels + 1):
         loads = _loads(members).filter(F.col("load") > REGION_LOAD).checkpoint()
         large = loads.agg(F.count(F.lit(1)).alias("n"), F.sum("load").alias("load")).first()
-        small = members.join(F.broadcast(loads) if large["n"] <= BROADCAST_IDS else loads, "region", "left_anti") if large["n"] else members
+        if large["n"] <= BROADCAST_IDS:
+            loads = F.broadcast(loads)  # else every join below would shuffle the sets of all regions
+        small = members.join(loads, "region", "left_anti") if large["n"] else members
         edges = _join_regions(small, percent)
         found = edges if found is None else found.unionByName(edges)
         if not large["n"]:
