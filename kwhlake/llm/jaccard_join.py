@@ -236,6 +236,7 @@ def join_members(members: DataFrame, percent: int, levels: int = 4) -> DataFrame
         cells = None
         if level < levels:
             # Only ids until it is known how far the windows reach; then the sets follow.
+            members = members.join(loads.select("region"), "region", "left_semi")
             cells = _voronoi(members, loads, percent, level).checkpoint()
             sets = members.select("node", "set", (F.lit(1) + F.size("set") / 1000).alias("load")).dropDuplicates(["node"])
             weighed = (cells.join(sets.drop("set"), "node").groupBy("region").agg(F.sum("load").alias("load"))
@@ -284,8 +285,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     members = add_columns(texts.join(F.broadcast(nodes) if few else nodes, "node"), "text",
                           lambda t: [[s.view(np.int64) for s in shingle_sets(t, width)]],
                           [T.StructField("set", T.ArrayType(long))], keep=["region", "node"])
-    # A repeated row would be a second member of its region.
-    links = join_members(members.dropDuplicates(["node"]).checkpoint(), percent).checkpoint()
+    members = members.checkpoint()
+    if members.count() > nodes.count():  # a repeated row would be a second member of its region
+        members = members.dropDuplicates(["node"]).checkpoint()
+    links = join_members(members, percent).checkpoint()
     ends = links.unionByName(links.select(F.col("root").alias("node"), "root"))
     groups = connected_components(ends, "node", "root").withColumnRenamed("group_id", "component")
     known = sets.join(groups, "node", "left").select("a", "b", "n_shingles", F.coalesce("component", "node").alias("component_id"))
