@@ -1,14 +1,17 @@
 """Language identification with a string kernel.
 
 Two texts are alike when they share many distinct character n-grams (a blended
-spectrum of 1 to 4 bytes of the lower-cased text, presence only).  A bounded set
-of labelled landmark texts spans the kernel space (Nystroem); one ridge
-regression per language, one against the rest, is fitted on it.  Texts are
-scored in batches by two matrix products inside Spark tasks.
+spectrum of 1 to 4 bytes of the lower-cased text, presence only).  Long texts hold
+nearly every n-gram, so texts are compared in segments of like length that cover
+them from end to end, and the values of a text's segments are averaged.  A bounded
+set of labelled landmarks spans the kernel space (Nystroem); one ridge regression
+per language, one against the rest, is fitted on it.  Texts are scored in batches
+by matrix products inside Spark tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,41 +25,59 @@ from .arrow_text import add_columns
 
 BUCKETS = 8192
 ORDERS = 4
+SEGMENT = 512  # bytes; natural text of that length fills about a tenth of the buckets
+SEGMENTS_AT_ONCE = 1024
 UNDETERMINED = "und"
 
 
-def ngram_presence(texts: pa.Array) -> np.ndarray:
-    """One row per text: which hashed byte n-grams of 1 to 4 bytes occur in it."""
-    out = np.zeros((len(texts), BUCKETS), np.float32)
+def segment_presence(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Which hashed byte n-grams of 1 to 4 bytes begin in each segment, as (text numbers, one row per segment).
+
+    A text has as many equal segments as keep each within ``SEGMENT`` bytes, one at least.
+    """
     joined = pc.binary_join_element_wise("  ", pc.utf8_lower(texts), "  ", "")
     sizes = pc.binary_length(joined).to_numpy(zero_copy_only=False).astype(np.int64)
-    data = np.frombuffer("".join(joined.to_pylist()).encode(), np.uint8).astype(np.uint32)
-    base = np.repeat(np.arange(len(texts), dtype=np.int64) * BUCKETS, sizes)
-    code = np.zeros(len(data), np.uint32)
-    for order in range(1, ORDERS + 1):
-        # The two spaces around each text keep n-grams from joining words of neighbours.
-        code = code[:len(data) - order + 1] * np.uint32(257) + data[order - 1:]
-        mixed = (code * np.uint32(2654435769) + np.uint32(order)) >> np.uint32(32 - 13)
-        out.reshape(-1)[base[:len(mixed)] + mixed] = 1
-    return out
-
-
-def normalised(presence: np.ndarray) -> np.ndarray:
-    return presence / np.sqrt(np.maximum(presence.sum(axis=1, keepdims=True), 1))
+    # The two spaces around each text keep n-grams from joining words of neighbours.
+    data = np.frombuffer(("".join(joined.to_pylist()) + "   ").encode(), np.uint8)
+    counts = -(-sizes // SEGMENT)
+    owner = np.repeat(np.arange(len(texts)), counts)
+    number = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+    bounds = np.append((np.cumsum(sizes) - sizes)[owner] + sizes[owner] * number // counts[owner], sizes.sum())
+    for at in range(0, len(owner), SEGMENTS_AT_ONCE):
+        cuts = bounds[at:at + SEGMENTS_AT_ONCE + 1]
+        out = np.zeros((len(cuts) - 1, BUCKETS), np.float32)
+        base = np.repeat(np.arange(len(out)) * BUCKETS, np.diff(cuts))
+        part = data[cuts[0]:cuts[-1] + ORDERS - 1].astype(np.uint32)
+        code = np.zeros(len(part), np.uint32)
+        for order in range(1, ORDERS + 1):
+            code = code[:len(part) - order + 1] * np.uint32(257) + part[order - 1:]
+            mixed = (code * np.uint32(2654435769) + np.uint32(order)) >> np.uint32(32 - 13)
+            out.reshape(-1)[base + mixed[:len(base)]] = 1
+        yield owner[at:at + SEGMENTS_AT_ONCE], out
+
+
+def normalised(presence: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Products of the rows, scaled to length 1, with ``weights``."""
+    return presence @ weights / np.sqrt(presence.sum(axis=1, keepdims=True))
+
+
+def text_means(texts: pa.Array, values: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """Per text the mean over its segments of the rows that ``values`` makes of their n-grams."""
+    parts = [(owner, values(presence)) for owner, presence in segment_presence(texts)]
+    owner, rows = (np.concatenate(x) for x in zip(*parts))
+    first = np.flatnonzero(np.diff(owner, prepend=-1))
+    return np.add.reduceat(rows, first) / np.bincount(owner)[:, None]
 
 
 @dataclass
 class LanguageModel:
     languages: list[str]
-    landmarks: np.ndarray  # buckets x landmarks
-    weights: np.ndarray  # landmarks x languages
+    weights: np.ndarray  # buckets x languages
     constant: np.ndarray  # by language
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Regression values per text and language, near 1 for the right one and 0 for others."""
-        parts = [normalised(ngram_presence(texts.slice(i, 512))) @ self.landmarks @ self.weights + self.constant
-                 for i in range(0, len(texts), 512)]
-        return np.concatenate(parts)
+        return text_means(texts, lambda presence: normalised(presence, self.weights) + self.constant)
 
 
 def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang",
@@ -64,26 +85,27 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
                          ridge: float = 0.1) -> LanguageModel:
     """Fit on about ``per_language`` texts of each language, drawn by a hash of the text.
 
-    The texts are turned into n-gram bits inside the tasks, so the driver gets
-    1 kB for each of them, however long they are.  Rows without text or language
+    The middle segment of each is turned into n-gram bits inside the tasks, so the
+    driver gets 1 kB for each text, however long it is.  Rows without text or language
     are ignored.  With no labelled row at all the model knows no language.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 1), np.float32), np.zeros((1, 0), np.float32), np.zeros(0))
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, per_language / counts[k]))])
     drawn = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
     def bits(texts: pa.Array) -> list:
-        packed = np.packbits(ngram_presence(texts).astype(bool), axis=1)
-        return [[row.tobytes() for row in packed]]
+        owners, packed = zip(*[(owner, np.packbits(presence.astype(bool), axis=1)) for owner, presence in segment_presence(texts)])
+        counts = np.bincount(np.concatenate(owners))
+        return [[row.tobytes() for row in np.concatenate(packed)[np.cumsum(counts) - counts + counts // 2]]]
 
     got = add_columns(drawn, "text", bits, [T.StructField("bits", T.BinaryType())], keep=["lang"]).collect()
     got.sort(key=lambda r: (r["lang"], bytes(r["bits"])))
     presence = np.unpackbits(np.frombuffer(b"".join(bytes(r["bits"]) for r in got), np.uint8).reshape(len(got), -1), axis=1)
-    phi = normalised(presence.astype(np.float32))
+    phi = presence / np.sqrt(presence.sum(axis=1, keepdims=True, dtype=np.float32))
     labels = np.array([languages.index(r["lang"]) for r in got])
     chosen = np.random.default_rng(7).permutation(len(got))
     chosen = np.concatenate([chosen[labels[chosen] == k][:max(2, landmarks // len(languages))] for k in range(len(languages))])
@@ -95,7 +117,7 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     weight = 1 / np.bincount(labels, minlength=len(languages))[labels]  # each language counts alike
     gram = (space * weight[:, None]).T @ space + ridge / 100 * np.eye(space.shape[1])
     solved = np.linalg.solve(gram, (space * weight[:, None]).T @ target)
-    return LanguageModel(languages, phi[chosen].T.copy(), (root @ solved[:-1]).astype(np.float32), solved[-1])
+    return LanguageModel(languages, (phi[chosen].T @ (root @ solved[:-1])).astype(np.float32), solved[-1])
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text",

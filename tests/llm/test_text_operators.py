@@ -194,6 +194,21 @@ def test_language_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language.predict_language(blank, model).collect()} == {"und"}
 
 
+def test_language_of_a_text_does_not_depend_on_its_length(spark):
+    # Made-up languages with many distinct n-grams: each prefers one half of the alphabet, and neither avoids the other.
+    rng = np.random.default_rng(5)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    chance = {"aa": np.repeat([1.4, 0.6], 13) / 26, "bb": np.repeat([0.6, 1.4], 13) / 26}
+
+    def write(lang, words):
+        return " ".join("".join(w) for w in rng.choice(letters, (words, 5), p=chance[lang]))
+
+    model = language.train_language_model(spark.createDataFrame([(k, write(k, 200)) for k in chance for _ in range(60)], "lang string, text string"))
+    texts = [(k, write(k, n)) for k in chance for n in (300, 3000, 100_000)]
+    got = language.predict_language(spark.createDataFrame(texts, "lang string, text string"), model).collect()
+    assert all(r["lang"] == r["lang_pred"] and r["score"] > 0.7 for r in got)
+
+
 def test_sliding_entropy_equals_counting_each_window(spark):
     values = ["ab" * 12, "a" * 25, "abcdefghijklmnopqrstuvwxyz", "0123456789" * 3 + "aaaaaaaaaaaaaaaaaaaaa"]
 
