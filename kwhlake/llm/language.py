@@ -61,6 +61,35 @@ def normalised(presence: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return presence @ weights / np.sqrt(presence.sum(axis=1, keepdims=True))
 
 
+def common_share(presence: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    """Share of each row's n-grams that a training text of each language holds on average."""
+    return presence @ typical / presence.sum(axis=1, keepdims=True)
+
+
+def resemblance(shares: np.ndarray) -> np.ndarray:
+    """The highest share, times how far it stands out from the next one (twofold at most).
+
+    Foreign text has few n-grams in common with any language, and about as many with each.
+    """
+    ordered = np.sort(shares, axis=1)
+    best, second = ordered[:, -1], ordered[:, -min(2, shares.shape[1])]
+    return best * np.minimum(best / np.maximum(second, 1e-9), 2)
+
+
+def least_resemblance(presence: np.ndarray, labels: np.ndarray, languages: int) -> float:
+    """A cut well below what nearly all texts reach that had no part in the shares they are held against."""
+    seen = np.arange(len(labels)) % 2 == 0
+    if seen.all():
+        return 0.0
+    reached = resemblance(common_share(presence[~seen], typical_presence(presence[seen], labels[seen], languages)))
+    return float(0.7 * np.quantile(reached, 0.005))
+
+
+def typical_presence(presence: np.ndarray, labels: np.ndarray, languages: int) -> np.ndarray:
+    means = [presence[labels == k].sum(axis=0) / max(1, (labels == k).sum()) for k in range(languages)]
+    return np.column_stack(means).astype(np.float32)
+
+
 def text_means(texts: pa.Array, values: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
     """Per text the mean over its segments of the rows that ``values`` makes of their n-grams."""
     parts = [(owner, values(presence)) for owner, presence in segment_presence(texts)]
@@ -74,11 +103,19 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray  # buckets x languages
     constant: np.ndarray  # by language
+    typical: np.ndarray  # buckets x languages: share of the training texts that hold an n-gram
+    least: float  # resemblance below which a text is foreign to all languages
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Regression values per text and language, near 1 for the right one and 0 for others."""
         return text_means(texts, lambda presence: normalised(presence, self.weights) + self.constant)
 
+    def knows(self, texts: pa.Array) -> np.ndarray:
+        """Whether each text resembles one of the languages; all do when the model has none."""
+        if not self.languages:
+            return np.ones(len(texts), bool)
+        return resemblance(text_means(texts, lambda presence: common_share(presence, self.typical))) >= self.least
+
 
 def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang",
                          per_language: int = 1000, landmarks: int = 192,
@@ -93,7 +130,7 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(counts)
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), np.zeros((BUCKETS, 0), np.float32), 0.0)
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, per_language / counts[k]))])
     drawn = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
@@ -117,7 +154,8 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     weight = 1 / np.bincount(labels, minlength=len(languages))[labels]  # each language counts alike
     gram = (space * weight[:, None]).T @ space + ridge / 100 * np.eye(space.shape[1])
     solved = np.linalg.solve(gram, (space * weight[:, None]).T @ target)
-    return LanguageModel(languages, (phi[chosen].T @ (root @ solved[:-1])).astype(np.float32), solved[-1])
+    return LanguageModel(languages, (phi[chosen].T @ (root @ solved[:-1])).astype(np.float32), solved[-1],
+                         typical_presence(presence, labels, len(languages)), least_resemblance(presence, labels, len(languages)))
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text",
@@ -139,3 +177,11 @@ def predict_language(docs: DataFrame, model: LanguageModel, text: str = "text",
 
     fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
     return add_columns(docs, text, compute, fields, keep)
+
+
+def in_known_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """The rows whose text has a letter and resembles a language of the model."""
+    def compute(texts: pa.Array) -> list:
+        return [pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False) & model.knows(texts)]
+
+    return add_columns(docs, text, compute, [T.StructField("__known", T.BooleanType())]).filter("__known").drop("__known")
