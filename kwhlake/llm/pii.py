@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,10 +39,16 @@ SPELLED = re.compile(rf"\b(?:{_WORD}|[0-9]+)(?:[\s,.-]+(?:{_WORD}|[0-9]+)){{3,}}
 SPELLED_PARTS = re.compile(rf"(?:{_WORD})|[\s,.-]+", re.I)
 _AT = r"(?:\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+|\s*@\s*)"
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+|\.)"
-DISGUISED_ADDRESS = re.compile(rf"[A-Za-z0-9._%+-]+{_AT}[A-Za-z0-9-]+(?:{_DOT}[A-Za-z0-9-]+)+", re.I)
-# What a text must hold to be worth a second reading: characters beyond the Latin
-# blocks, two spelled digits in a row, the word "dot" or a bracketed "at".
-HINT = (rf"(?i)[^\x00-\x{{2FF}}]|\b(?:{_WORD})[\s,.-]+(?:{_WORD})\b|\bdot\b|[\[({{<]\s*(?:at|@|\.)\s*[\])}}>]")
+_HOST = rf"{_AT}[A-Za-z0-9-]+(?:{_DOT}[A-Za-z0-9-]+)+"
+_SPACES = r"\x09-\x0D\x1C-\x20\x{85}\x{A0}"
+LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]", re.I)
+# From the end of the local part on: a long word would be read again from each of its characters.
+DISGUISED_HOST = re.compile(rf"(?<={LOCAL_PART.pattern}){_HOST}", re.I)
+# True for every text in which the second reading can find something: one with characters
+# beyond the Latin blocks, or one that either pattern matches.  Arrow's expressions know
+# fewer kinds of white space, so those up to the Latin blocks are listed.
+HINT = "(?i)[^\\x00-\\x{2FF}]|" + "|".join(
+    x.replace(r"[\s", rf"[{_SPACES}").replace(r"\s", f"[{_SPACES}]") for x in (_HOST, SPELLED.pattern))
 SEPARATORS = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})", re.I)
 
 
@@ -89,6 +96,17 @@ def to_latin(text: str) -> str:
     return text.translate({ord(c): one(c) for c in set(text) if ord(c) > 0x2FF or c.isdecimal() and c > "9"})
 
 
+def disguised_addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost non-overlapping stretches that read like an address with its @ and dots disguised."""
+    end = 0
+    while m := DISGUISED_HOST.search(text, end + 1):
+        start = m.start() - 1
+        while start > end and LOCAL_PART.match(text, start - 1):
+            start -= 1
+        end = m.end()
+        yield start, end
+
+
 def disguised_spans(text: str) -> list[tuple[str, int, int]]:
     """Identifiers that only show once the text is normalised, with offsets in ``text``."""
     latin = text if text.isascii() else to_latin(text)
@@ -96,10 +114,10 @@ def disguised_spans(text: str) -> list[tuple[str, int, int]]:
     if latin != text:
         found += [(k, a, b) for k, spans in plain_spans(latin).items() for a, b in spans]
     readings = []  # (normalised stretch, source offset of each of its characters and its end)
-    for m in DISGUISED_ADDRESS.finditer(latin):
-        readings.append(_rewrite(m, SEPARATORS, lambda x: "@" if x["at"] else "."))
+    for start, end in disguised_addresses(latin):
+        readings.append(_rewrite(latin, start, end, SEPARATORS, lambda x: "@" if x["at"] else "."))
     for m in SPELLED.finditer(latin):
-        readings.append(_rewrite(m, SPELLED_PARTS, lambda x: DIGIT_WORDS.get(x[0].lower(), "")))
+        readings.append(_rewrite(latin, *m.span(), SPELLED_PARTS, lambda x: DIGIT_WORDS.get(x[0].lower(), "")))
     for normal, source in readings:
         plus = source[0] > 0 and latin[source[0] - 1] == "+"
         if plus:
@@ -109,17 +127,17 @@ def disguised_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def _rewrite(match: re.Match, parts: re.Pattern, to: callable) -> tuple[str, list[int]]:
-    """Replace ``parts`` of a match; returns the new text and where each character began."""
-    out, source, at = "", [], match.start()
-    for m in parts.finditer(match.string, match.start(), match.end()):
-        out += match.string[at:m.start()]
+def _rewrite(text: str, start: int, end: int, parts: re.Pattern, to: callable) -> tuple[str, list[int]]:
+    """Replace ``parts`` of a stretch of ``text``; returns the new text and where each character began."""
+    out, source, at = "", [], start
+    for m in parts.finditer(text, start, end):
+        out += text[at:m.start()]
         source += range(at, m.start())
         new = to(m)
         out, at = out + new, m.end()
         source += [m.start()] * len(new)
-    out += match.string[at:match.end()]
-    return out, [*source, *range(at, match.end()), match.end()]
+    out += text[at:end]
+    return out, [*source, *range(at, end), end]
 
 
 def find_pii(docs: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:

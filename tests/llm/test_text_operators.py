@@ -62,6 +62,15 @@ def test_personal_data_plain_and_disguised():
         assert [(k, disguised[a:b]) for k, a, b in set(pii.disguised_spans(disguised))] == [(kind, found)]
 
 
+def test_each_disguise_alone_is_found_in_an_ascii_text(spark):
+    # Made-up addresses and numbers.
+    disguises = ["john at example.com", "john @ example.com", "john@example dot com", "john [at] example.com", "john at\x0bexample.com",
+                 "+1 five 5 five 0 one 2 three 4 five 6", "+one two three four five six seven eight nine", "4111.1111.1111.1111"]
+    docs = spark.createDataFrame([(i, f"then: {x} (or later)") for i, x in enumerate(disguises)], "doc_id long, text string")
+    for r in pii.find_pii(docs).collect():
+        assert [r["text"][s["start"]:s["end"]] for s in r["pii_extra"]] == [disguises[r["doc_id"]]]
+
+
 def test_every_operator_takes_odd_rows_and_empty_tables(odd_docs):
     model = language.train_language_model(odd_docs.filter("lang is not null"))
     runs = [pii.find_pii, quality.judge_quality, secrets.find_secrets, lambda d: language.predict_language(d, model),
