@@ -67,22 +67,21 @@ def common_share(presence: np.ndarray, typical: np.ndarray) -> np.ndarray:
 
 
 def resemblance(shares: np.ndarray) -> np.ndarray:
-    """The highest share, times how far it stands out from the next one (twofold at most).
+    """How far the highest share stands out from the next one.
 
-    Foreign text has few n-grams in common with any language, and about as many with each.
+    Foreign text may have n-grams in common with the languages, but about as many with each.
     """
     ordered = np.sort(shares, axis=1)
-    best, second = ordered[:, -1], ordered[:, -min(2, shares.shape[1])]
-    return best * np.minimum(best / np.maximum(second, 1e-9), 2)
+    return ordered[:, -1] - (ordered[:, -2] if shares.shape[1] > 1 else 0)
 
 
 def least_resemblance(presence: np.ndarray, labels: np.ndarray, languages: int) -> float:
-    """A cut well below what nearly all texts reach that had no part in the shares they are held against."""
+    """Half of what nearly all texts reach that had no part in the shares they are held against."""
     seen = np.arange(len(labels)) % 2 == 0
     if seen.all():
         return 0.0
     reached = resemblance(common_share(presence[~seen], typical_presence(presence[seen], labels[seen], languages)))
-    return float(0.7 * np.quantile(reached, 0.005))
+    return float(np.quantile(reached, 0.005) / 2)
 
 
 def typical_presence(presence: np.ndarray, labels: np.ndarray, languages: int) -> np.ndarray:
@@ -114,7 +113,7 @@ class LanguageModel:
         """Whether each text resembles one of the languages; all do when the model has none."""
         if not self.languages:
             return np.ones(len(texts), bool)
-        return resemblance(text_means(texts, lambda presence: common_share(presence, self.typical))) >= self.least
+        return text_means(texts, lambda presence: resemblance(common_share(presence, self.typical))[:, None])[:, 0] >= self.least
 
 
 def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang",
