@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .arrow_text import add_columns, hash_words, split_words
+from .sampling import distinct_texts
 
 FEATURE_BITS = 18
 PREFIXES = (3, 4, 5, 6, 7, 8)
@@ -130,16 +131,16 @@ def token_labels(features: np.ndarray, index: np.ndarray, owner: np.ndarray, tox
 
 def train_tagger(labelled: DataFrame, text: str = "text", toxic: str = "toxic", per_class: int = 2000,
                  max_chars: int = 20_000, steps: int = 30) -> SpanTagger:
-    """Fit on at most ``per_class`` toxic and as many clean texts, drawn by a hash of the text.
+    """Fit on at most ``per_class`` toxic and as many clean texts, all distinct, drawn by a hash of the text.
 
     Only the training sample leaves out texts over ``max_chars``, which bounds what
     the driver receives; scoring reads every text whole.  Rows without text or
     label are ignored; without toxic examples nothing is ever tagged.
     """
     rows = labelled.select(F.col(text).alias("text"), (F.col(toxic) == 1).alias("toxic")).dropna()
-    rows = rows.filter(F.length("text") <= max_chars)
+    rows = distinct_texts(rows.filter(F.length("text") <= max_chars), "toxic", per_class)
     got = [r for flag in (True, False)
-           for r in rows.filter(F.col("toxic") == flag).orderBy(F.xxhash64("text"), "text").limit(per_class).collect()]
+           for r in rows.filter(F.col("toxic") == flag).orderBy("hash", "text").limit(per_class).collect()]
     flags = np.array([r["toxic"] for r in got], bool)
     weights, stay = np.zeros(1 << FEATURE_BITS), np.zeros((2, 2))
     if not flags.any():

@@ -51,6 +51,16 @@ def test_toxic_words_are_found_with_offsets(spark, odd_docs):
     assert toxicity.tag_toxic(docs, nothing).agg(F.max("score")).first()[0] < 0.01
 
 
+def test_copies_of_a_toxic_text_do_not_displace_others(spark):
+    # Made-up texts; the repeated one has a smaller hash than all others.
+    rows = [(f"the sun is warm number {i} " + ("vilest thing" if i % 2 else "kind thing"), i % 2) for i in range(80)]
+    docs = spark.createDataFrame(rows, "text string, toxic int")
+    other = spark.range(5000).selectExpr("concat('rain falls on hills ', id) as text", "1 as toxic").orderBy(F.xxhash64("text")).limit(1)
+    copies = other.crossJoin(spark.range(3000)).select("text", "toxic")
+    tagger = toxicity.train_tagger(docs.unionByName(copies))
+    assert toxicity.tag_toxic(spark.createDataFrame([("a vilest day",)], "text string"), tagger).first()["toxic_spans"] == "2:8"
+
+
 def test_personal_data_plain_and_disguised():
     text = "mail a_b@c-d.example.org, host 10.0.0.255 or 10.0.0.256, card 4111 1111 1111 1111, call +1 (017) 555-7713."
     spans = {k: [text[a:b] for a, b in v] for k, v in pii.plain_spans(text).items()}
