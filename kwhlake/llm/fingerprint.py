@@ -1,6 +1,6 @@
 """Text fingerprints that follow edit distance: order MinHash.
 
-The words of a text are read as overlapping k-mers, each numbered by how often it
+The characters of a text are read as overlapping k-mers, each numbered by how often it
 occurred before.  The k-mers with the smallest hashes are selected, put back into
 text order, and neighbours are hashed together.  Moving text around breaks such
 pairs although the set of k-mers stays the same, so the share of common pairs
@@ -14,22 +14,19 @@ from pyspark.sql import functions as F
 
 from .word_windows import FEW, with_windows
 
-K, SELECTED = 3, 64
-SHORT = 200  # texts of fewer characters are read character by character
-EMPTY = "-"  # the fingerprint of a text without words
+K, SELECTED = 8, 64
+EMPTY = "-"  # the fingerprint of an empty text
 
 
 def with_fingerprint(docs: DataFrame, text: str, name: str, k: int = K, selected: int = SELECTED) -> DataFrame:
     """Add the fingerprint of a text column: eight hexadecimal digits per hashed pair.
 
-    Texts of under 200 characters hold too few words to compare, so their characters
-    take the place of words.  Texts of fewer than ``k`` words or characters count as one
-    k-mer; null texts, empty ones and long ones without words get ``-``.
+    Texts of every length are read alike, so near copies of different lengths compare.
+    Texts of fewer than ``k`` characters count as one k-mer; null and empty ones get ``-``.
     """
-    more = ", ".join(f"get(__w, i + {j})" for j in range(1, k))
-    words = docs.withColumn("__w", F.expr(rf"""case when length({text}) >= {SHORT}
-        then regexp_extract_all({text}, '([^\\x20\\x09-\\x0D]+)') when length({text}) > 0 then split({text}, '') else array() end"""))
-    rows = with_windows(words, "__w", k, whole_if_short=True)
+    kmers = docs.withColumn("__w", F.expr(rf"""case when length({text}) >= {k}
+        then regexp_extract_all({text}, '(?s)(?=(.{{{k}}})).', 1) when length({text}) > 0 then array({text}) else array() end"""))
+    rows = with_windows(kmers, "__w", 1, whole_if_short=True)
     # The first of equal k-mers keeps its hash; the n-th gets one of its own from its number.
     rows = rows.withColumn("__first", F.expr("filter(transform(__r, (x, i) -> if(x.h = get(__r, i - 1).h, -1, i)), i -> i >= 0)"))
     rows = rows.withColumn("__n", F.expr("""flatten(transform(__first, (a, r) ->

@@ -18,11 +18,11 @@ def with_windows(rows: DataFrame, words: str, width: int, whole_if_short: bool)
     them and pairs only where they are needed.  A text of fewer words has no window,
     or a single one of all its words with ``whole_if_short``.
     """
-    more = ", ".join(f"get({words}, i + {j})" for j in range(1, width))
+    window = ", ".join(["x", *(f"get({words}, i + {j})" for j in range(1, width))])
     least = f"least(size({words}), 1)" if whole_if_short else "0"
     pair = "named_struct('h', x, 'i', i)"
     return (rows
-            .withColumn("__h", F.expr(f"slice(transform({words}, (x, i) -> xxhash64(x, {more})), 1, greatest(size({words}) - {width - 1}, {least}))"))
+            .withColumn("__h", F.expr(f"slice(transform({words}, (x, i) -> xxhash64({window})), 1, greatest(size({words}) - {width - 1}, {least}))"))
             .withColumn("__s", F.sort_array("__h"))
             .withColumn("__d", F.expr("array_distinct(filter(__s, (x, i) -> x = get(__s, i - 1)))"))
             .withColumn("__r", F.expr(f"""case

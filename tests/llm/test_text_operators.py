@@ -170,6 +170,14 @@ def test_fingerprints_follow_edits(spark, odd_docs):
     assert [r["next"] for r in pairs] == [r["text"] for r in pairs[1:] + pairs[:1]]
 
 
+def test_fingerprints_of_near_copies_of_different_lengths(spark):
+    text = " ".join(f"w{i * 7919 % 1000}" for i in range(60))
+    docs = spark.createDataFrame([(text[:n], text[:n + 2]) for n in (20, 62, 199, 250)], "a string, b string")
+    for name in "ab":
+        docs = fingerprint.with_fingerprint(docs, name, f"f{name}")
+    assert all(r[0] > 0.7 for r in docs.select(fingerprint.likeness("fa", "fb")).collect())
+
+
 @pytest.mark.parametrize("load", [6000, 3])
 def test_similar_groups_equal_brute_force(spark, monkeypatch, load):
     monkeypatch.setattr(jaccard_join, "REGION_LOAD", load)  # 3: regions are split by pivots and blocks
