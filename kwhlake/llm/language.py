@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .arrow_text import add_columns
+from .sampling import distinct_texts
 
 BUCKETS = 8192
 ORDERS = 4
@@ -119,27 +121,26 @@ class LanguageModel:
 def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang",
                          per_language: int = 1000, landmarks: int = 192,
                          ridge: float = 0.1) -> LanguageModel:
-    """Fit on about ``per_language`` texts of each language, drawn by a hash of the text.
+    """Fit on at most ``per_language`` distinct texts of each language, drawn by a hash of the text.
 
     The middle segment of each is turned into n-gram bits inside the tasks, so the
     driver gets 1 kB for each text, however long it is.  Rows without text or language
     are ignored.  With no labelled row at all the model knows no language.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    languages = sorted(counts)
-    if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), np.zeros((BUCKETS, 0), np.float32), 0.0)
-    share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, per_language / counts[k]))])
-    drawn = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    drawn = distinct_texts(rows, "lang", per_language)
 
     def bits(texts: pa.Array) -> list:
         owners, packed = zip(*[(owner, np.packbits(presence.astype(bool), axis=1)) for owner, presence in segment_presence(texts)])
         counts = np.bincount(np.concatenate(owners))
         return [[row.tobytes() for row in np.concatenate(packed)[np.cumsum(counts) - counts + counts // 2]]]
 
-    got = add_columns(drawn, "text", bits, [T.StructField("bits", T.BinaryType())], keep=["lang"]).collect()
-    got.sort(key=lambda r: (r["lang"], bytes(r["bits"])))
+    got = add_columns(drawn, "text", bits, [T.StructField("bits", T.BinaryType())], keep=["lang", "hash"]).collect()
+    got.sort(key=lambda r: (r["lang"], r["hash"]))
+    got = [r for _, own in groupby(got, lambda r: r["lang"]) for r in islice(own, per_language)]
+    languages = sorted({r["lang"] for r in got})
+    if not languages:
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), np.zeros((BUCKETS, 0), np.float32), 0.0)
     presence = np.unpackbits(np.frombuffer(b"".join(bytes(r["bits"]) for r in got), np.uint8).reshape(len(got), -1), axis=1)
     phi = presence / np.sqrt(presence.sum(axis=1, keepdims=True, dtype=np.float32))
     labels = np.array([languages.index(r["lang"]) for r in got])

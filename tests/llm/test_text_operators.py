@@ -236,6 +236,13 @@ def test_language_of_a_text_does_not_depend_on_its_length(spark):
     assert all(r["lang"] == r["lang_pred"] and r["score"] > 0.7 for r in got)
 
 
+def test_copies_of_a_text_do_not_change_the_language_model(spark):
+    docs = spark.range(60).selectExpr("if(id % 2 = 0, 'aa', 'bb') as lang", "concat(if(id % 2 = 0, 'lomi rane ', 'schunk eit '), id) as text")
+    copies = docs.limit(1).crossJoin(spark.range(500)).select("lang", "text")
+    first, second = [language.train_language_model(d, per_language=20) for d in (docs, docs.unionByName(copies))]
+    assert np.allclose(first.weights, second.weights)
+
+
 def test_sliding_entropy_equals_counting_each_window(spark):
     values = ["ab" * 12, "a" * 25, "abcdefghijklmnopqrstuvwxyz", "0123456789" * 3 + "aaaaaaaaaaaaaaaaaaaaa"]
 
