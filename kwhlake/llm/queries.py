@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir, scratch_path
-from . import fingerprint, jaccard_join, language, mixing, packing, pii, quality, secrets, toxicity, warc
+from . import fingerprint, jaccard_join, language, mixing, packing, periodic_runs, pii, quality, secrets, toxicity, vector_index, warc
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -131,3 +131,22 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = N
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return jaccard_join.similar_groups(table(spark, folder, "documents"))
+
+
+def periodic_documents(docs: DataFrame) -> DataFrame:
+    """The runs of every text: their number, the one with most periods, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_runs(docs.select("doc_id", "text"), keep=["doc_id"])
+    # Most periods first, then the earliest start and the shortest period.
+    most = F.expr("""array_max(transform(runs, r -> named_struct(
+        'cycles', r.length / r.period, 'start', -r.start, 'back', -r.period, 'length', r.length)))""")
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("most.start")).alias("start"), F.col("most.length").alias("length"),
+        (-F.col("most.back")).alias("period"), F.expr("1000 * most.length div -most.back").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings linked to others of their label by a cosine of 0.93 or more; one of each group is kept."""
+    groups = vector_index.similar_vectors(table(spark, folder, "embeddings"))
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
