@@ -32,10 +32,12 @@ LIST_ROWS = 500        # wanted vectors per centre
 MOST_CENTRES = 2048
 SUBSPACES = 8
 BLOCK_ROWS = 4096      # vectors of a list that are searched at once; longer lists get several blocks
-TASK_ROWS = 20_000
+PROBE_ROWS = 16_384    # vectors that probe them at once
+TASK_ROWS = 50_000
 QUERIES_AT_ONCE = 256
 # How far beyond a list's border partners are looked for, in standard deviations of a random direction.
 BORDER = 4.0
+SEARCH = ["label", "list", "block", "chunk"]
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -107,18 +109,19 @@ def _merge(root: np.ndarray, rows: np.ndarray, columns: np.ndarray, links: np.nd
             return
 
 
-def search_list(rows: np.ndarray, weights: np.ndarray, member: np.ndarray, codes: np.ndarray, errors: np.ndarray,
+def search_list(rows: np.ndarray, weights: np.ndarray, member: np.ndarray, asks: np.ndarray, codes: np.ndarray, errors: np.ndarray,
                 centre: int, quantisers: Quantisers, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Links of each vector within one list, and the first vector of the group it belongs to.
 
-    ``member`` marks the list's own vectors; the others only probe it.  Members count their
-    links to each other and to the probing vectors, which aren't compared among themselves.
+    ``member`` marks the list's own vectors and ``asks`` those that look for partners among
+    them.  Members count their links to each other and to the probing vectors, which aren't
+    compared among themselves.
     """
     radius = np.sqrt(2 - 2 * least)
-    own = np.flatnonzero(member)
+    own, asking = np.flatnonzero(member), np.flatnonzero(asks)
     found, root = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    for at in range(0, len(rows), QUERIES_AT_ONCE):
-        asked = np.arange(at, min(at + QUERIES_AT_ONCE, len(rows)))
+    for at in range(0, len(asking), QUERIES_AT_ONCE):
+        asked = asking[at:at + QUERIES_AT_ONCE]
         near = quantisers.distances(rows[asked], centre, codes[own]) <= radius + errors[own] + 1e-6
         near &= asked[:, None] != own[None, :]
         hit, some = near.any(axis=1), near.any(axis=0)
@@ -132,21 +135,28 @@ def search_list(rows: np.ndarray, weights: np.ndarray, member: np.ndarray, codes
     return found, root
 
 
-def _deal(entries: DataFrame) -> DataFrame:
-    """A row per list and vector that takes part in its search; a long list is several ones.
+def _deal(entries: DataFrame) -> tuple[DataFrame, int]:
+    """A row per search and vector that takes part in it, and the number of tasks they need.
 
-    The members of a block of a long list also probe the blocks after it.
+    A search holds a block of a list's members and a chunk of the vectors that probe them, so
+    its size is bounded.  Members also probe the later blocks of their own list.
     """
-    long = entries.groupBy("label", "home").agg(F.count("*").alias("n")).filter(F.col("n") > BLOCK_ROWS)
-    long = long.select("label", F.col("home").alias("list"), F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks")).checkpoint()
-    rows = entries.withColumn("list", F.explode(F.concat(F.array("home"), "probes")))
-    member = F.col("list") == F.col("home")
+    rows = entries.withColumn("list", F.explode(F.concat(F.array("home"), "probes"))).withColumn("member", F.col("list") == F.col("home"))
+    lists = rows.groupBy("label", "list").agg(F.count_if("member").alias("members"), F.count("*").alias("all")).withColumns(
+        {"blocks": F.ceil(F.col("members") / BLOCK_ROWS).cast("int"), "chunks": F.ceil(F.col("all") / PROBE_ROWS).cast("int")}).checkpoint()
+    tasks = (lists.agg(F.sum(F.col("blocks") * F.col("all"))).first()[0] or 0) // TASK_ROWS + 1
+    long = lists.filter("blocks > 1 or chunks > 1").select("label", "list", "blocks", "chunks")
     if long.isEmpty():
-        return rows.select("*", F.lit(0).alias("block"), member.alias("member"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    rows = rows.join(long, ["label", "list"], "left").withColumn("own", F.when(member, F.pmod(F.xxhash64("node"), blocks).cast("int")))
-    return (rows.withColumn("block", F.explode(F.sequence(F.coalesce("own", F.lit(0)), blocks - 1)))
-            .withColumn("member", F.coalesce(F.col("block") == F.col("own"), F.lit(False))).drop("own", "blocks"))
+        return rows.withColumns({"block": F.lit(0), "chunk": F.lit(0), "asks": F.lit(True)}), tasks
+    blocks, chunks = F.coalesce("blocks", F.lit(1)), F.coalesce("chunks", F.lit(1))
+    rows = (rows.join(long, ["label", "list"], "left").withColumns({"blocks": blocks, "chunks": chunks})
+            .withColumn("own", F.when(F.col("member"), F.pmod(F.xxhash64("node"), "blocks").cast("int")))
+            .withColumn("block", F.explode(F.expr("sequence(coalesce(own, 0), greatest(blocks, 1) - 1)")))
+            .withColumn("member", F.coalesce(F.col("block") == F.col("own"), F.lit(False))))
+    chunk = F.pmod(F.xxhash64("node", F.lit(1)), "chunks").cast("int")
+    # Members meet every chunk of probing vectors, but each other only once.
+    return (rows.withColumn("chunk", F.explode(F.when(F.col("member"), F.sequence(F.lit(0), F.col("chunks") - 1)).otherwise(F.array(chunk))))
+            .withColumn("asks", ~F.col("member") | (F.col("chunk") == 0)).drop("own", "blocks", "chunks")), tasks
 
 
 def similar_vectors(vectors: DataFrame, least: float = 0.93, key: str = "vec_id", vector: str = "embedding",
@@ -195,24 +205,22 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93, key: str = "vec_id"
     kinds = {f.name: f.dataType.simpleString() for f in distinct.schema}
     entries = distinct.select("node", "label", "copies", "v").mapInArrow(
         index, f"node {kinds['node']}, label {kinds['label']}, copies long, v {kinds['v']}, home int, probes array<int>, code binary, error double").checkpoint()
-    tasks = count // TASK_ROWS + 1
-
     def search(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        order = table.select(["label", "list", "block"]).to_pandas()
-        groups = order.groupby(["label", "list", "block"], sort=False).indices
+        groups = table.select(SEARCH).to_pandas().groupby(SEARCH, sort=False).indices
         nodes, out = table.column("node").to_numpy(), []
-        for (_, centre, _), at in groups.items():
+        for (_, centre, _, _), at in groups.items():
             part = table.take(pa.array(at)).combine_chunks()
             codes = np.frombuffer(b"".join(part.column("code").to_pylist()), np.uint8).reshape(len(at), -1)
             found, root = search_list(_unit(part.column("v").chunk(0)), part.column("copies").to_numpy(),
-                                      part.column("member").to_numpy(), codes, part.column("error").to_numpy(), centre, quantisers, least)
+                                      part.column("member").to_numpy(), part.column("asks").to_numpy(), codes,
+                                      part.column("error").to_numpy(), centre, quantisers, least)
             hit = found > 0
             out.append(pa.table({"node": nodes[at][hit], "links": found[hit], "root": nodes[at][root[hit]]}))
         return pa.concat_tables(out)
 
-    dealt = _deal(entries).withColumn("task", F.pmod(F.xxhash64("label", "list", "block"), F.lit(tasks)))
-    links = (dealt.select("task", "label", "list", "block", "member", "node", "copies", "v", "code", "error")
+    dealt, tasks = _deal(entries)
+    links = (dealt.select(F.pmod(F.xxhash64(*SEARCH), F.lit(tasks)).alias("task"), *SEARCH, "member", "asks", "node", "copies", "v", "code", "error")
              .groupBy("task").applyInArrow(search, f"node {kinds['node']}, links long, root {kinds['node']}")).checkpoint()
     groups = connected_components(links, "node", "root").withColumnRenamed("group_id", "component")
     name = {"a": F.xxhash64("v"), "b": F.xxhash64("v", F.lit(1))}

@@ -103,6 +103,7 @@ def plain_groups(rows, least):
 @pytest.mark.parametrize("block", [8, 4096])
 def test_vector_groups_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vector_index, "BLOCK_ROWS", block)
+    monkeypatch.setattr(vector_index, "PROBE_ROWS", 3 * block)
     monkeypatch.setattr(vector_index, "LIST_ROWS", 40)
     rng = np.random.default_rng(3)
     heads = rng.normal(size=(40, 16))
@@ -124,7 +125,7 @@ def test_searched_lists_join_groups_across_slices(monkeypatch):
     rows = np.stack([np.cos(angles), np.sin(angles)], 1)
     quantisers = vector_index.Quantisers(rows, 1)
     codes, errors = quantisers.encode(rows, np.zeros(80, int))
-    found, root = vector_index.search_list(rows, np.ones(80, int), np.arange(80) % 4 > 0, codes, errors, 0, quantisers, np.cos(0.12))
+    found, root = vector_index.search_list(rows, np.ones(80, int), np.arange(80) % 4 > 0, np.ones(80, bool), codes, errors, 0, quantisers, np.cos(0.12))
     near = (rows @ rows.T >= np.cos(0.12)) & ~np.eye(80, dtype=bool) & ((np.arange(80) % 4 > 0)[:, None] | (np.arange(80) % 4 > 0))
     assert (found == near.sum(axis=1)).all() and len(set(root)) == 2
 
