@@ -16,6 +16,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from ..functions.parsing import date_parts, path_load_date, typed
 from ..operators.cleaning import all_present
@@ -23,6 +24,7 @@ from ..schemas import (CLIENTS, LOAD_DATE_PARTS, PROVIDERS, SOURCE_FILE, SPECS,
                        ExportSpec)
 from ..sources.exports import is_narrow, spread
 from ..sources.files import scan_csv, scan_parquet, write_partitioned
+from ..sources.partitions import read_partitions, write_partitions
 
 log = logging.getLogger(__name__)
 
@@ -312,7 +314,18 @@ def write_processed(raw: DataFrame, spec: ExportSpec, processed_root: str) -> st
 
 
 def write_quarantine(raw: DataFrame, spec: ExportSpec, quarantine_root: str) -> str:
-    """Write the quarantined rows of a dataset to their own table beside the processed zone."""
+    """Write the quarantined rows of a dataset to their own table beside the processed zone.
+
+    They replace the table's rows of the load dates that ``raw`` covers, whether or not it
+    still has bad rows there; rows of other dates stay.  ``read_quarantine`` reads the table.
+    """
     dst = os.path.join(quarantine_root, spec.dataset)
-    quarantine_rows(raw, spec).write.mode("overwrite").parquet(dst)
+    write_partitions(quarantine_rows(raw, spec), dst, ["load_date"], covered=with_load_date(raw).select("load_date"))
     return dst
+
+
+def read_quarantine(spark: SparkSession, quarantine_root: str, spec: ExportSpec) -> DataFrame:
+    """The quarantined rows of a dataset: its raw columns, ``source_file``, ``load_date`` and ``reason``."""
+    schema = StructType([*spec.raw_schema.fields, StructField(SOURCE_FILE, StringType()), StructField("load_date", DateType()),
+                         StructField("reason", StringType())])
+    return read_partitions(spark, os.path.join(quarantine_root, spec.dataset), schema)

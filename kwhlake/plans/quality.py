@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import path_load_date
 from ..operators.components import component_sizes, connected_components
-from ..operators.history import build_history, merge_history
+from ..operators.history import SNAPSHOT_DATES, build_history, merge_history, version_changes
 from ..operators.skew import hot_key_lookup
 from ..schemas import CLIENTS, PROVIDERS, TRADES
-from ..sources.files import path_exists, write_partitioned
+from ..sources.files import write_partitioned
+from ..sources.versions import latest_version, write_version
 from .ingest import valid_exports
 
 TRADE_COLUMNS = TRADES.data_columns
@@ -207,40 +208,50 @@ def _with_load_date(curated: DataFrame) -> DataFrame:
     return curated.withColumn("load_date", F.make_date("year", "month", "day"))
 
 
+# Key, attributes and order of snapshots of one date, per kind of history.
+HISTORIES = {
+    "clients": (CLIENTS.key, CLIENT_ATTRIBUTES, ["client_name", "city", "client_type"]),
+    "providers": (PROVIDERS.key, PROVIDER_ATTRIBUTES, ["provider_name", "energy_type", "capacity_mw"]),
+}
+
+
 def client_history(curated_clients: DataFrame) -> DataFrame:
     """Versions of each client from its curated snapshots."""
-    return build_history(_with_load_date(curated_clients), CLIENTS.key, CLIENT_ATTRIBUTES,
-                         ["client_name", "city", "client_type"])
+    return build_history(_with_load_date(curated_clients), *HISTORIES["clients"])
 
 
 def provider_history(curated_providers: DataFrame) -> DataFrame:
     """Versions of each provider from its curated monthly snapshots."""
-    return build_history(_with_load_date(curated_providers), PROVIDERS.key, PROVIDER_ATTRIBUTES,
-                         ["provider_name", "energy_type", "capacity_mw"])
+    return build_history(_with_load_date(curated_providers), *HISTORIES["providers"])
 
 
 def update_history(spark: SparkSession, history_path: str, curated: DataFrame, kind: str = "clients") -> str:
-    """Merge curated snapshots into the stored history at ``history_path``.
+    """Merge curated snapshots, late ones included, into the history stored at ``history_path``.
 
-    The first run builds the history; later runs close the versions that
-    changed and add new ones.  The merged history is written to a new version
-    folder next to the previous one and read from there, so the stored history
-    is never overwritten while it is being read.
+    The first run builds the history.  Snapshots it holds already are set aside first, so
+    a repeated run writes nothing.  Otherwise the merged history becomes a new version
+    next to the previous one, which stays current if the run fails.  Returns the folder
+    of the current version; ``read_history`` reads it.
     """
-    key, attrs, ties = ((CLIENTS.key, CLIENT_ATTRIBUTES, ["client_name", "city", "client_type"])
-                        if kind == "clients" else
-                        (PROVIDERS.key, PROVIDER_ATTRIBUTES, ["provider_name", "energy_type", "capacity_mw"]))
-    snapshots = _with_load_date(curated)
-    marker = os.path.join(history_path, "_LATEST")
-    version = 0
-    if path_exists(spark, marker):
-        version = int(spark.read.text(marker).first()[0])
-        stored = spark.read.parquet(os.path.join(history_path, f"v{version}"))
-        merged = merge_history(stored, snapshots, key, attrs, ties)
-        version += 1
-    else:
-        merged = build_history(snapshots, key, attrs, ties)
-    target = os.path.join(history_path, f"v{version}")
-    merged.write.mode("errorifexists").parquet(target)
-    spark.createDataFrame([(str(version),)], "value string").coalesce(1).write.mode("overwrite").text(marker)
-    return target
+    key, attributes, ties = HISTORIES[kind]
+    snapshots = _with_load_date(curated).filter(F.col("load_date").isNotNull()).select(key, *attributes, "load_date").distinct()
+    current = latest_version(spark, history_path)
+    if current is None:
+        return write_version(build_history(snapshots, key, attributes, ties, with_dates=True), history_path)
+    stored = spark.read.parquet(current)
+    held = stored.select(key, *attributes, F.explode(SNAPSHOT_DATES).alias("load_date"))
+    fresh = snapshots.exceptAll(held)
+    if fresh.isEmpty():
+        return current
+    return write_version(merge_history(stored, fresh, key, attributes, ties), history_path)
+
+
+def read_history(spark: SparkSession, version: str) -> DataFrame:
+    """A stored history without its snapshot dates."""
+    return spark.read.parquet(version).drop(SNAPSHOT_DATES)
+
+
+def history_changes(spark: SparkSession, before: str, after: str, kind: str = "clients") -> DataFrame:
+    """The versions of a stored history with their ``change`` since an earlier state of it."""
+    key, attributes, _ = HISTORIES[kind]
+    return version_changes(read_history(spark, after), read_history(spark, before), key, attributes)

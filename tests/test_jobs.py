@@ -9,6 +9,7 @@ import pytest
 
 from kwhlake.plans import ingest
 from kwhlake.plans import transforms
+from kwhlake.schemas import TRADES
 from kwhlake.sources.files import land_raw, scan_csv
 
 # Made-up export lines for the tests; ROW_BAD and ROW_EMPTY are deliberately broken.
@@ -126,7 +127,7 @@ def test_short_line_is_dropped_counted_and_quarantined(spark, workdir):
                                          quarantine_root=quarantine)
     assert {k: v for k, v in counts["transactions"].items() if k != "quarantine"} == {
         "rows_read": 2, "rows_invalid": 1, "rows_written": 1}
-    bad = spark.read.parquet(os.path.join(quarantine, "transactions")).collect()
+    bad = ingest.read_quarantine(spark, quarantine, TRADES).collect()
     assert [(r["transaction_id"], r["reason"]) for r in bad] == [("TRX8", "entity_id:null")]
 
 
@@ -140,3 +141,16 @@ def test_curation_of_an_undated_zone_keeps_int_parts(spark, workdir):
     back = spark.read.schema(TRADES.processed_schema).parquet(os.path.join(curated, "transactions"))
     assert back.count() == 2 and dict(back.dtypes)["year"] == "int"
     assert {r["year"] for r in back.collect()} == {None}
+
+
+def test_quarantine_keeps_the_rows_of_other_load_dates(spark, workdir):
+    raw, processed, quarantine = (os.path.join(workdir, n) for n in ("raw", "processed", "quarantine"))
+
+    def load(day, lines):
+        write(raw, f"{day}/transactions/transactions_{day}_000.csv", [HEADER, *lines])
+        ingest.run_raw_to_processed(spark, os.path.join(raw, day), processed, ("transactions",), quarantine_root=quarantine)
+        return sorted((r["transaction_id"], str(r["load_date"])) for r in ingest.read_quarantine(spark, quarantine, TRADES).collect())
+
+    assert load("20230105", [ROW_A, ROW_BAD]) == [("TRX3", "2023-01-05")]
+    assert load("20230106", [ROW_EMPTY, ROW_B]) == [("TRX3", "2023-01-05"), ("TRX4", "2023-01-06")]
+    assert load("20230105", [ROW_A]) == [("TRX4", "2023-01-06")]

@@ -7,7 +7,7 @@ import random
 
 
 from kwhlake.operators.components import component_sizes, connected_components
-from kwhlake.operators.history import build_history, merge_history
+from kwhlake.operators.history import SNAPSHOT_DATES, build_history, merge_history, version_changes
 from kwhlake.operators.latest import latest_by_load
 from kwhlake.operators.skew import hot_key_lookup, hot_keys
 
@@ -79,9 +79,9 @@ def test_history_versions_and_merge(spark):
     ]
     early = [r for r in rows if r[3] is not None and r[3] <= D(2023, 4, 1)]
     late = [r for r in rows if r[3] is not None and r[3] > D(2023, 4, 1)]
-    stored = build_history(_snapshots(spark, early), "id", ["name", "city"], ["name", "city"])
+    stored = build_history(_snapshots(spark, early), "id", ["name", "city"], ["name", "city"], with_dates=True)
     merged = merge_history(stored, _snapshots(spark, late), "id", ["name", "city"], ["name", "city"])
-    assert sorted(tuple(r) for r in merged.collect()) == got
+    assert sorted(tuple(r) for r in merged.drop(SNAPSHOT_DATES).collect()) == got
 
 
 def test_hot_key_lookup_equals_plain_join(spark):
@@ -107,7 +107,7 @@ def test_hot_key_split_broadcasts_only_hot_rows(spark):
 def test_update_history_job(spark, workdir):
     import os
 
-    from kwhlake.plans.quality import client_history, update_history
+    from kwhlake.plans.quality import client_history, read_history, update_history
 
     def snap(rows):
         return spark.createDataFrame(rows, "client_id string, id_type string, identification string, "
@@ -120,6 +120,34 @@ def test_update_history_job(spark, workdir):
     path = os.path.join(workdir, "history")
     update_history(spark, path, snap(first))
     latest = update_history(spark, path, snap(second))
-    got = sorted(map(tuple, spark.read.parquet(latest).collect()), key=repr)
+    got = sorted(map(tuple, read_history(spark, latest).collect()), key=repr)
     want = sorted(map(tuple, client_history(snap(first + second)).collect()), key=repr)
     assert got == want
+    # The same snapshots again, and a write that broke off, change nothing.
+    assert update_history(spark, path, snap(first + second)) == latest
+    os.makedirs(os.path.join(path, "v00000009"))
+    assert update_history(spark, path, snap(second)) == latest
+    late = [("C1", "DNI", "1", "Ana", "Puno", "residential", D(2022, 1, 1), 2023, 2, 1)]
+    after = update_history(spark, path, snap(late))
+    assert after.endswith("v00000010")
+    assert sorted(map(tuple, read_history(spark, after).collect()), key=repr) == \
+        sorted(map(tuple, client_history(snap(first + second + late)).collect()), key=repr)
+
+
+def test_late_snapshots_merge_to_the_history_of_all(spark):
+    rng = random.Random(11)
+    rows = sorted({(f"K{rng.randrange(25)}", rng.choice("ab"), rng.choice("xy"), D(2023, rng.randrange(1, 13), 1)) for _ in range(260)})
+    attributes = (["name", "city"], ["name", "city"])
+    whole = sorted(map(tuple, build_history(_snapshots(spark, rows), "id", *attributes).collect()), key=repr)
+    for _ in range(3):
+        early = [r for r in rows if rng.random() < 0.6]
+        late = [r for r in rows if r not in early] + early[:5]
+        stored = build_history(_snapshots(spark, early), "id", *attributes, with_dates=True)
+        merged = merge_history(stored, _snapshots(spark, late), "id", *attributes)
+        assert sorted(map(tuple, merged.drop(SNAPSHOT_DATES).collect()), key=repr) == whole
+        before = {(r["id"], r["name"], r["city"], r["valid_from"]): r["valid_to"] for r in stored.collect()}
+        for r in version_changes(merged, stored, "id", attributes[0]).collect():
+            known = (r["id"], r["name"], r["city"], r["valid_from"])
+            assert r["change"] == ("new" if known not in before else "unchanged" if before[known] == r["valid_to"] else "revised")
+        again = merge_history(merged, _snapshots(spark, late), "id", *attributes)
+        assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, merged.collect()), key=repr)
