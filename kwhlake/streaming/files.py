@@ -26,6 +26,16 @@ def _partitioned_by_source(spark: SparkSession, landing_root: str) -> bool:
     return len(store.globStatus(path) or []) > 0
 
 
+def landed_paths(spark: SparkSession, landing_root: str) -> DataFrame:
+    """``source_file`` of every file now below ``landing_root``, with or without rows; no file is opened."""
+    files = spark.read.format("binaryFile")
+    if _partitioned_by_source(spark, landing_root):
+        return files.load(landing_root).select(F.col(SOURCE_FILE).cast("string").alias(SOURCE_FILE)).distinct()
+    path = F.col("_metadata.file_path")
+    below = F.substring(path, len(qualified_prefix(landing_root)) + 1, 1 << 30)
+    return files.option("recursiveFileLookup", True).load(landing_root).select(below.alias(SOURCE_FILE))
+
+
 def trade_file_stream(spark: SparkSession, landing_root: str, max_files: int = 64,
                       partitioned_by_source: bool | None = None) -> DataFrame:
     """Raw trade rows (all text) plus ``source_file`` from newly landed CSV files."""

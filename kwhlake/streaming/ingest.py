@@ -21,7 +21,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from ..plans.ingest import processed_rows
 from ..schemas import LOAD_DATE_PARTS, SOURCE_FILE, TRADES
 from ..sources.files import path_exists, write_partitioned
-from .files import trade_file_stream
+from ..session import ensure_checkpoint_dir
+from .files import landed_paths, trade_file_stream
 
 LOG_SCHEMA = StructType([
     StructField("file_id", LongType(), False),
@@ -71,18 +72,21 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landed: D
         rows = (processed_rows(fresh, TRADES, keep_source_file=True, spread_scan=False)
                 .withColumn(BATCH_COLUMN, F.lit(batch_id)))
         write_partitioned(rows, processed_root, [*LOAD_DATE_PARTS, BATCH_COLUMN], mode="overwrite")
-        files = fresh.select(SOURCE_FILE).distinct()
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-        log_rows = (landed.filter(F.col("dataset") == TRADES.dataset)
-                          .join(files, landed["file_path"] == files[SOURCE_FILE], "left_semi")
-                          .select("file_id", F.lit(batch_id).cast("bigint").alias("batch_id"),
-                                  F.lit("committed").alias("status"),
-                                  F.lit(now).cast("timestamp_ntz").alias("logged_at")))
-        log_rows.write.mode("append").parquet(log_path)
+        record_committed(landed, fresh.select(SOURCE_FILE).distinct(), batch_id, log_path)
     finally:
         batch.unpersist()
 
 
+def record_committed(landed: DataFrame, files: DataFrame, batch_id: int, log_path: str) -> None:
+    """Log the landed trade files among ``files`` as committed."""
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    (landed.filter(F.col("dataset") == TRADES.dataset)
+           .join(files, landed["file_path"] == files[SOURCE_FILE], "left_semi")
+           .select("file_id", F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit("committed").alias("status"),
+                   F.lit(now).cast("timestamp_ntz").alias("logged_at"))
+           .write.mode("append").parquet(log_path))
+
+
 def ingest_new_trade_files(spark: SparkSession, landing_root: str, processed_root: str,
                            checkpoint: str, landed: DataFrame, prior_log: DataFrame, log_path: str,
                            max_files: int = 64) -> None:
@@ -91,8 +95,11 @@ def ingest_new_trade_files(spark: SparkSession, landing_root: str, processed_roo
     ``landed`` lists the landed files (``file_id``, ``file_path``, ``dataset``),
     ``prior_log`` is the log of an earlier run that stopped, and ``log_path``
     receives this job's commit records.  Restarting with the same checkpoint
-    resumes after the last completed batch.
+    resumes after the last completed batch.  Files without rows never show up in a batch, so
+    those that lay there at the start are recorded once all batches are done.
     """
+    ensure_checkpoint_dir(spark)
+    present = landed_paths(spark, landing_root).checkpoint()
 
     def process(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(spark, batch, batch_id, landed, prior_log, log_path, processed_root)
@@ -103,6 +110,9 @@ def ingest_new_trade_files(spark: SparkSession, landing_root: str, processed_roo
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
+    empty = present.join(committed_files(landed, [prior_log, read_log(spark, log_path)]), SOURCE_FILE, "left_anti").checkpoint()
+    if not empty.isEmpty():
+        record_committed(landed, empty, query.lastProgress["batchId"] if query.lastProgress else -1, log_path)
 
 
 def ingested_rows(spark: SparkSession, processed_root: str) -> DataFrame:

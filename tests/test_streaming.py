@@ -74,6 +74,26 @@ def test_ingest_skips_committed_and_resumes(spark, workdir):
     assert ingest.ingested_rows(spark, out).count() == got.count() + 2
 
 
+def test_files_without_rows_are_committed(spark, workdir):
+    from kwhlake.plans.quality import pending_ingest_files
+
+    landing, out, ck, log = (os.path.join(workdir, n) for n in ("landing", "processed", "checkpoint", "log"))
+    files = {"raw/transactions/transactions_20230104_000.csv": [], **dict(list(FILES.items())[:2])}
+    land(landing, files)
+    later = {"raw/transactions/transactions_20230109_000.csv": []}
+    landed = landed_table(spark, {**files, **later}).selectExpr("*", "timestamp_ntz'2023-01-09' as arrived_at")
+    prior = spark.createDataFrame([], ingest.LOG_SCHEMA)
+
+    def pending():
+        return [r["file_id"] for r in pending_ingest_files(landed, ingest.read_log(spark, log)).collect()]
+
+    ingest.ingest_new_trade_files(spark, landing, out, ck, landed, prior, log)
+    assert pending() == [4]  # it hasn't landed yet
+    land(landing, later, start=9)
+    ingest.ingest_new_trade_files(spark, landing, out, ck, landed, prior, log)
+    assert pending() == [] and ingest.read_log(spark, log).count() == 4
+
+
 def test_daily_totals_equal_batch_totals(spark, workdir):
     landing = os.path.join(workdir, "landing")
     land(landing, FILES)
