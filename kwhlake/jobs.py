@@ -11,6 +11,7 @@ Run with ``spark-submit`` (or ``python -m kwhlake.jobs``)::
     python -m kwhlake.jobs transform --dataset transactions --database raw --table transactions --output ...
     python -m kwhlake.jobs load-warehouse --tables ... --database warehouse --table transactions --staging ...
     python -m kwhlake.jobs ingest-stream --tables ... --landing ... --processed ... --checkpoint ... --log ...
+    python -m kwhlake.jobs refresh-catalog --raw-root ... --processed-root ... --database lake --state ...
     python -m kwhlake.jobs reports --tables ... --out-dir ... [--only top_clients revenue_by_type]
     python -m kwhlake.jobs kpis --tables ... --curated-root ...
 
@@ -113,6 +114,12 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--log", required=True)
     s.add_argument("--max-files", type=int, default=64)
 
+    s = sub.add_parser("refresh-catalog", help="register the tables of both zones and pick up what appeared since the last refresh")
+    s.add_argument("--raw-root", required=True)
+    s.add_argument("--processed-root", required=True)
+    s.add_argument("--database", required=True)
+    s.add_argument("--state", required=True, help="folder that keeps what earlier refreshes saw")
+
     s = sub.add_parser("reports", help="run reports and export each as CSV")
     s.add_argument("--tables", required=True)
     s.add_argument("--out-dir", required=True)
@@ -161,6 +168,9 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
                                              exports.landed_files(spark, args.tables),
                                              exports.ingest_log(spark, args.tables), args.log, args.max_files)
         return {"processed": args.processed}
+    if args.job == "refresh-catalog":
+        done = catalog.refresh_catalog(spark, args.raw_root, args.processed_root, args.database, args.state)
+        return {r.table: {"new_files": r.new_files, "gone_files": r.gone_files, "added": r.added, "vanished": r.vanished} for r in done}
     if args.job == "reports":
         names = args.only or list(REPORTS)
         # Derive the current tables once for the whole run (checkpointed to the

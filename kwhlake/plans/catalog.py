@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from ..functions.parsing import path_load_date
 from ..schemas import SOURCE_FILE, SPECS, ExportSpec
+from ..session import ensure_checkpoint_dir
 from ..sources.files import CSV_WRITE_OPTIONS, export_csv, path_exists, scan_csv
+from ..sources.versions import latest_version, write_version
 
 log = logging.getLogger(__name__)
 
@@ -87,12 +89,14 @@ def table_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
 # --- discovery and evolution ----------------------------------------------------------
 
 def discover_tables(spark: SparkSession, zone_root: str, database: str, prefix: str = "",
-                    datasets: tuple[str, ...] = tuple(SPECS), file_format: str = "parquet") -> list[str]:
+                    datasets: tuple[str, ...] = tuple(SPECS), file_format: str = "parquet",
+                    only_new: bool = False) -> list[str]:
     """Register each dataset folder of a zone as ``<database>.<prefix><dataset>``.
 
     Parquet schemas come from the file footers and partition folders become
     partition columns (recovered into the catalog); a CSV zone has its schema
     inferred from the headed files.  Missing datasets are skipped with a warning.
+    With ``only_new`` tables that are registered already are left as they are.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     names = []
@@ -102,6 +106,9 @@ def discover_tables(spark: SparkSession, zone_root: str, database: str, prefix:
             log.warning("no %s folder under %s", dataset, zone_root)
             continue
         name = f"{database}.{prefix}{dataset}"
+        if only_new and spark.catalog.tableExists(name):
+            names.append(name)
+            continue
         if file_format == "csv":
             spec = SPECS.get(dataset)
             if spec is not None:
@@ -158,6 +165,83 @@ def evolve_table(spark: SparkSession, table: str) -> Evolution:
     return Evolution(table, [f.name for f in added], vanished)
 
 
+@dataclass
+class Refresh:
+    table: str
+    new_files: int
+    gone_files: int
+    added: list[str]      # columns that new files brought
+    vanished: list[str]   # columns that no new file has; they stay in the table
+
+
+def _files_below(spark: SparkSession, path: str) -> DataFrame:
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+            .select("path", "length", "modificationTime"))
+
+
+def _partition_clause(folder: str) -> str:
+    """``year=2024/month=7`` as the PARTITION clause of a statement."""
+    parts = [p.split("=", 1) for p in folder.split("/")]
+    return "PARTITION (" + ", ".join(f"`{k}` = " + ("NULL" if v == "__HIVE_DEFAULT_PARTITION__" else f"'{v}'") for k, v in parts) + ")"
+
+
+def refresh_table(spark: SparkSession, table: str, path: str, state: str, spec: ExportSpec | None = None,
+                  file_format: str = "parquet") -> Refresh:
+    """Bring a registered table up to date with the files that appeared since its last refresh.
+
+    ``state`` keeps the list of files seen.  Only new files are looked into: their columns are
+    added to the table, and their partition folders to a catalog that tracks partitions.  Files
+    and columns that vanished are logged.  Without new or vanished files nothing changes.
+    """
+    files = _files_below(spark, path).checkpoint()
+    known = latest_version(spark, state)
+    seen = spark.read.parquet(known) if known else files.limit(0)
+    new, gone = files.exceptAll(seen).checkpoint(), seen.join(files, "path", "left_anti")
+    result = Refresh(table, new.count(), gone.count(), [], [])
+    if not result.new_files and not result.gone_files:
+        return result
+    if result.gone_files:
+        log.warning("%d files of %s are gone", result.gone_files, table)
+    folders = [r[0] for r in new.select(F.regexp_extract("path", "^(.*)/[^/]*$", 1)).distinct().collect()]  # one per new partition
+    if folders and known:
+        if file_format == "csv":
+            # Only a header line holds the key's name.
+            lines = spark.read.text(folders).select(F.split("value", ",").alias("names")).filter(F.array_contains("names", spec.key))
+            fields = {c: "STRING" for r in lines.distinct().collect() for c in r["names"]}
+        else:
+            fresh = spark.read.options(mergeSchema=True, basePath=path).parquet(*folders)
+            fields = {f.name: f.dataType.simpleString() for f in fresh.schema}
+        columns = spark.table(table).columns
+        result.added = [c for c in fields if c not in columns]
+        result.vanished = [c for c in columns if c not in fields]
+        if result.added:
+            spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(f'`{c}` {fields[c]}' for c in result.added)})")
+        for name in result.vanished:
+            log.warning("column %s of %s is not in its new files", name, table)
+        if spark.sql(f"DESCRIBE TABLE EXTENDED {table}").filter("col_name = 'Partition Provider'").count():
+            below = sorted({f[f.index("/" + os.path.basename(path) + "/") + len(os.path.basename(path)) + 2:] for f in folders})
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(_partition_clause(f) for f in below)}")
+    spark.catalog.refreshTable(table)
+    write_version(files, state)
+    return result
+
+
+def refresh_catalog(spark: SparkSession, raw_root: str, processed_root: str, database: str, state_root: str) -> list[Refresh]:
+    """Register the tables of the raw and processed zones and pick up what appeared since the last refresh.
+
+    Tables are named ``raw_<dataset>`` and ``processed_<dataset>``; ``state_root`` keeps what
+    earlier refreshes saw.  Datasets without a folder are left out until they have one.
+    """
+    ensure_checkpoint_dir(spark)
+    done = []
+    for root, prefix, kind in ((raw_root, "raw_", "csv"), (processed_root, "processed_", "parquet")):
+        for table in discover_tables(spark, root, database, prefix, file_format=kind, only_new=True):
+            dataset = table.split(f".{prefix}", 1)[1]
+            done.append(refresh_table(spark, table, os.path.join(root, dataset), os.path.join(state_root, prefix + dataset), SPECS[dataset], kind))
+            log.info("refreshed %s", done[-1])
+    return done
+
+
 def attach_external(spark: SparkSession, schema: str, zone_root: str, tables: list[str]) -> list[str]:
     """Expose curated folders as external tables ``<schema>.<table>``; no data is copied."""
     return discover_tables(spark, zone_root, schema, datasets=tuple(tables))
@@ -233,12 +317,13 @@ def statuses_frame(spark: SparkSession, statuses: list[ReportStatus]) -> DataFra
 
 # --- landing ------------------------------------------------------------------------
 
-def land_exports(raw: DataFrame, root: str, spec: ExportSpec) -> str:
+def land_exports(raw: DataFrame, root: str, spec: ExportSpec, mode: str = "overwrite") -> str:
     """Land landed-table rows back as headed CSV files, one folder per load date.
 
     Rows go to ``<root>/<dataset>/load=<dataset>_<yyyyMMdd>/``, or
     ``load=<dataset>_undated`` when their source path carries no date; the
-    folder name keeps the date readable by the load-date rule.
+    folder name keeps the date readable by the load-date rule.  Mode ``append`` adds to
+    what has landed before.
     """
     stamp = F.date_format(path_load_date(SOURCE_FILE), "yyyyMMdd")
     folder = F.concat_ws("_", F.lit(spec.dataset), F.coalesce(stamp, F.lit("undated")))
@@ -246,7 +331,7 @@ def land_exports(raw: DataFrame, root: str, spec: ExportSpec) -> str:
     # Rebalancing on the folder groups each day's rows into few files, while
     # adaptive execution still splits a day too large for one task.
     (raw.select(*spec.data_columns, folder.alias("load"))
-        .hint("rebalance", "load").write.mode("overwrite").partitionBy("load")
+        .hint("rebalance", "load").write.mode(mode).partitionBy("load")
         .options(**CSV_WRITE_OPTIONS).csv(target))
     return target
 

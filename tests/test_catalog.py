@@ -101,3 +101,46 @@ def test_discover_raw_csv_keeps_text(spark, workdir):
     (name,) = catalog.discover_tables(spark, zone, db, prefix="raw_", datasets=("clients",), file_format="csv")
     row = spark.table(name).collect()[0]
     assert row["identification"] == "00123456"
+
+
+def test_refresh_takes_in_new_files_partitions_and_columns(spark, workdir):
+    raw, processed, state = (os.path.join(workdir, n) for n in ("raw", "processed", "state"))
+    db = _db(workdir, "lake")
+    keys = ["year", "month", "day"]
+
+    def land(day, header, row, columns):
+        folder = os.path.join(raw, "transactions", f"load=transactions_{day}")
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"{header.count(',')}.csv"), "w") as f:
+            f.write(f"{header}\n{row}\n")
+        parts = ", ".join(f"{int(day[a:b])} as {k}" for k, a, b in zip(keys, (0, 4, 6), (4, 6, 8)))
+        write_partitioned(spark.sql(f"select {columns}, {parts}"), os.path.join(processed, "transactions"), keys, "append")
+
+    def refresh():
+        return {r.table.split(".")[1]: r for r in catalog.refresh_catalog(spark, raw, processed, db, state)}
+
+    names = ",".join(TRADES.data_columns)
+    land("20240105", names, "T1,2024-01-05 00:00:00,venta,C1,1,1,wind,1", "'T1' as transaction_id, 1D as q")
+    first = refresh()
+    assert set(first) == {"raw_transactions", "processed_transactions"}
+    assert all(r.new_files == 1 and not r.added and not r.vanished for r in first.values())
+    land("20240105", names + ",note", "T2,2024-01-05 00:00:00,venta,C1,1,1,wind,1,late", "'T2' as transaction_id, 2D as q")
+    land("20240106", names, "T3,2024-01-06 00:00:00,venta,C1,1,1,wind,1", "'T3' as transaction_id, 'x' as extra")
+    second = refresh()
+    assert second["raw_transactions"].added == ["note"] and second["processed_transactions"].added == ["extra"]
+    got = {r["transaction_id"]: r["note"] for r in spark.table(f"{db}.raw_transactions").collect()}
+    assert got == {"T1": None, "T2": "late", "T3": None}
+    got = {r["transaction_id"]: (r["q"], r["extra"], r["day"]) for r in spark.table(f"{db}.processed_transactions").collect()}
+    assert got == {"T1": (1.0, None, 5), "T2": (2.0, None, 5), "T3": (None, "x", 6)}
+    versions = {d: sorted(os.listdir(os.path.join(state, d))) for d in os.listdir(state)}
+    third = refresh()
+    assert all(r.new_files == r.gone_files == 0 for r in third.values())
+    assert versions == {d: sorted(os.listdir(os.path.join(state, d))) for d in os.listdir(state)}
+    # A column that new files lack stays in the table.
+    land("20240107", names, "T4,2024-01-07 00:00:00,venta,C1,1,1,wind,1", "'T4' as transaction_id")
+    assert refresh()["processed_transactions"].vanished == ["q", "extra"]
+    assert "q" in spark.table(f"{db}.processed_transactions").columns
+
+
+def test_partition_clause_names_nulls():
+    assert catalog._partition_clause("year=2024/month=__HIVE_DEFAULT_PARTITION__") == "PARTITION (`year` = '2024', `month` = NULL)"
