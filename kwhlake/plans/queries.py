@@ -21,7 +21,8 @@ from ..schemas import CLIENTS, PROVIDERS, TRADES
 from ..sources import exports
 from ..session import ensure_checkpoint_dir, scratch_path
 from ..sources.files import export_csv
-from . import catalog, current, forecast, ingest, kpis, quality, reports, transforms, warehouse
+from ..sources.versions import write_version
+from . import catalog, current, forecast, ingest, kpis, profile, quality, reports, restatements, standardize, transforms, warehouse
 
 log = logging.getLogger(__name__)
 
@@ -191,6 +192,17 @@ def enriched_trades(spark: SparkSession, folder: str) -> DataFrame:
                                    _providers(spark, folder), hot=hot)
 
 
+def standardized_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the standardised trade table to a curated zone and read it back."""
+    hot = hot_keys(exports.trade_exports(spark, folder).select(standardize.comparable("entity_id").alias("key")), "key")
+    trades = standardize.standardized_trades(_tx(spark, folder), _clients(spark, folder), _providers(spark, folder), hot)
+    return spark.read.parquet(write_version(trades, f"{scratch_path(spark, 'curated')}/standardized_trades"))
+
+
+def profile_exports(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.profile_exports({spec: exports.read_exports(spark, folder, spec) for spec in (TRADES, CLIENTS, PROVIDERS)})
+
+
 def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.landing_audit(exports.landed_files(spark, folder),
                                  exports.trade_exports(spark, folder),
@@ -307,6 +319,18 @@ def forecast_monthly_energy(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_monthly_energy(_tx(spark, folder))
 
 
+def hourly_load_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.hourly_load_profile(_tx(spark, folder), _clients(spark, folder))
+
+
+def monthly_gross_margin(spark: SparkSession, folder: str) -> DataFrame:
+    return standardize.monthly_gross_margin(_tx(spark, folder))
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return restatements.revenue_restatements(exports.trade_exports(spark, folder))
+
+
 # ----------------------------------------------------------------------------
 # Warehouse
 # ----------------------------------------------------------------------------

@@ -14,7 +14,7 @@ break ties by the group keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import month_first_day, month_start
@@ -374,3 +374,21 @@ def counterparty_exposure_by_month(tx: DataFrame) -> DataFrame:
                       _to_double(bought - sold).alias("net_kwh"),
                       _to_double(receivable).alias("receivable"), _to_double(payable).alias("payable"),
                       _to_double(receivable - payable).alias("net_amount"))
+
+
+def hourly_load_profile(tx: DataFrame, c: DataFrame) -> DataFrame:
+    """Energy sold per client type, weekday (1 is Monday) and hour, and the mean per calendar day of that weekday.
+
+    Days without any sale count as well: they are taken from the calendar between the first
+    and the last matched sale.  Sales are summed per client before they meet the clients.
+    """
+    day = F.to_date("transaction_date")
+    sales = tx.filter(F.col("transaction_type") == SALE).groupBy("entity_id", (F.weekday(day) + 1).alias("weekday"), F.hour("transaction_date").alias("hour")).agg(
+        F.count("*").alias("sales"), F.sum("quantity_kwh").alias("energy_kwh"), F.min(day).alias("first"), F.max(day).alias("last"))
+    slots = sales.join(c.select("client_id", "client_type"), F.col("entity_id") == F.col("client_id")).groupBy("client_type", "weekday", "hour").agg(
+        F.sum("sales").alias("sales"), F.sum("energy_kwh").alias("energy_kwh"), F.min("first").alias("first"), F.max("last").alias("last"))
+    every = Window.partitionBy(F.lit(0))  # at most 168 rows per client type are left
+    first, last = F.min("first").over(every), F.max("last").over(every)
+    ahead = F.pmod(F.col("weekday") - 1 - F.weekday(first), F.lit(7))
+    days = (F.floor((F.date_diff(last, first) - ahead) / 7) + 1).cast("long")
+    return slots.withColumn("days", days).select("client_type", "weekday", "hour", "sales", "energy_kwh", "days", (F.col("energy_kwh") / F.col("days")).alias("avg_kwh"))
