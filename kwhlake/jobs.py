@@ -12,6 +12,8 @@ Run with ``spark-submit`` (or ``python -m kwhlake.jobs``)::
     python -m kwhlake.jobs load-warehouse --tables ... --database warehouse --table transactions --staging ...
     python -m kwhlake.jobs ingest-stream --tables ... --landing ... --processed ... --checkpoint ... --log ...
     python -m kwhlake.jobs refresh-catalog --raw-root ... --processed-root ... --database lake --state ...
+    python -m kwhlake.jobs nightly --tables ... --lake s3://lake --database lake --warehouse-table warehouse.transactions
+    python -m kwhlake.jobs compact --lake s3://lake
     python -m kwhlake.jobs reports --tables ... --out-dir ... [--only top_clients revenue_by_type]
     python -m kwhlake.jobs kpis --tables ... --curated-root ...
 
@@ -28,11 +30,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans import catalog, current, ingest, kpis, quality, queries, reports, transforms, warehouse
+from .plans import catalog, current, ingest, kpis, nightly, quality, queries, reports, transforms, warehouse
 from .schemas import SPECS
 from .session import build_session, ensure_checkpoint_dir
 from .sources import exports
 from .sources.files import scan_csv
+from .sources.partitions import compact_partitions
 from .streaming import ingest as stream_ingest
 
 # Reports the command line runs, over the current trade (t), client (c) and provider (p) tables.
@@ -120,6 +123,16 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--database", required=True)
     s.add_argument("--state", required=True, help="folder that keeps what earlier refreshes saw")
 
+    s = sub.add_parser("nightly", help="load everything that landed since the last run, or take up the run that broke off")
+    s.add_argument("--tables", required=True, help="folder of the landed export tables")
+    s.add_argument("--lake", required=True, help="root folder of the lake's zones")
+    s.add_argument("--database", required=True)
+    s.add_argument("--warehouse-table", required=True)
+
+    s = sub.add_parser("compact", help="rewrite the small files of a dataset's processed and curated tables")
+    s.add_argument("--lake", required=True)
+    s.add_argument("--datasets", nargs="+", default=list(SPECS), choices=list(SPECS))
+
     s = sub.add_parser("reports", help="run reports and export each as CSV")
     s.add_argument("--tables", required=True)
     s.add_argument("--out-dir", required=True)
@@ -171,6 +184,14 @@ def run(args: argparse.Namespace, spark: SparkSession) -> dict:
     if args.job == "refresh-catalog":
         done = catalog.refresh_catalog(spark, args.raw_root, args.processed_root, args.database, args.state)
         return {r.table: {"new_files": r.new_files, "gone_files": r.gone_files, "added": r.added, "vanished": r.vanished} for r in done}
+    if args.job == "nightly":
+        report = nightly.nightly_run(spark, args.lake, {spec: exports.read_exports(spark, args.tables, spec) for spec in SPECS.values()},
+                                     exports.landed_files(spark, args.tables), exports.ingest_log(spark, args.tables), args.database, args.warehouse_table)
+        return {f"{r['dataset']} {r['stage']}": r["rows"] for r in report.collect()}
+    if args.job == "compact":
+        schemas = {"processed": nightly.stored_schema, "curated": lambda spec: spec.processed_schema}
+        return {f"{zone} {name}": compact_partitions(spark, f"{args.lake}/{zone}/{name}", nightly.KEYS, schema(SPECS[name]))
+                for zone, schema in schemas.items() for name in args.datasets}
     if args.job == "reports":
         names = args.only or list(REPORTS)
         # Derive the current tables once for the whole run (checkpointed to the

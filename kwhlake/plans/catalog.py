@@ -16,11 +16,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.parsing import path_load_date
 from ..schemas import SOURCE_FILE, SPECS, ExportSpec
 from ..session import ensure_checkpoint_dir
 from ..sources.files import CSV_WRITE_OPTIONS, export_csv, path_exists, scan_csv
+from ..sources.partitions import RUN
 from ..sources.versions import latest_version, write_version
 
 log = logging.getLogger(__name__)
@@ -242,6 +244,32 @@ def refresh_catalog(spark: SparkSession, raw_root: str, processed_root: str, dat
     return done
 
 
+def register_folder(spark: SparkSession, table: str, folder: str) -> None:
+    """Register a Parquet folder as ``table``, or point the table there if it exists, in one catalog change."""
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
+
+
+def register_partitions(spark: SparkSession, table: str, root: str, keys: list[str], schema: StructType) -> None:
+    """Make a partition table (see ``sources.partitions``) readable by name.
+
+    ``table`` is a view of the files that the table's current list of folders names, so SQL
+    readers see the same rows as ``read_partitions``.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*schema, StructField(RUN, StringType())])
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table}_files ({columns}) USING parquet PARTITIONED BY ({', '.join([*keys, RUN])}) LOCATION '{root}/data'")
+    if spark.sql(f"DESCRIBE TABLE EXTENDED {table}_files").filter("col_name = 'Partition Provider'").count():
+        spark.sql(f"ALTER TABLE {table}_files RECOVER PARTITIONS")
+    spark.catalog.refreshTable(f"{table}_files")
+    register_folder(spark, f"{table}_folders", latest_version(spark, f"{root}/folders"))
+    folder = ", '/', ".join(f"'{k}=', coalesce(string({k}), '__HIVE_DEFAULT_PARTITION__')" for k in [*keys, RUN])
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {', '.join(schema.names)} FROM {table}_files "
+              f"LEFT SEMI JOIN {table}_folders ON folder = concat({folder})")
+
+
 def attach_external(spark: SparkSession, schema: str, zone_root: str, tables: list[str]) -> list[str]:
     """Expose curated folders as external tables ``<schema>.<table>``; no data is copied."""
     return discover_tables(spark, zone_root, schema, datasets=tuple(tables))

@@ -36,22 +36,32 @@ def _read(spark: SparkSession, root: str, folders: list[str], schema: StructType
     return reader.load([os.path.join(root, "data", f) for f in folders])
 
 
-def read_partitions(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """The table's current rows; without any, an empty table of ``schema``."""
-    folders = _folders(spark, root)
+def partition_names(spark: SparkSession, root: str, run: str = "") -> set[str]:
+    """Names such as ``year=2024/month=7`` of the table's partitions, or of those that a named run wrote to."""
+    return {os.path.dirname(f) for f in _folders(spark, root) if f"/{RUN}={run}" in f}
+
+
+def read_partitions(spark: SparkSession, root: str, schema: StructType, run: str = "", within: set[str] | None = None) -> DataFrame:
+    """The table's current rows; without any, an empty table of ``schema``.
+
+    ``run`` limits them to what a named run wrote, ``within`` to the named partitions.
+    """
+    folders = [f for f in _folders(spark, root) if f"/{RUN}={run}" in f and (within is None or os.path.dirname(f) in within)]
     return _read(spark, root, folders, schema).select(schema.names) if folders else spark.createDataFrame([], schema)
 
 
 def write_partitions(df: DataFrame, root: str, keys: list[str], replace: bool = True, covered: DataFrame | None = None,
-                     part: Column | None = None, spread: bool = True) -> None:
+                     part: Column | None = None, spread: bool = True, run: str | None = None) -> None:
     """Write ``df`` into the table, partitioned by ``keys``.
 
     With ``replace`` the rows take the place of all earlier ones in the partitions they fall
     into, and in those that ``covered`` (rows of ``keys``) names, even if no new row does;
-    otherwise they are added.  Rows of different ``part`` go to folders of their own.  ``spread``
-    first collects each partition's rows into few files.
+    otherwise they are added.  What a ``run`` of the same name wrote before is replaced in any
+    case, so a run that broke off can be repeated.  Rows of different ``part`` go to folders of
+    their own.  ``spread`` first collects each partition's rows into few files.
     """
-    spark, run = df.sparkSession, f"r{uuid.uuid4().hex[:12]}"
+    spark, owner = df.sparkSession, run and f"{run}-"
+    run = f"{owner or 'r'}{uuid.uuid4().hex[:12]}"
     before, data = _folders(spark, root), os.path.join(root, "data")
     rows = df.withColumn(RUN, F.concat_ws("-", F.lit(run), F.lit(0) if part is None else part))
     (rows.hint("rebalance", *keys) if spread else rows).write.mode("append").partitionBy(*keys, RUN).parquet(data)
@@ -63,7 +73,7 @@ def write_partitions(df: DataFrame, root: str, keys: list[str], replace: bool =
         # Written the way partition folders are; a null has a name of its own.
         name = F.concat_ws("/", *[F.concat(F.lit(f"{k}="), F.coalesce(F.col(k).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))) for k in keys])
         gone |= {r[0] for r in covered.select(name).distinct().collect()}
-    kept = [f for f in before if os.path.dirname(f) not in gone]
+    kept = [f for f in before if os.path.dirname(f) not in gone and not (owner and f"/{RUN}={owner}" in f)]
     write_version(spark.createDataFrame([(f,) for f in kept + written], "folder string").coalesce(1), os.path.join(root, "folders"))
 
 
