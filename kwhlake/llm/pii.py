@@ -21,12 +21,13 @@ from pyspark.sql import types as T
 from .arrow_text import add_columns
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An address is a run of these characters before an @ and a host behind it.
+LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+HOST = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+# A match never begins inside a run of digits, where it would only be tried again and again.
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# A run holds every address that touches its @; addresses never reach past it.
-ADDRESS_RUN = re.compile(r"[A-Za-z0-9._%+@-]")
 
 # Greek and Cyrillic letters drawn like Latin ones.
 LOOKALIKES = dict(zip("аеорсухіјѕԁһɡАВЕКМНОРСТХІЈЅοαινρυΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
@@ -61,19 +62,25 @@ def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
+def _byte(digits: str) -> bool:
+    """Whether a number of any length is at most 255."""
+    short = digits.lstrip("0")
+    return len(short) < 4 and int(short or 0) <= 255
+
+
 def plain_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     """Leftmost non-overlapping matches of each kind that pass its check."""
     found: dict[str, list[tuple[int, int]]] = {k: [] for k in KINDS}
-    at = text.find("@")
+    at, last = text.find("@"), 0
     while at >= 0:
-        start, end = at, at + 1
-        while start and ADDRESS_RUN.match(text, start - 1):
+        start = at
+        while start > last and text[start - 1] in LOCAL:
             start -= 1
-        while end < len(text) and ADDRESS_RUN.match(text, end):
-            end += 1
-        found["email"] += [(start + m.start(), start + m.end()) for m in EMAIL.finditer(text[start:end])]
-        at = text.find("@", end)
-    found["ip"] = [m.span() for m in IP.finditer(text) if all(int(x) <= 255 for x in m[0].split("."))]
+        if start < at and (host := HOST.match(text, at)):
+            found["email"].append((start, host.end()))
+            last = host.end()
+        at = text.find("@", max(at + 1, last))
+    found["ip"] = [m.span() for m in IP.finditer(text) if all(map(_byte, m[0].split(".")))]
     for m in CARD.finditer(text):
         number = _digits(m[0])
         if 13 <= len(number) <= 19 and luhn(number):

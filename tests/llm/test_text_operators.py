@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -252,3 +253,23 @@ def test_sliding_entropy_equals_counting_each_window(spark):
 
     rows = spark.createDataFrame([(v,) for v in values], "v string").select("v", F.expr(secrets.highest_entropy("v")).alias("bits")).collect()
     assert np.allclose([r["bits"] for r in rows], [highest(r["v"]) for r in rows])
+
+
+def test_plain_identifiers_equal_the_written_patterns():
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    rng = np.random.default_rng(5)
+    for alphabet in ("a@@.b_ ", "129.. a@", "+1 2(3)-45."):
+        for _ in range(3000):
+            text = "".join(rng.choice(list(alphabet), rng.integers(0, 30)))
+            found = pii.plain_spans(text)
+            assert found["email"] == [m.span() for m in email.finditer(text)]
+            assert found["ip"] == [m.span() for m in ip.finditer(text) if all(int(x) <= 255 for x in m[0].split("."))]
+
+
+def test_long_runs_are_read_in_one_pass(spark):
+    texts = ["1" * 5000 + ".1.1.1", "7" * 1_000_000, "x" * 1_000_000 + "@", "x." * 300_000 + "@y", "one " * 100_000, "a at b" + " dot c" * 50_000]
+    got = pii.find_pii(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"), keep=["doc_id"])
+    started = time.monotonic()
+    assert {r["doc_id"]: len(r["pii_plain"]) for r in got.collect()} == {i: 0 for i in range(len(texts))}
+    assert time.monotonic() - started < 60
