@@ -101,3 +101,13 @@ def test_counterparty_exposure(tables):
     # PRV001 in February: bought 400 (paid 25), sold 800 (receivable 100)
     assert got[("PRV001", dt.date(2023, 2, 1))] == (2, 800.0, 400.0, -400.0, 100.0, 25.0, 75.0)
     assert got[("CLI001", dt.date(2023, 1, 1))] == (1, 100.0, 0.0, -100.0, 12.5, 0.0, 12.5)
+
+
+def test_forecast_counts_months_without_sales(spark):
+    from kwhlake.plans.forecast import forecast_monthly_energy
+
+    # Wind: 40, 0, 20 from January on; hydro starts in February with 10 and sells nothing in March.
+    tx = spark.createDataFrame([("venta", T(2024, 1, 5), "wind", 40.0), ("venta", T(2024, 3, 5), "wind", 20.0), ("venta", T(2024, 2, 5), "hydro", 10.0)],
+                               "transaction_type string, transaction_date timestamp_ntz, energy_type string, quantity_kwh double")
+    got = {r["energy_type"]: (r["months"], r["forecast_month"].month, r["slope_kwh_per_month"], r["forecast_kwh"]) for r in forecast_monthly_energy(tx).collect()}
+    assert got["wind"] == pytest.approx((3, 4, -10.0, 0.0)) and got["hydro"] == pytest.approx((2, 4, -10.0, 0.0))
