@@ -25,7 +25,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -271,12 +271,16 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     long = T.LongType()
     fields = [T.StructField("n_shingles", long), T.StructField("a", long), T.StructField("b", long), T.StructField("parts", T.ArrayType(long))]
     sketches = add_columns(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), "text", sketch, fields, keep=["doc"]).checkpoint()
-    sets = (sketches.filter("doc is not null and n_shingles > 0").groupBy("a", "b", "n_shingles").agg(F.min("doc").alias("node")))
-
-    # Regions: texts that agree on a part, directly or through others.
-    parts = sketches.filter("doc is not null").select("a", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("a").alias("least"), F.max("a").alias("most")).filter("least < most").drop("most")
-    touching = parts.join(shared, "part").select("a", "least").distinct()
+    sets = (sketches.filter("doc is not null and n_shingles > 0").groupBy("a", "b", "n_shingles").agg(F.min("doc").alias("node"))).checkpoint()
+
+    # Regions: texts that agree on a part, directly or through others.  One text stands for its
+    # copies, and each part is dealt out once: its texts are linked to the first of them.
+    single = sets.select(F.col("node").alias("doc"))
+    single = F.broadcast(single) if sets.count() <= BROADCAST_IDS else single
+    parts = sketches.join(single, "doc", "left_semi").select("a", F.explode("parts").alias("part"))
+    first = F.first("a").over(Window.partitionBy("part").orderBy("a"))
+    touching = parts.withColumn("least", first).filter("a <> least").select("a", "least").distinct()
+    touching = touching.unionByName(touching.select(F.col("least").alias("a"), "least").distinct())
     regions = connected_components(touching, "a", "least").withColumnRenamed("group_id", "region")
 
     nodes = sets.join(regions, "a").select("node", "region").checkpoint()
