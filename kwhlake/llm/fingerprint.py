@@ -1,7 +1,7 @@
 """Text fingerprints that follow edit distance: order MinHash.
 
-The characters of a text are read as overlapping k-mers, each numbered by how often it
-occurred before.  The k-mers with the smallest hashes are selected, put back into
+A text is read in units of two letters, which begin anew at each word, and every few
+neighbouring units are a k-mer, numbered by how often it occurred before.  The k-mers with the smallest hashes are selected, put back into
 text order, and neighbours are hashed together.  Moving text around breaks such
 pairs although the set of k-mers stays the same, so the share of common pairs
 falls with edits, not only with changed words.  All of it is built-in SQL.
@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from .word_windows import FEW, with_windows
 
-K, SELECTED = 8, 64
+K, SELECTED = 3, 64
+# Scripts without spaces are read letter by letter: an edit would shift all pairs behind it.
+# These are the blocks of Thai and Lao, Burmese, Khmer, and Chinese and Japanese.
+UNSPACED = r"\\u0E00-\\u0EFF\\u1000-\\u109F\\u1780-\\u17FF\\u2E80-\\u9FFF\\uF900-\\uFAFF\\x{20000}-\\x{3FFFF}"
+UNIT = rf"(?:[{UNSPACED}]|[^\\s{UNSPACED}]{{1,2}})\\s*|\\s+"
 EMPTY = "-"  # the fingerprint of an empty text
 
 
@@ -22,11 +26,10 @@ def with_fingerprint(docs: DataFrame, text: str, name: str, k: int = K, selected
     """Add the fingerprint of a text column: eight hexadecimal digits per hashed pair.
 
     Texts of every length are read alike, so near copies of different lengths compare.
-    Texts of fewer than ``k`` characters count as one k-mer; null and empty ones get ``-``.
+    Texts of fewer than ``k`` units count as one k-mer; null and empty ones get ``-``.
     """
-    kmers = docs.withColumn("__w", F.expr(rf"""case when length({text}) >= {k}
-        then regexp_extract_all({text}, '(?s)(?=(.{{{k}}})).', 1) when length({text}) > 0 then array({text}) else array() end"""))
-    rows = with_windows(kmers, "__w", 1, whole_if_short=True)
+    units = docs.withColumn("__w", F.expr(f"case when length({text}) > 0 then regexp_extract_all({text}, '{UNIT}', 0) else array() end"))
+    rows = with_windows(units, "__w", k, whole_if_short=True)
     # The first of equal k-mers keeps its hash; the n-th gets one of its own from its number.
     rows = rows.withColumn("__first", F.expr("filter(transform(__r, (x, i) -> if(x.h = get(__r, i - 1).h, -1, i)), i -> i >= 0)"))
     rows = rows.withColumn("__n", F.expr("""flatten(transform(__first, (a, r) ->
