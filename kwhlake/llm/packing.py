@@ -11,6 +11,7 @@ counts allow.  Spark then ranks the pieces of each length and looks up their pla
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +29,7 @@ from ..session import ensure_checkpoint_dir
 from .arrow_text import sized_slices, split_words
 
 END_ID = 1
+SLICE_BYTES = 6 << 20  # words are looked up once per slice
 PIECES = T.StructType([T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()),
                        T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType())])
 
@@ -42,7 +45,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, text: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_tokens(tokenizer_json)
-        for batch in sized_slices(batches, "__text"):
+        for batch in sized_slices(batches, "__text", SLICE_BYTES):
             owner, made = [], []
             for i, ids in enumerate(tokens.encode(batch.column("__text"))):
                 ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
@@ -60,7 +63,8 @@ class WordTokens:
     """Encodes texts word by word, each distinct word once.
 
     Right for tokenizers that drop white space, because then no token spans two words.
-    Known words stay for later batches, up to a bound on memory.
+    Known words stay for later batches, up to a bound on memory.  A tokenizer that puts all
+    text in lower case gets it that way, so that a word is known in every spelling.
     """
 
     def __init__(self, tokenizer_json: str, most_words: int = 700_000):
@@ -68,10 +72,12 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most_words = Tokenizer.from_str(tokenizer_json), most_words
+        # A-Z only: other letters may change with their neighbours.
+        self.lower = '"Lowercase"' in json.dumps(json.loads(tokenizer_json).get("normalizer"))
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        counts, words, index = split_words(texts)
+        counts, words, index = split_words(pc.ascii_lower(texts) if self.lower else texts)
         names = words.to_pylist()
         found = [self.known.get(w) for w in names]
         new = [i for i, ids in enumerate(found) if ids is None]
