@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ..session import ensure_checkpoint_dir, scratch_path
 from . import fingerprint, jaccard_join, language, mixing, packing, periodic_runs, pii, quality, secrets, toxicity, vector_index, warc
 
+from .sampling import labelled_sample
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -38,8 +40,8 @@ def _count(spans: str, kind: str) -> Column:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity: a tagger learned from two thirds of the labels."""
     docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", _left_out(3, 1))
-    labels = table(spark, folder, "labels").select("doc_id", "toxic").dropna()
-    tagger = toxicity.train_tagger(docs.filter(~F.col("held_out")).join(labels, "doc_id"))
+    ensure_checkpoint_dir(spark)
+    tagger = toxicity.train_tagger(labelled_sample(docs.filter(~F.col("held_out")), table(spark, folder, "labels"), "toxic").checkpoint())
     scored = toxicity.tag_toxic(docs, tagger, keep=["doc_id", "held_out"])
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "toxic_spans")
 

@@ -129,32 +129,16 @@ def token_labels(features: np.ndarray, index: np.ndarray, owner: np.ndarray, tox
     return (odds > np.log(30))[index] & toxic[owner]
 
 
-def train_tagger(labelled: DataFrame, text: str = "text", toxic: str = "toxic", per_class: int = 2000,
-                 max_chars: int = 20_000, steps: int = 30) -> SpanTagger:
-    """Fit on at most ``per_class`` toxic and as many clean texts, all distinct, drawn by a hash of the text.
-
-    Only the training sample leaves out texts over ``max_chars``, which bounds what
-    the driver receives; scoring reads every text whole.  Rows without text or
-    label are ignored; without toxic examples nothing is ever tagged.
-    """
-    rows = labelled.select(F.col(text).alias("text"), (F.col(toxic) == 1).alias("toxic")).dropna()
-    rows = distinct_texts(rows.filter(F.length("text") <= max_chars), "toxic", per_class)
-    got = [r for flag in (True, False)
-           for r in rows.filter(F.col("toxic") == flag).orderBy("hash", "text").limit(per_class).collect()]
-    flags = np.array([r["toxic"] for r in got], bool)
-    weights, stay = np.zeros(1 << FEATURE_BITS), np.zeros((2, 2))
-    if not flags.any():
-        return SpanTagger(weights, -30.0, stay, np.array([0.0, 0.0, 0.0, -30.0]))
-    counts, words, index = split_words(pa.array([r["text"] for r in got]))
-    features, owner = word_features(words), np.repeat(np.arange(len(got)), counts)
-    every, lengths = index, counts
+def _learn(features: np.ndarray, index: np.ndarray, counts: np.ndarray, flags: np.ndarray, steps: int) -> tuple[np.ndarray, float, np.ndarray]:
+    """Weights of the features, bias and transitions of a tagger for these texts."""
+    owner = np.repeat(np.arange(len(counts)), counts)
     labels = token_labels(features, index, owner, flags)
     # Keep the toxic words' texts and clean texts; a toxic text in which no word could be
     # labelled would teach that its words are clean.
-    told = ~flags | (np.bincount(owner[labels], minlength=len(got)) > 0)
+    told = ~flags | (np.bincount(owner[labels], minlength=len(flags)) > 0)
     keep = told[owner]
     index, labels, counts = index[keep], labels[keep].astype(float), np.where(told, counts, 0)
-    first, bias = first_tokens(counts), -4.0
+    first, bias, weights = first_tokens(counts), -4.0, np.zeros(1 << FEATURE_BITS)
     within = np.flatnonzero(~first)
     before = labels[within - 1].astype(int)
     seen = np.bincount(before * 2 + labels[within].astype(int), minlength=4).reshape(2, 2) + 1.0
@@ -172,8 +156,41 @@ def train_tagger(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
         weights += 0.5 * slope / np.sqrt(past)
         bias_past += by_word.sum() ** 2
         bias += 0.2 * by_word.sum() / np.sqrt(bias_past)
-    chance = marginals((weights[features].sum(axis=1) + bias)[every], first_tokens(lengths), stay)
-    return SpanTagger(weights, bias, stay, fit_logistic(document_evidence(lengths, chance), flags.astype(float)))
+    return weights, bias, stay
+
+
+def train_tagger(labelled: DataFrame, text: str = "text", toxic: str = "toxic", per_class: int = 2000, steps: int = 30) -> SpanTagger:
+    """Fit on at most ``per_class`` toxic and as many clean texts, all distinct, drawn by a hash of the text.
+
+    The verdict on whole texts is fitted on texts that the tagger has not learned from: each half
+    of the sample is tagged by what the other half teaches.  Rows without text or
+    label are ignored; without toxic examples nothing is ever tagged.
+    """
+    rows = labelled.select(F.col(text).alias("text"), (F.col(toxic) == 1).alias("toxic")).dropna()
+    rows = distinct_texts(rows, "toxic", per_class)
+    got = [r for flag in (True, False)
+           for r in rows.filter(F.col("toxic") == flag).orderBy("hash", "text").limit(per_class).collect()]
+    flags = np.array([r["toxic"] for r in got], bool)
+    if not flags.any():
+        return SpanTagger(np.zeros(1 << FEATURE_BITS), -30.0, np.zeros((2, 2)), np.array([0.0, 0.0, 0.0, -30.0]))
+    counts, words, index = split_words(pa.array([r["text"] for r in got]))
+    features = word_features(words)
+
+    def of(texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return index[np.repeat(texts, counts)], counts[texts]
+
+    evidence = None
+    halves = np.arange(len(got)) % 2 == 0
+    for half in (halves, ~halves) if flags[halves].any() and flags[~halves].any() else ():
+        weights, bias, stay = _learn(features, *of(~half), flags[~half], steps)
+        own, lengths = of(half)
+        part = document_evidence(lengths, marginals((weights[features].sum(axis=1) + bias)[own], first_tokens(lengths), stay))
+        evidence = np.zeros((len(got), part.shape[1])) if evidence is None else evidence
+        evidence[half] = part
+    weights, bias, stay = _learn(features, index, counts, flags, steps)
+    if evidence is None:  # a single toxic text
+        evidence = document_evidence(counts, marginals((weights[features].sum(axis=1) + bias)[index], first_tokens(counts), stay))
+    return SpanTagger(weights, bias, stay, fit_logistic(evidence, flags.astype(float)))
 
 
 def tag_toxic(docs: DataFrame, tagger: SpanTagger, text: str = "text", cut: float = 0.5,
