@@ -1,8 +1,9 @@
 """Text fingerprints that follow edit distance: order MinHash.
 
 A text is read in units of two letters, which begin anew at each word, and every few
-neighbouring units are a k-mer, numbered by how often it occurred before.  The k-mers with the smallest hashes are selected, put back into
-text order, and neighbours are hashed together.  Moving text around breaks such
+neighbouring units are a k-mer, numbered by how often it occurred before.  The k-mers
+with the smallest hashes are selected, put back into text order, and neighbours are
+hashed together.  Moving text around breaks such
 pairs although the set of k-mers stays the same, so the share of common pairs
 falls with edits, not only with changed words.  All of it is built-in SQL.
 """
@@ -12,14 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .word_windows import FEW, with_windows
-
 K, SELECTED = 3, 64
 # Scripts without spaces are read letter by letter: an edit would shift all pairs behind it.
 # These are the blocks of Thai and Lao, Burmese, Khmer, and Chinese and Japanese.
 UNSPACED = r"\\u0E00-\\u0EFF\\u1000-\\u109F\\u1780-\\u17FF\\u2E80-\\u9FFF\\uF900-\\uFAFF\\x{20000}-\\x{3FFFF}"
 UNIT = rf"(?:[{UNSPACED}]|[^\\s{UNSPACED}]{{1,2}})\\s*|\\s+"
 EMPTY = "-"  # the fingerprint of an empty text
+PLACE = f"{2**28 - 1}L"  # the bits for a k-mer's place in its text; more units than that don't fit in a row
 
 
 def with_fingerprint(docs: DataFrame, text: str, name: str, k: int = K, selected: int = SELECTED) -> DataFrame:
@@ -28,23 +28,27 @@ def with_fingerprint(docs: DataFrame, text: str, name: str, k: int = K, selected
     Texts of every length are read alike, so near copies of different lengths compare.
     Texts of fewer than ``k`` units count as one k-mer; null and empty ones get ``-``.
     """
+    grams = ", ".join(["x", *(f"get(__w, i + {j})" for j in range(1, k))])
     units = docs.withColumn("__w", F.expr(f"case when length({text}) > 0 then regexp_extract_all({text}, '{UNIT}', 0) else array() end"))
-    rows = with_windows(units, "__w", k, whole_if_short=True)
+    # One number per k-mer, its hash above its place: plain numbers sort quickly, equal k-mers stand together in text order.
+    rows = units.withColumn("__p", F.expr(f"""sort_array(slice(
+        transform(__w, (x, i) -> (xxhash64({grams}) & ~{PLACE}) | i), 1, greatest(size(__w) - {k - 1}, least(size(__w), 1))))"""))
     # The first of equal k-mers keeps its hash; the n-th gets one of its own from its number.
-    rows = rows.withColumn("__first", F.expr("filter(transform(__r, (x, i) -> if(x.h = get(__r, i - 1).h, -1, i)), i -> i >= 0)"))
-    rows = rows.withColumn("__n", F.expr("""flatten(transform(__first, (a, r) ->
-        transform(slice(__r, a + 1, coalesce(get(__first, r + 1), size(__r)) - a),
-                  (x, n) -> named_struct('i', x.i, 'h', if(n = 0, x.h, xxhash64(x.h, n))))))"""))
-    once = f"case when size(__d) = 0 then __s when size(__d) <= {FEW} then filter(__s, x -> not array_contains(__d, x)) else array() end"
-    rows = rows.withColumn("__last", F.expr(f"""coalesce(get(sort_array(concat(
-        slice({once}, 1, {selected}), transform(__n, x -> x.h))), {selected - 1}), {2**63 - 1}L)"""))
-    rows = rows.withColumn("__m", F.expr(f"""transform(sort_array(concat(filter(__n, x -> x.h <= __last), if(size(__d) > {FEW}, array(),
-        filter(transform(__h, (x, i) -> if(x <= __last, named_struct('i', i, 'h', x), null)),
-               x -> x is not null and not array_contains(__d, x.h))))), x -> x.h)"""))
+    same = f"(x ^ get({{0}}, i - 1)) & ~{PLACE} = 0"
+    rows = rows.withColumn("__again", F.expr(f"filter(__p, (x, i) -> {same.format('__p')})"))
+    rows = rows.withColumn("__runs", F.expr(f"filter(transform(__again, (x, i) -> if({same.format('__again')}, -1, i)), i -> i >= 0)"))
+    rows = rows.withColumn("__n", F.expr(f"""flatten(transform(__runs, (a, r) ->
+        transform(slice(__again, a + 1, coalesce(get(__runs, r + 1), size(__again)) - a),
+                  (x, n) -> (xxhash64(x & ~{PLACE}, n) & ~{PLACE}) | (x & {PLACE}))))"""))
+    # Without the repeated ones, this many of the smallest hold enough others.
+    firsts = f"slice(array_except(slice(__p, 1, {selected} + size(__again)), __again), 1, {selected})"
+    rows = rows.withColumn("__least", F.expr(f"slice(sort_array(concat({firsts}, __n)), 1, {selected})"))
+    rows = rows.withColumn("__m", F.expr(f"""transform(sort_array(transform(__least,
+        x -> named_struct('i', x & {PLACE}, 'h', x & ~{PLACE}))), x -> x.h)"""))
     pairs = f"""case when size(__m) = 0 then '{EMPTY}' else array_join(transform(
         if(size(__m) = 1, __m, slice(__m, 1, size(__m) - 1)),
         (x, i) -> lpad(lower(hex(xxhash64(x, get(__m, i + 1)) & 4294967295)), 8, '0')), '') end"""
-    return rows.withColumn(name, F.expr(pairs)).drop("__w", "__h", "__s", "__d", "__r", "__first", "__n", "__last", "__m")
+    return rows.withColumn(name, F.expr(pairs)).drop("__w", "__p", "__again", "__runs", "__n", "__least", "__m")
 
 
 def likeness(a: str, b: str) -> Column:
