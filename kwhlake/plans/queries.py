@@ -22,7 +22,8 @@ from ..sources import exports
 from ..session import ensure_checkpoint_dir, scratch_path
 from ..sources.files import export_csv
 from ..sources.versions import write_version
-from . import catalog, current, forecast, ingest, kpis, profile, quality, reports, restatements, standardize, transforms, warehouse
+from . import (catalog, current, forecast, ingest, kpis, point_in_time, profile, quality, reports, restatements, segments, standardize,
+               transforms, warehouse)
 
 log = logging.getLogger(__name__)
 
@@ -192,6 +193,13 @@ def enriched_trades(spark: SparkSession, folder: str) -> DataFrame:
                                    _providers(spark, folder), hot=hot)
 
 
+def point_in_time_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the trades with their counterparties' attributes of the day to a curated zone and read them back."""
+    hot = hot_keys(exports.trade_exports(spark, folder).select("entity_id"), "entity_id")
+    trades = point_in_time.point_in_time_trades(_tx(spark, folder), client_history(spark, folder), provider_history(spark, folder), hot)
+    return spark.read.parquet(write_version(trades, f"{scratch_path(spark, 'curated')}/point_in_time_trades"))
+
+
 def standardized_trades(spark: SparkSession, folder: str) -> DataFrame:
     """Write the standardised trade table to a curated zone and read it back."""
     hot = hot_keys(exports.trade_exports(spark, folder).select(standardize.comparable("entity_id").alias("key")), "key")
@@ -323,6 +331,10 @@ def hourly_load_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hourly_load_profile(_tx(spark, folder), _clients(spark, folder))
 
 
+def client_load_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.client_load_segments(_tx(spark, folder), _clients(spark, folder))
+
+
 def monthly_gross_margin(spark: SparkSession, folder: str) -> DataFrame:
     return standardize.monthly_gross_margin(_tx(spark, folder))
 
