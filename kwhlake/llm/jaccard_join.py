@@ -14,7 +14,8 @@ Regions of that metric space are joined on their own:
    makes them smaller.  Where it doesn't, blocks of the region are joined in pairs.
 3. Small regions are joined exactly, with intersections counted by matrix products.
 
-Equal sets take part once.  No pair of texts ever becomes a row.
+Equal sets take part once.  No pair of texts ever becomes a row.  Texts travel instead of
+their sets, which are larger; the tasks that compare them build the sets anew.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,9 +158,19 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         label = new
 
 
-def _join_regions(members: DataFrame, percent: int) -> DataFrame:
+def _load() -> Column:
+    return F.sum(F.lit(1) + F.col("n_shingles") / 1000)
+
+
+def _with_texts(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add the ``text`` of each (region, node); while they are few, the texts are not shuffled for it."""
+    few = members.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return texts.join(F.broadcast(members) if few else members, "node")
+
+
+def _join_regions(members: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
     """Rows (node, root) for the links inside small regions; many of them share a task."""
-    load = members.agg(F.sum(F.lit(1) + F.size("set") / 1000)).first()[0] or 0
+    load = members.agg(_load()).first()[0] or 0
     groups = int(load // 1000) + 1
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
@@ -168,25 +179,25 @@ def _join_regions(members: DataFrame, percent: int) -> DataFrame:
             if len(own) > 1:
                 own = own.sort_values("node")
                 nodes = own["node"].to_numpy()
-                root = linked([np.asarray(s, np.int64) for s in own["set"]], percent)
+                root = linked(shingle_sets(pa.array(own["text"], pa.string()), width), percent)
                 away = root != np.arange(len(root))
                 out.append(pd.DataFrame({"node": nodes[away], "root": nodes[root[away]]}))
         return pd.concat(out) if out else pd.DataFrame({"node": pd.Series(dtype="int64"), "root": pd.Series(dtype="int64")})
 
-    return (members.withColumn("group", F.pmod(F.xxhash64("region"), F.lit(groups)))
+    return (_with_texts(members, texts).select("region", "node", "text", F.pmod(F.xxhash64("region"), F.lit(groups)).alias("group"))
             .groupBy("group").applyInPandas(join, "node long, root long"))
 
 
-def _voronoi(members: DataFrame, loads: DataFrame, percent: int, level: int) -> DataFrame:
+def _voronoi(members: DataFrame, loads: DataFrame, texts: DataFrame, percent: int, width: int, level: int) -> DataFrame:
     """Rows (region, node): the cells of the nearest pivots, and those within reach, for large regions."""
     loads = loads.withColumn("chunks", F.ceil(F.col("load") / REGION_LOAD).cast("int"))
-    sized = members.join(loads.select("region", "chunks"), "region")
+    sized = _with_texts(members.join(loads.select("region", "chunks"), "region"), texts).drop("n_shingles")
     draw = F.pmod(F.xxhash64("node", F.lit(level)), F.lit(1_000_000))
     # About four pivots for each task's worth of texts, 64 at most; the smaller cells are split again.
     wanted = F.least(F.lit(64), 4 * F.col("chunks")) / (F.col("chunks") * REGION_LOAD)
     pivots = (sized.filter(draw < wanted * 1_000_000)
               .withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-              .select(*[F.col(c).alias(c) for c in ("region", "chunk", "node", "set")]))  # columns of their own for the cogroup
+              .select(*[F.col(c).alias(c) for c in ("region", "chunk", "node", "text")]))  # columns of their own for the cogroup
     dealt = sized.withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
     reach = 2 * (100 - percent) / 100
 
@@ -195,7 +206,7 @@ def _voronoi(members: DataFrame, loads: DataFrame, percent: int, level: int) ->
             return pd.DataFrame({"region": np.zeros(0, np.int64), "node": np.zeros(0, np.int64)})
         if not len(near):  # no pivot was drawn: the region stays whole and is joined in blocks
             return rows[["region", "node"]]
-        sets, centres = [[np.asarray(s, np.int64) for s in x["set"]] for x in (rows, near)]
+        sets, centres = [shingle_sets(pa.array(x["text"], pa.string()), width) for x in (rows, near)]
         common = intersections(sets, centres)
         union = np.array([len(s) for s in sets])[:, None] + np.array([len(s) for s in centres])[None, :] - common
         far = 1 - common / union
@@ -213,40 +224,38 @@ def _blocks(members: DataFrame, loads: DataFrame) -> DataFrame:
     rows = members.join(loads.select("region", "n"), "region").withColumn("b", F.pmod(F.xxhash64("node"), F.col("n")).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
     pair = F.xxhash64("region", F.least("b", "other"), F.greatest("b", "other"))
-    return rows.select(pair.alias("region"), "node", "set")
-
+    return rows.select(pair.alias("region"), "node", "n_shingles")
 
-def _loads(members: DataFrame) -> DataFrame:
-    return members.groupBy("region").agg(F.sum(F.lit(1) + F.size("set") / 1000).alias("load"))
 
+def join_members(members: DataFrame, texts: DataFrame, percent: int, width: int, levels: int = 4) -> DataFrame:
+    """Rows (node, root) for all links among (region, node, n_shingles), whatever the size of the regions.
 
-def join_members(members: DataFrame, percent: int, levels: int = 4) -> DataFrame:
-    """Rows (node, root) for all links among (region, node, set), whatever the size of the regions."""
+    ``texts`` has the text of each node.
+    """
     found = None
     for level in range(levels + 1):
-        loads = _loads(members).filter(F.col("load") > REGION_LOAD).checkpoint()
+        loads = members.groupBy("region").agg(_load().alias("load")).filter(F.col("load") > REGION_LOAD).checkpoint()
         large = loads.agg(F.count(F.lit(1)).alias("n"), F.sum("load").alias("load")).first()
         if large["n"] <= BROADCAST_IDS:
-            loads = F.broadcast(loads)  # else every join below would shuffle the sets of all regions
+            loads = F.broadcast(loads)
         small = members.join(loads, "region", "left_anti") if large["n"] else members
-        edges = _join_regions(small, percent)
+        edges = _join_regions(small, texts, percent, width)
         found = edges if found is None else found.unionByName(edges)
         if not large["n"]:
             return found
         cells = None
         if level < levels:
-            # Only ids until it is known how far the windows reach; then the sets follow.
             members = members.join(loads.select("region"), "region", "left_semi")
-            cells = _voronoi(members, loads, percent, level).checkpoint()
-            sets = members.select("node", "set", (F.lit(1) + F.size("set") / 1000).alias("load")).dropDuplicates(["node"])
-            weighed = (cells.join(sets.drop("set"), "node").groupBy("region").agg(F.sum("load").alias("load"))
+            sizes = members.select("node", "n_shingles").distinct()
+            cells = _voronoi(members, loads, texts, percent, width, level).join(sizes, "node").select("region", "node", "n_shingles").checkpoint()
+            weighed = (cells.groupBy("region").agg(_load().alias("load"))
                        .agg(F.sum("load").alias("all"), F.max("load").alias("most")).first())
             most = loads.agg(F.max("load")).first()[0]
             if weighed["all"] > 3 * large["load"] or weighed["most"] > 0.7 * most:
                 cells = None  # they reach nearly every cell
         if cells is None:
-            return found.unionByName(_join_regions(_blocks(members, loads), percent))
-        members = cells.join(sets.drop("load"), "node").select("region", "node", "set").checkpoint()
+            return found.unionByName(_join_regions(_blocks(members, loads), texts, percent, width))
+        members = cells
     return found
 
 
@@ -263,39 +272,35 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
 
     def sketch(texts: pa.Array) -> list:
         sets = shingle_sets(texts, width)
-        sums = [np.array([mix(s, salt).sum(dtype=U) for s in sets], U).view(np.int64) for salt in (21, 22)]
-        parts = part_keys(sets, percent)
+        return [np.array([len(s) for s in sets]), *[np.array([mix(s, salt).sum(dtype=U) for s in sets], U).view(np.int64) for salt in (21, 22)]]
+
+    def deal(texts: pa.Array) -> list:
+        parts = part_keys(shingle_sets(texts, width), percent)
         offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
-        return [np.array([len(s) for s in sets]), *sums, pa.ListArray.from_arrays(offsets, np.concatenate(parts))]
+        return [pa.ListArray.from_arrays(offsets, np.concatenate(parts))]
 
     long = T.LongType()
-    fields = [T.StructField("n_shingles", long), T.StructField("a", long), T.StructField("b", long), T.StructField("parts", T.ArrayType(long))]
-    sketches = add_columns(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), "text", sketch, fields, keep=["doc"]).checkpoint()
+    fields = [T.StructField(name, long) for name in ("n_shingles", "a", "b")]
+    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text"))
+    sketches = add_columns(texts.withColumnRenamed("node", "doc"), "text", sketch, fields, keep=["doc"]).checkpoint()
     sets = (sketches.filter("doc is not null and n_shingles > 0").groupBy("a", "b", "n_shingles").agg(F.min("doc").alias("node"))).checkpoint()
 
     # Regions: texts that agree on a part, directly or through others.  One text stands for its
     # copies, and each part is dealt out once: its texts are linked to the first of them.
-    single = sets.select(F.col("node").alias("doc"))
-    single = F.broadcast(single) if sets.count() <= BROADCAST_IDS else single
-    parts = sketches.join(single, "doc", "left_semi").select("a", F.explode("parts").alias("part"))
+    parts = add_columns(_with_texts(sets.select("node", "a"), texts), "text", deal, [T.StructField("parts", T.ArrayType(long))], keep=["a"])
     first = F.first("a").over(Window.partitionBy("part").orderBy("a"))
-    touching = parts.withColumn("least", first).filter("a <> least").select("a", "least").distinct()
+    touching = (parts.select("a", F.explode("parts").alias("part")).withColumn("least", first).filter("a <> least")
+                .select("a", "least").distinct().checkpoint())
     touching = touching.unionByName(touching.select(F.col("least").alias("a"), "least").distinct())
     regions = connected_components(touching, "a", "least").withColumnRenamed("group_id", "region")
 
-    nodes = sets.join(regions, "a").select("node", "region").checkpoint()
-    texts = docs.select(F.col(key).alias("node"), F.col(text).alias("text"))
-    few = nodes.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
-    members = add_columns(texts.join(F.broadcast(nodes) if few else nodes, "node"), "text",
-                          lambda t: [[s.view(np.int64) for s in shingle_sets(t, width)]],
-                          [T.StructField("set", T.ArrayType(long))], keep=["region", "node"])
-    members = members.checkpoint()
-    if members.count() > nodes.count():  # a repeated row would be a second member of its region
-        members = members.dropDuplicates(["node"]).checkpoint()
-    links = join_members(members, percent).checkpoint()
+    members = sets.join(regions, "a").select("region", "node", "n_shingles").checkpoint()
+    if _with_texts(members, texts).count() > members.count():  # a repeated row would be a second member of its region
+        texts = texts.join(members.select("node"), "node", "left_semi").dropDuplicates(["node"]).checkpoint()
+    links = join_members(members, texts, percent, width).checkpoint()
     ends = links.unionByName(links.select(F.col("root").alias("node"), "root"))
     groups = connected_components(ends, "node", "root").withColumnRenamed("group_id", "component")
     known = sets.join(groups, "node", "left").select("a", "b", "n_shingles", F.coalesce("component", "node").alias("component_id"))
-    return (sketches.drop("parts").join(known, ["a", "b", "n_shingles"], "left")
+    return (sketches.join(known, ["a", "b", "n_shingles"], "left")
             .select(F.col("doc").alias(key), "n_shingles",
                     F.when(F.col("doc").isNotNull(), F.coalesce("component_id", "doc")).alias("component_id")))
