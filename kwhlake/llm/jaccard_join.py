@@ -6,8 +6,11 @@ Regions of that metric space are joined on their own:
 1. Unrelated texts all lie at distance 1 from each other, so no pivot text can tell
    them apart.  The first regions therefore come from parts of the sets.  Two sets
    that are alike differ in few shingles; dealt to more parts than that, they agree on
-   a whole part.  Texts that agree on a part, directly or through others, form a
-   region, and no link leaves it.
+   a whole part.  Texts that only share a passage agree on some part too.  So there are a few
+   parts more than needed, which lets each text leave out its most frequent ones, and texts
+   that still meet are compared by small maps of their sets, which show most of the others
+   to be too different.  What may still be alike, directly or through others, forms a region, and
+   no link leaves it.
 2. A region with too many texts for one task gets pivots.  Every text goes to the
    Voronoi cell of its nearest pivot, and by the triangle inequality to each cell whose
    pivot is at most twice the join radius further away.  Cells are split again while that
@@ -34,10 +37,14 @@ from ..session import ensure_checkpoint_dir
 from .arrow_text import add_columns, hash_words, split_words
 
 SPARE_PARTS = 2
+SPARE_SHARE = 4  # one more spare part for so many shingles that similar sets may differ in
 CLASS_RATIO = 1.5
 REGION_LOAD = 3000  # texts, or thousands of shingles, that one task joins: about 25 MB of sets
 ROWS_AT_ONCE = 1000
 BROADCAST_IDS = 500_000
+MAP_BITS = 1 << 16  # longer maps would tell apart texts of over 32,000 shingles better, but take more room
+MEETING_TEXTS = 10_000  # texts that meet in one place and are still compared with each other there
+MEETING_BYTES = 16 << 20
 U = np.uint64
 
 
@@ -72,28 +79,36 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return out
 
 
-def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Lower bounds of set sizes per class, and parts per class.
+def size_classes(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower bounds of set sizes per class, parts per class, and how many of them are spare.
 
     A class holds the pairs whose larger set has such a size.  Sets that reach the
-    threshold differ in at most size * (100 - percent) / percent shingles; with more
-    parts than that, plus a few spare ones, they agree on one that isn't empty.
+    threshold differ in at most size * (100 - percent) / percent shingles; dealt to that
+    many parts and some spare ones, they agree on more parts than are spare.
     """
     bounds = [1]
     while bounds[-1] <= largest * 2:
         bounds.append(max(bounds[-1] + 1, int(bounds[-1] * CLASS_RATIO)))
     bounds = np.array(bounds)
-    return bounds[:-1], (bounds[1:] - 1) * (100 - percent) // percent + 1 + SPARE_PARTS
+    differ = (bounds[1:] - 1) * (100 - percent) // percent
+    spare = SPARE_PARTS + differ // SPARE_SHARE
+    return bounds[:-1], differ + 1 + spare, spare
 
 
-def part_keys(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
-    """Hashes of the parts of each set; sets that reach the threshold share one unless they are equal."""
+def part_keys(sets: list[np.ndarray], percent: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Hashes of the parts of each set, and how many more parts each set can spare in even and in odd classes.
+
+    The last bit of a hash tells whether the class is odd.  Sets that reach the threshold share a
+    part, unless they are equal, and still do when each leaves out its most frequent parts, as many
+    as it can spare.  Empty parts count as the most frequent ones and are left out here.
+    """
     sizes = np.array([len(s) for s in sets])
+    left = np.zeros((len(sets), 2), np.int32)
     if not sizes.sum():
-        return [np.zeros(0, np.int64)] * len(sets)
+        return [np.zeros(0, np.int64)] * len(sets), left
     flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     spread, value = mix(flat, 11), mix(flat, 12)
-    bounds, parts = size_classes(percent, sizes.max())
+    bounds, parts, spare = size_classes(percent, sizes.max())
     own = np.searchsorted(bounds, sizes, side="right") - 1
     partner = sizes * 100 // percent  # the largest set that can be like this one
     keys, owners = [], []
@@ -107,16 +122,49 @@ def part_keys(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
         at = start[owner[used]] + (spread[used] % n[owner[used]].astype(U)).astype(np.int64)
         sums = np.zeros(n.sum(), U)
         np.add.at(sums, at, value[used])
-        full = np.bincount(at, minlength=len(sums)) > 0
+        empty = np.bincount(at, minlength=len(sums)) == 0
         part_owner = np.repeat(np.arange(len(sets)), n)
         number = np.arange(len(sums)) - start[part_owner]
-        empty = np.bincount(part_owner[~full], minlength=len(sets))
-        keep = full | (empty > SPARE_PARTS)[part_owner]
-        keys.append(mix(sums + mix((table[part_owner] * 2**32 + number).astype(U), 13))[keep])
+        before = np.cumsum(empty)
+        before = before - np.concatenate([[0], before])[start[part_owner]]  # empty parts of the set so far
+        keep = ~empty | (before > spare[table][part_owner])
+        left[np.arange(len(sets)), table % 2] = np.maximum(spare[table] - np.bincount(part_owner[empty], minlength=len(sets)), 0)
+        hashes = mix(sums + mix((table[part_owner] * 2**32 + number).astype(U), 13))
+        keys.append((hashes & ~U(1) | (table[part_owner] % 2).astype(U))[keep])
         owners.append(part_owner[keep])
     keys, owners = np.concatenate(keys), np.concatenate(owners)
     order = np.argsort(owners, kind="stable")
-    return np.split(keys[order].view(np.int64), np.searchsorted(owners[order], np.arange(1, len(sets))))
+    return np.split(keys[order].view(np.int64), np.searchsorted(owners[order], np.arange(1, len(sets)))), left
+
+
+def parity_map(found: np.ndarray) -> bytes:
+    """A bit for each of two to four places per shingle: whether an odd number of shingles falls there.
+
+    Two such maps differ in at most as many bits as there are shingles in only one of the sets.
+    """
+    places = min(max(64, 1 << (2 * len(found) - 1).bit_length()), MAP_BITS)
+    counts = np.bincount((mix(found, 31) & U(places - 1)).astype(np.int64), minlength=places)
+    return np.packbits(counts % 2 == 1).tobytes()
+
+
+def may_be_linked(sizes: np.ndarray, maps: list[bytes], percent: int) -> np.ndarray:
+    """Index of a set that each one may be linked to, directly or through others, as far as their maps tell."""
+    words = min(len(m) for m in maps) // 8
+    # Longer maps are folded to the length of the shortest one.
+    maps = np.stack([np.bitwise_xor.reduce(np.frombuffer(m, U).reshape(-1, words), axis=0) for m in maps])
+    label = np.arange(len(sizes))
+    left = np.arange(len(sizes))
+    while len(left):
+        first, left = left[0], left[1:]
+        reached = [first]
+        while reached and len(left):
+            one = reached.pop()
+            apart = np.bitwise_count(maps[left] ^ maps[one]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * apart <= (100 - percent) * (sizes[left] + sizes[one])
+            label[left[near]] = first
+            reached.extend(left[near])
+            left = left[~near]
+    return label
 
 
 def intersections(sets: list[np.ndarray], others: list[np.ndarray] | None = None) -> np.ndarray:
@@ -157,6 +205,33 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
         label = new
 
 
+def _possible_links(meeting: DataFrame, maps: DataFrame, percent: int) -> DataFrame:
+    """Of rows (a, least), texts that meet at the text ``least``, those that may be linked, as rows (a, least) again.
+
+    Where more texts meet than one task should compare, all of them stay together.
+    """
+    met = (meeting.join(maps, "a").withColumn("bytes", F.length("map") + 50)
+           .unionByName(meeting.select("least").distinct().join(maps.withColumnRenamed("a", "least"), "least")
+                        .select(F.col("least").alias("a"), "least", "n_shingles", "map", (F.length("map") + 50).alias("bytes"))))
+    met = met.checkpoint()
+    crowds = (met.groupBy("least").agg(F.count(F.lit(1)).alias("texts"), F.sum("bytes").alias("bytes"))
+              .filter((F.col("texts") > MEETING_TEXTS) | (F.col("bytes") > 4 * MEETING_BYTES)).select("least"))
+    tasks = int((met.agg(F.sum("bytes")).first()[0] or 0) // MEETING_BYTES) + 1
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["least", "a"])
+        a, least, sizes, found = (rows[c].to_numpy() for c in ("a", "least", "n_shingles", "map"))
+        first = a.copy()
+        cuts = np.flatnonzero(np.diff(least)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(a)]):
+            first[start:end] = a[start:end][may_be_linked(sizes[start:end], list(found[start:end]), percent)]
+        return pd.DataFrame({"a": a, "least": first})[a != first]
+
+    compared = (met.join(crowds, "least", "left_anti").withColumn("task", F.pmod(F.xxhash64("least"), F.lit(tasks)))
+                .groupBy("task").applyInPandas(compare, "a long, least long"))
+    return compared.unionByName(meeting.join(crowds, "least", "left_semi").select("a", "least"))
+
+
 def _join_regions(members: DataFrame, percent: int) -> DataFrame:
     """Rows (node, root) for the links inside small regions; many of them share a task."""
     load = members.agg(F.sum(F.lit(1) + F.size("set") / 1000)).first()[0] or 0
@@ -264,22 +339,32 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     def sketch(texts: pa.Array) -> list:
         sets = shingle_sets(texts, width)
         sums = [np.array([mix(s, salt).sum(dtype=U) for s in sets], U).view(np.int64) for salt in (21, 22)]
-        parts = part_keys(sets, percent)
+        parts, spare = part_keys(sets, percent)
         offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int32)
-        return [np.array([len(s) for s in sets]), *sums, pa.ListArray.from_arrays(offsets, np.concatenate(parts))]
+        return [np.array([len(s) for s in sets]), *sums, pa.ListArray.from_arrays(offsets, np.concatenate(parts)),
+                *spare.T, pa.array([parity_map(s) for s in sets], pa.binary())]
 
     long = T.LongType()
-    fields = [T.StructField("n_shingles", long), T.StructField("a", long), T.StructField("b", long), T.StructField("parts", T.ArrayType(long))]
+    fields = [T.StructField("n_shingles", long), T.StructField("a", long), T.StructField("b", long), T.StructField("parts", T.ArrayType(long)),
+              T.StructField("even", T.IntegerType()), T.StructField("odd", T.IntegerType()), T.StructField("map", T.BinaryType())]
     sketches = add_columns(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), "text", sketch, fields, keep=["doc"]).checkpoint()
     sets = (sketches.filter("doc is not null and n_shingles > 0").groupBy("a", "b", "n_shingles").agg(F.min("doc").alias("node"))).checkpoint()
 
-    # Regions: texts that agree on a part, directly or through others.  One text stands for its
-    # copies, and each part is dealt out once: its texts are linked to the first of them.
+    # Regions: texts that agree on a part and may be alike, directly or through others.  One text stands
+    # for its copies, and each part is dealt out once: its texts meet at the first of them.
     single = sets.select(F.col("node").alias("doc"))
     single = F.broadcast(single) if sets.count() <= BROADCAST_IDS else single
-    parts = sketches.join(single, "doc", "left_semi").select("a", F.explode("parts").alias("part"))
+    distinct = sketches.join(single, "doc", "left_semi")
+    parts = distinct.select("a", "even", "odd", F.explode("parts").alias("part"))
+    odd = F.col("part").bitwiseAND(1)
+    parts = parts.select("a", "part", F.when(odd == 1, F.col("odd")).otherwise(F.col("even")).alias("spare"))
+    shared = parts.withColumn("texts", F.count(F.lit(1)).over(Window.partitionBy("part"))).filter("texts > 1")
+    # Passages that many texts share make their parts frequent; each text leaves out as many as it can spare.
+    rank = F.row_number().over(Window.partitionBy("a", odd).orderBy(F.desc("texts"), "part"))
+    shared = shared.withColumn("rank", rank).filter("rank > spare").select("a", "part")
     first = F.first("a").over(Window.partitionBy("part").orderBy("a"))
-    touching = parts.withColumn("least", first).filter("a <> least").select("a", "least").distinct()
+    meeting = shared.withColumn("least", first).filter("a <> least").select("a", "least").distinct().checkpoint()
+    touching = _possible_links(meeting, distinct.select("a", "n_shingles", "map"), percent).distinct()
     touching = touching.unionByName(touching.select(F.col("least").alias("a"), "least").distinct())
     regions = connected_components(touching, "a", "least").withColumnRenamed("group_id", "region")
 
@@ -296,6 +381,6 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", per
     ends = links.unionByName(links.select(F.col("root").alias("node"), "root"))
     groups = connected_components(ends, "node", "root").withColumnRenamed("group_id", "component")
     known = sets.join(groups, "node", "left").select("a", "b", "n_shingles", F.coalesce("component", "node").alias("component_id"))
-    return (sketches.drop("parts").join(known, ["a", "b", "n_shingles"], "left")
+    return (sketches.select("doc", "a", "b", "n_shingles").join(known, ["a", "b", "n_shingles"], "left")
             .select(F.col("doc").alias(key), "n_shingles",
                     F.when(F.col("doc").isNotNull(), F.coalesce("component_id", "doc")).alias("component_id")))

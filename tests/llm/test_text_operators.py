@@ -204,11 +204,35 @@ def test_similar_groups_equal_brute_force(spark, monkeypatch, load):
     assert got == {i: (len(s), label[i]) for i, s in enumerate(sets)}
 
 
-def test_parts_of_similar_sets_meet():
-    a = np.unique(np.random.default_rng(3).integers(0, 2**63, 300).astype(np.uint64))
-    for gone in range(0, 29, 4):
-        first, second = jaccard_join.part_keys([a, a[gone:]], 90)
-        assert set(first) & set(second)
+@pytest.mark.parametrize("percent", [80, 90])
+def test_parts_of_similar_sets_meet(percent):
+    rng = np.random.default_rng(3)
+    for size in (12, 40, 300):
+        a = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
+        for gone in range(1, size * (100 - percent) // 100 + 1):
+            both, spare = jaccard_join.part_keys([a, a[gone:]], percent)
+            # Any order of the parts will do, as long as both sets leave out parts from its end.
+            rank = dict(zip(np.unique(np.concatenate(both)), rng.permutation(len(np.unique(np.concatenate(both))))))
+            kept = []
+            for keys, most in zip(both, spare):
+                for odd in (0, 1):
+                    own = sorted((k for k in keys if k % 2 == odd), key=rank.get)
+                    kept.append(set(own[:max(0, len(own) - most[odd])]))
+            assert kept[0] & kept[2] or kept[1] & kept[3]
+
+
+def test_maps_never_part_similar_sets():
+    rng = np.random.default_rng(5)
+    base = np.unique(rng.integers(0, 2**63, 400).astype(np.uint64))
+    # Similar sets of different sizes, unrelated ones, and ones that share a passage of 100 shingles.
+    sets = [base[k:] for k in range(0, 80, 7)] + [np.unique(rng.integers(0, 2**63, 300).astype(np.uint64)) for _ in range(5)]
+    sets += [np.unique(np.concatenate([base[:100], x])) for x in sets[-5:]]
+    label = jaccard_join.may_be_linked(np.array([len(s) for s in sets]), [jaccard_join.parity_map(s) for s in sets], 80)
+    assert (label[:12] == 0).all()
+    assert len(set(label[12:])) == 10 and 0 not in label[12:]
+    chain = [base[k:k + 300] for k in (60, 0, 30, 90)]  # only neighbours are alike
+    label = jaccard_join.may_be_linked(np.full(4, 300), [jaccard_join.parity_map(s) for s in chain], 80)
+    assert (label == 0).all()
 
 
 def test_language_of_held_out_texts(spark):
