@@ -63,7 +63,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     plan = mixing.plan_mix(sized.checkpoint())
     first = F.get("positions", F.lit(0)).alias("position")
-    return plan.select("doc_id", "size", "source_size", "target", "taken", first).orderBy(F.col("position").asc_nulls_last())
+    # Texts that are not taken have no position; their ids keep them from ending up in one range.
+    return plan.select("doc_id", "size", "source_size", "target", "taken", first).orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
