@@ -77,13 +77,15 @@ def resemblance(shares: np.ndarray) -> np.ndarray:
     return ordered[:, -1] - (ordered[:, -2] if shares.shape[1] > 1 else 0)
 
 
-def least_resemblance(presence: np.ndarray, labels: np.ndarray, languages: int) -> float:
-    """Half of what nearly all texts reach that had no part in the shares they are held against."""
+def least_resemblance(presence: np.ndarray, labels: np.ndarray, languages: int) -> np.ndarray:
+    """By language, a seventh of what half of its texts reach that had no part in the shares they are held against.
+
+    The median stays where it is when some of the labelled texts are foreign or no language at all.
+    """
     seen = np.arange(len(labels)) % 2 == 0
-    if seen.all():
-        return 0.0
     reached = resemblance(common_share(presence[~seen], typical_presence(presence[seen], labels[seen], languages)))
-    return float(np.quantile(reached, 0.005) / 2)
+    own = [reached[labels[~seen] == k] for k in range(languages)]
+    return np.array([np.median(x) / 7 if len(x) else 0.0 for x in own])
 
 
 def typical_presence(presence: np.ndarray, labels: np.ndarray, languages: int) -> np.ndarray:
@@ -105,7 +107,7 @@ class LanguageModel:
     weights: np.ndarray  # buckets x languages
     constant: np.ndarray  # by language
     typical: np.ndarray  # buckets x languages: share of the training texts that hold an n-gram
-    least: float  # resemblance below which a text is foreign to all languages
+    least: np.ndarray  # by language: resemblance below which a text nearest to it is foreign to all
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Regression values per text and language, near 1 for the right one and 0 for others."""
@@ -115,7 +117,13 @@ class LanguageModel:
         """Whether each text resembles one of the languages; all do when the model has none."""
         if not self.languages:
             return np.ones(len(texts), bool)
-        return text_means(texts, lambda presence: resemblance(common_share(presence, self.typical))[:, None])[:, 0] >= self.least
+
+        def values(presence: np.ndarray) -> np.ndarray:
+            shares = common_share(presence, self.typical)
+            return np.column_stack([resemblance(shares), shares])
+
+        means = text_means(texts, values)
+        return means[:, 0] >= self.least[means[:, 1:].argmax(axis=1)]
 
 
 def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "lang",
@@ -140,7 +148,7 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     got = [r for _, own in groupby(got, lambda r: r["lang"]) for r in islice(own, per_language)]
     languages = sorted({r["lang"] for r in got})
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), np.zeros((BUCKETS, 0), np.float32), 0.0)
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     presence = np.unpackbits(np.frombuffer(b"".join(bytes(r["bits"]) for r in got), np.uint8).reshape(len(got), -1), axis=1)
     phi = presence / np.sqrt(presence.sum(axis=1, keepdims=True, dtype=np.float32))
     labels = np.array([languages.index(r["lang"]) for r in got])
