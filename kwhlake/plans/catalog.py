@@ -14,7 +14,7 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,6 +24,7 @@ from ..session import ensure_checkpoint_dir
 from ..sources.files import CSV_WRITE_OPTIONS, export_csv, path_exists, scan_csv
 from ..sources.partitions import RUN
 from ..sources.versions import latest_version, write_version
+from .ingest import with_load_date
 
 log = logging.getLogger(__name__)
 
@@ -353,12 +354,12 @@ def land_exports(raw: DataFrame, root: str, spec: ExportSpec, mode: str = "overw
     folder name keeps the date readable by the load-date rule.  Mode ``append`` adds to
     what has landed before.
     """
-    stamp = F.date_format(path_load_date(SOURCE_FILE), "yyyyMMdd")
+    stamp = F.date_format("load_date", "yyyyMMdd")
     folder = F.concat_ws("_", F.lit(spec.dataset), F.coalesce(stamp, F.lit("undated")))
     target = os.path.join(root, spec.dataset)
     # Rebalancing on the folder groups each day's rows into few files, while
     # adaptive execution still splits a day too large for one task.
-    (raw.select(*spec.data_columns, folder.alias("load"))
+    (with_load_date(raw).select(*spec.data_columns, folder.alias("load"))
         .hint("rebalance", "load").write.mode(mode).partitionBy("load")
         .options(**CSV_WRITE_OPTIONS).csv(target))
     return target
@@ -376,6 +377,12 @@ def missing_exports(landed: DataFrame) -> DataFrame:
     return (per_date.select("load_date", F.explode(F.array_except(expected, F.col("_have"))).alias("dataset")))
 
 
+def rows_by_load_date(rows: DataFrame, path: Column) -> DataFrame:
+    """Number of ``rows`` by the load date in the ``path`` of their file, which is read once per file."""
+    files = rows.groupBy(path.alias("_path")).agg(F.count(F.lit(1)).alias("rows"))
+    return files.groupBy(path_load_date("_path").alias("load_date")).agg(F.sum("rows").alias("rows"))
+
+
 def read_landed(spark: SparkSession, root: str, spec: ExportSpec) -> DataFrame:
     """Read a dataset's landed CSV files back, checking headers against its schema."""
     return scan_csv(spark, os.path.join(root, spec.dataset), schema=spec.raw_schema, root=root)

@@ -15,7 +15,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions import parsing
 from ..operators.skew import hot_keys
 from ..schemas import CLIENTS, PROVIDERS, TRADES
 from ..sources import exports
@@ -473,10 +472,10 @@ def land_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
     for spec in (TRADES, CLIENTS, PROVIDERS):
         catalog.land_exports(exports.read_exports(spark, folder, spec), root, spec)
         back = catalog.read_landed(spark, root, spec)
-        part = (back.groupBy(parsing.path_load_date("source_file").alias("load_date"))
-                    .agg(F.count(F.lit(1)).alias("rows"))
-                    .withColumn("dataset", F.lit(spec.dataset)))
+        part = catalog.rows_by_load_date(back, F.col("source_file")).withColumn("dataset", F.lit(spec.dataset))
         counts = part if counts is None else counts.unionByName(part)
+    ensure_checkpoint_dir(spark)
+    counts = counts.checkpoint()  # a few rows per load date; else the files would be read twice
     missing = catalog.missing_exports(counts).count()
     if missing:
         log.warning("%d (load date, dataset) exports are missing", missing)

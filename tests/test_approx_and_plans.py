@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
+from kwhlake.plans import catalog
 from kwhlake.plans import queries as Q
 
 
@@ -64,3 +66,11 @@ def test_reports_preaggregate_before_joining(spark, sf_small):
     plan = Q.provider_analysis(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     join_at = plan.find("Join LeftOuter")
     assert join_at >= 0 and "Aggregate [entity_id" in plan[join_at:]
+
+
+def test_landed_rows_get_their_load_date_by_file(spark):
+    # Made-up paths: two rows of one dated file, one of another that day, one undated.
+    rows = spark.createDataFrame([("x/20230105_a.csv",)] * 2 + [("x/20230105_b.csv",), ("x/c.csv",)], "source_file string")
+    counts = catalog.rows_by_load_date(rows, F.col("source_file"))
+    assert {(r["load_date"], r["rows"]) for r in counts.collect()} == {(dt.date(2023, 1, 5), 3), (None, 1)}
+    assert "hashpartitioning(source_file" in _plan(counts)
