@@ -61,6 +61,10 @@ def failure_reason(spec: ExportSpec) -> Column:
 MAX_BROADCAST_FILES = 500_000
 
 
+# Tasks that count whole rows, for each split of the scan that reads them.
+TASKS_PER_SPLIT = 16
+
+
 # Distinct-file counts already taken in this process, by plan and input files.
 _FILE_COUNTS: dict[tuple[int, int], int] = {}
 
@@ -183,16 +187,16 @@ def quarantine_bad_providers(raw: DataFrame) -> DataFrame:
 def validation_counts(raw: DataFrame, spec: ExportSpec = TRADES) -> DataFrame:
     """Per landed file: rows read, invalid, removed as in-file repeats, and kept.
 
-    Two aggregations: distinct valid rows per file (partial-aggregated before
-    its shuffle), then counts per file.  ``rows_kept`` equals the file's share
-    of the processed load.
+    Two aggregations: distinct rows per file, then counts per file.
+    ``rows_kept`` equals the file's share of the processed load.  ``raw`` is a plain scan.
     """
-    reason = failure_reason(spec)
-    tagged = raw.select(*spec.data_columns, SOURCE_FILE, reason.alias("_reason"))
-    # One row per distinct (raw row, file); copies are counted, and a row is
-    # valid or not as a whole, so the distinct count of valid ones is kept rows.
-    per_row = (tagged.groupBy(SOURCE_FILE, *spec.data_columns, "_reason")
-                     .agg(F.count(F.lit(1)).alias("_copies")))
+    # Few rows have copies, so a task of the scan that counted them would hold nearly its
+    # whole split in memory.  Rows are dealt to more tasks first, and counted there.
+    tasks = TASKS_PER_SPLIT * max(1, raw.rdd.getNumPartitions())
+    row = [SOURCE_FILE, *spec.data_columns]
+    # A row is valid or not as a whole, so the number of distinct valid ones is kept rows.
+    per_row = (raw.select(*row).repartition(tasks, *row).groupBy(*row).agg(F.count(F.lit(1)).alias("_copies"))
+                  .select(SOURCE_FILE, "_copies", failure_reason(spec).alias("_reason")))
     per_file = per_row.groupBy(SOURCE_FILE).agg(
         F.sum("_copies").alias("rows_read"),
         F.coalesce(F.sum(F.when(F.col("_reason").isNotNull(), F.col("_copies"))), F.lit(0))

@@ -68,6 +68,12 @@ def test_reports_preaggregate_before_joining(spark, sf_small):
     assert join_at >= 0 and "Aggregate [entity_id" in plan[join_at:]
 
 
+def test_whole_rows_are_counted_after_the_shuffle(spark, sf_small):
+    # Counted before it, the distinct rows of a whole split would lie in one task's memory.
+    plan = _plan(Q.trade_validation_counts(spark, sf_small))
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.rindex("Exchange"):]
+
+
 def test_landed_rows_get_their_load_date_by_file(spark):
     # Made-up paths: two rows of one dated file, one of another that day, one undated.
     rows = spark.createDataFrame([("x/20230105_a.csv",)] * 2 + [("x/20230105_b.csv",), ("x/c.csv",)], "source_file string")
