@@ -62,19 +62,18 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, landed: D
     landed = landed.select("file_id", "file_path", "dataset")
     listed = (landed.filter(F.col("dataset") == TRADES.dataset)
                     .select(F.col("file_path").alias(SOURCE_FILE)))
-    # The batch is read three times (file dates, rows, committed files);
-    # keeping it in memory reads the landed files once.  A lost executor
-    # only recomputes its part from the files.
-    batch = batch.persist()
+    # The new rows are read several times (file dates, rows, committed files);
+    # keeping them reads the landed files once.  A lost executor only
+    # recomputes its part from the files.
+    done = committed_files(landed, [prior_log, read_log(spark, log_path)])
+    fresh = batch.join(listed, SOURCE_FILE, "left_semi").join(done, SOURCE_FILE, "left_anti").persist()
     try:
-        done = committed_files(landed, [prior_log, read_log(spark, log_path)])
-        fresh = batch.join(listed, SOURCE_FILE, "left_semi").join(done, SOURCE_FILE, "left_anti")
         rows = (processed_rows(fresh, TRADES, keep_source_file=True, spread_scan=False)
                 .withColumn(BATCH_COLUMN, F.lit(batch_id)))
         write_partitioned(rows, processed_root, [*LOAD_DATE_PARTS, BATCH_COLUMN], mode="overwrite")
         record_committed(landed, fresh.select(SOURCE_FILE).distinct(), batch_id, log_path)
     finally:
-        batch.unpersist()
+        fresh.unpersist()
 
 
 def record_committed(landed: DataFrame, files: DataFrame, batch_id: int, log_path: str) -> None:

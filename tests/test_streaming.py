@@ -157,3 +157,18 @@ def test_replayed_batch_replaces_its_output(spark, workdir):
     # its files are now logged as committed, and its partitions are replaced
     ingest.ingest_batch(spark, batch, 0, landed, prior, os.path.join(workdir, "fresh_log"), out)
     assert sorted(map(tuple, ingest.ingested_rows(spark, out).collect()), key=repr) == first
+
+
+def test_only_new_rows_of_a_batch_are_kept_in_memory(spark, workdir, monkeypatch):
+    batch = spark.createDataFrame([tuple(line.split(",")) + (rel,) for rel, lines in list(FILES.items())[:2] for line in lines],
+                                  ", ".join(f"{c} string" for c in TRADES.data_columns) + ", source_file string")
+    prior = spark.createDataFrame([(1, 10, "committed", dt.datetime(2023, 1, 6))], ingest.LOG_SCHEMA)
+    kept = []
+
+    def watched(rows, *args, **options):
+        kept.append((rows.storageLevel.useMemory, rows.count()))
+        return processed_rows(rows, *args, **options)
+
+    monkeypatch.setattr(ingest, "processed_rows", watched)
+    ingest.ingest_batch(spark, batch, 0, landed_table(spark, FILES), prior, os.path.join(workdir, "log"), os.path.join(workdir, "processed"))
+    assert kept == [(True, 2)] and not batch.storageLevel.useMemory
