@@ -150,11 +150,14 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     if not languages:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0), np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     presence = np.unpackbits(np.frombuffer(b"".join(bytes(r["bits"]) for r in got), np.uint8).reshape(len(got), -1), axis=1)
-    phi = presence / np.sqrt(presence.sum(axis=1, keepdims=True, dtype=np.float32))
+    length = np.sqrt(presence.sum(axis=1, keepdims=True, dtype=np.float32))
     labels = np.array([languages.index(r["lang"]) for r in got])
     chosen = np.random.default_rng(7).permutation(len(got))
     chosen = np.concatenate([chosen[labels[chosen] == k][:max(2, landmarks // len(languages))] for k in range(len(languages))])
-    kernel = phi @ phi[chosen].T
+    marks = presence[chosen] / length[chosen]
+    # As floats the rows take four times the room of the bits, so only some are turned into floats at once.
+    blocks = [slice(at, at + SEGMENTS_AT_ONCE) for at in range(0, len(got), SEGMENTS_AT_ONCE)]
+    kernel = np.concatenate([presence[rows] / length[rows] @ marks.T for rows in blocks])
     values, vectors = np.linalg.eigh(kernel[chosen].astype(np.float64))
     root = vectors / np.sqrt(np.maximum(values, 1e-3))
     space = np.column_stack([kernel @ root, np.ones(len(got))])
@@ -162,7 +165,7 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     weight = 1 / np.bincount(labels, minlength=len(languages))[labels]  # each language counts alike
     gram = (space * weight[:, None]).T @ space + ridge / 100 * np.eye(space.shape[1])
     solved = np.linalg.solve(gram, (space * weight[:, None]).T @ target)
-    return LanguageModel(languages, (phi[chosen].T @ (root @ solved[:-1])).astype(np.float32), solved[-1],
+    return LanguageModel(languages, (marks.T @ (root @ solved[:-1])).astype(np.float32), solved[-1],
                          typical_presence(presence, labels, len(languages)), least_resemblance(presence, labels, len(languages)))
 
 

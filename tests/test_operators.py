@@ -48,6 +48,23 @@ def test_connected_components_match_union_find(spark):
     assert got == brute_components(edges)
 
 
+def test_connected_components_take_few_shuffles(spark):
+    """The driver keeps track of every task, so a round must not deal its rows out again and again."""
+    df = spark.createDataFrame([(k, v) for k in range(20) for v in (k, k + 1)] + [(30, None)], "node long, value long")
+    context = spark.sparkContext
+    context.setJobGroup("components", "link a chain")
+    try:
+        got = {r["node"]: r["group_id"] for r in connected_components(df, "node", "value").collect()}
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert got == {k: 0 for k in range(20)} | {30: 30}
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(j) for j in tracker.getJobIdsForGroup("components")]
+    run = {s for j in jobs for s in j.stageIds if (i := tracker.getStageInfo(s)) and i.numCompletedTasks}
+    assert len(run) <= 60
+
+
+
 def test_latest_by_load_prefers_dated_then_greatest_file(spark):
     rows = [("A", None, "z.csv", 1), ("A", dt.date(2024, 1, 1), "a.csv", 2), ("A", dt.date(2024, 1, 1), "b.csv", 3),
             ("B", None, "a.csv", 4), ("B", None, "b.csv", 5)]
