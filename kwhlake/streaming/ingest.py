@@ -22,7 +22,7 @@ from ..plans.ingest import processed_rows
 from ..schemas import LOAD_DATE_PARTS, SOURCE_FILE, TRADES
 from ..sources.files import path_exists, write_partitioned
 from ..session import ensure_checkpoint_dir
-from .files import landed_paths, trade_file_stream
+from .files import grouped_listing, landed_paths, trade_file_stream
 
 LOG_SCHEMA = StructType([
     StructField("file_id", LongType(), False),
@@ -103,12 +103,13 @@ def ingest_new_trade_files(spark: SparkSession, landing_root: str, processed_roo
     def process(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(spark, batch, batch_id, landed, prior_log, log_path, processed_root)
 
-    query = (trade_file_stream(spark, landing_root, max_files)
-             .writeStream.foreachBatch(process)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    with grouped_listing(spark):
+        query = (trade_file_stream(spark, landing_root, max_files)
+                 .writeStream.foreachBatch(process)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start())
+        query.awaitTermination()
     empty = present.join(committed_files(landed, [prior_log, read_log(spark, log_path)]), SOURCE_FILE, "left_anti").checkpoint()
     if not empty.isEmpty():
         record_committed(landed, empty, query.lastProgress["batchId"] if query.lastProgress else -1, log_path)

@@ -20,15 +20,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.parsing import typed
 from ..operators.cleaning import all_present
-from ..plans.ingest import processed_rows
-from ..schemas import TRADES
+from ..plans.ingest import processed_rows, typed_columns
+from ..schemas import SOURCE_FILE, TRADES
+from ..session import settings
 from ..sources.files import path_exists, write_partitioned
-from .files import trade_file_stream
+from .files import grouped_listing, trade_file_stream
 
 KEYS = ["trade_day", "energy_type", "transaction_type"]
 
+# State is kept in a partition per core, and in this many at least.
+LEAST_STATE_PARTITIONS = 8
+
+
+def complete_rows(raw: DataFrame) -> DataFrame:
+    """Typed trade rows with every column present and readable, with their source file."""
+    return raw.select(*typed_columns(TRADES), SOURCE_FILE).filter(all_present([F.col(c) for c in TRADES.data_columns]))
+
 
 def batch_totals(rows: DataFrame) -> DataFrame:
     """Per (trade day, energy type, direction) delta of one batch of raw rows."""
@@ -48,12 +56,13 @@ def daily_trade_totals(spark: SparkSession, landing_root: str, deltas_root: str,
         delta = batch_totals(batch).withColumn("batch", F.lit(batch_id))
         write_partitioned(delta, deltas_root, ["batch"], mode="overwrite")
 
-    query = (trade_file_stream(spark, landing_root, max_files)
-             .writeStream.foreachBatch(process)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    with grouped_listing(spark):
+        query = (trade_file_stream(spark, landing_root, max_files)
+                 .writeStream.foreachBatch(process)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start())
+        query.awaitTermination()
 
 
 def _latest_base(spark: SparkSession, base_root: str | None) -> tuple[DataFrame | None, int]:
@@ -101,22 +110,32 @@ def compact_totals(spark: SparkSession, deltas_root: str, base_root: str) -> int
     return int(last)
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """How many partitions a new stream keeps its state in.
+
+    Every task of a stateful stream reports on each of them, so what a micro-batch sends to
+    the driver grows with their square.  What they hold depends on a batch and the lateness
+    allowance, not on all that has landed, so shuffle partitions meant for whole tables are too many.
+    """
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(LEAST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism))
+
+
 def hourly_volume_watermarked(spark: SparkSession, landing_root: str, output: str, checkpoint: str,
                               lateness: str = "1 day", max_files: int = 64) -> None:
     """Hourly energy per energy type, closing each hour after ``lateness``."""
-    raw = trade_file_stream(spark, landing_root, max_files)
-    typed_rows = raw.select(*[typed(n, k).alias(n) for n, k in TRADES.columns], "source_file")
-    complete = typed_rows.filter(all_present([F.col(c) for c in TRADES.data_columns]))
-    events = complete.withColumn("event_time", F.col("transaction_date").cast("timestamp"))
-    hourly = (events.withWatermark("event_time", lateness)
-                    .dropDuplicatesWithinWatermark([*TRADES.data_columns, "source_file"])
-                    .groupBy(F.window("event_time", "1 hour"), "energy_type")
-                    .agg(F.count(F.lit(1)).alias("trades"),
-                         F.sum("quantity_kwh").alias("total_kwh"))
-                    .select(F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-                            F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
-                            "energy_type", "trades", "total_kwh"))
-    query = (hourly.writeStream.outputMode("append").format("parquet")
-             .option("path", output).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    with grouped_listing(spark):
+        events = complete_rows(trade_file_stream(spark, landing_root, max_files)).withColumn(
+            "event_time", F.col("transaction_date").cast("timestamp"))
+        hourly = (events.withWatermark("event_time", lateness)
+                        .dropDuplicatesWithinWatermark([*TRADES.data_columns, SOURCE_FILE])
+                        .groupBy(F.window("event_time", "1 hour"), "energy_type")
+                        .agg(F.count(F.lit(1)).alias("trades"),
+                             F.sum("quantity_kwh").alias("total_kwh"))
+                        .select(F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
+                                F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
+                                "energy_type", "trades", "total_kwh"))
+        with settings(spark, {"spark.sql.shuffle.partitions": state_partitions(spark)}):  # a stream keeps those it starts with
+            query = (hourly.writeStream.outputMode("append").format("parquet")
+                     .option("path", output).option("checkpointLocation", checkpoint)
+                     .trigger(availableNow=True).start())
+        query.awaitTermination()

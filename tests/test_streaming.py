@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import time
 
+from pyspark.sql import functions as F
+
 from kwhlake.plans.ingest import processed_rows
 from kwhlake.schemas import TRADES
 from kwhlake.streaming import ingest, totals
@@ -102,7 +104,6 @@ def test_daily_totals_equal_batch_totals(spark, workdir):
     totals.daily_trade_totals(spark, landing, deltas, ck, max_files=2)  # restart: nothing recounted
     got = sorted(map(tuple, totals.totals_table(spark, deltas).collect()), key=repr)
     rows = batch_rows(spark, FILES)
-    from pyspark.sql import functions as F
     want = (rows.groupBy(F.to_date("transaction_date").alias("trade_day"), "energy_type", "transaction_type")
                 .agg(F.count(F.lit(1)).alias("trades"), F.sum("quantity_kwh").alias("total_kwh"),
                      F.sum("total_amount").alias("total_amount")))
@@ -172,3 +173,15 @@ def test_only_new_rows_of_a_batch_are_kept_in_memory(spark, workdir, monkeypatch
     monkeypatch.setattr(ingest, "processed_rows", watched)
     ingest.ingest_batch(spark, batch, 0, landed_table(spark, FILES), prior, os.path.join(workdir, "log"), os.path.join(workdir, "processed"))
     assert kept == [(True, 2)] and not batch.storageLevel.useMemory
+
+
+def test_hourly_state_is_not_dealt_to_all_shuffle_partitions(spark, workdir):
+    from kwhlake.session import settings
+
+    landing, out, ck = (os.path.join(workdir, n) for n in ("landing", "hourly", "ck"))
+    land(landing, FILES)
+    with settings(spark, {"spark.sql.shuffle.partitions": 500}):
+        totals.hourly_volume_watermarked(spark, landing, out, ck)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    kept = [n for n in os.listdir(os.path.join(ck, "state", "0")) if n.isdigit()]
+    assert 0 < len(kept) <= max(8, spark.sparkContext.defaultParallelism)
