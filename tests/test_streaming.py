@@ -185,3 +185,10 @@ def test_hourly_state_is_not_dealt_to_all_shuffle_partitions(spark, workdir):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
     kept = [n for n in os.listdir(os.path.join(ck, "state", "0")) if n.isdigit()]
     assert 0 < len(kept) <= max(8, spark.sparkContext.defaultParallelism)
+
+
+def test_daily_totals_read_a_batch_once(spark, workdir):
+    path = os.path.join(workdir, "rows")
+    batch_rows(spark, FILES).select([F.col(c).cast("string") for c in [*TRADES.data_columns, "source_file"]]).write.parquet(path)
+    reads = totals.batch_totals(spark.read.parquet(path))._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+    assert reads == 1
