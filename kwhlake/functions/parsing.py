@@ -56,6 +56,17 @@ def typed(col: str, kind: str) -> Column:
     raise ValueError(f"unknown column kind {kind!r}")
 
 
+def readable(col: str, kind: str) -> Column:
+    """Whether a raw text column has a typed value; for a decimal its pattern alone tells."""
+    return F.col(col).rlike(PLAIN_DECIMAL_PATTERN) if kind == DECIMAL else typed(col, kind).isNotNull()
+
+
+def typed_readable(col: str, kind: str) -> Column:
+    """The typed value of a raw text column that is known to be ``readable``, without checking it again."""
+    casts = {DECIMAL: "double", TIMESTAMP: "timestamp_ntz", DATE: "date"}
+    return F.col(col).try_cast(casts[kind]) if kind in casts else typed(col, kind)
+
+
 def path_load_date(path: Column | str) -> Column:
     """Load date stamped in a landed file's path, NULL when undated.
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.parsing import path_load_date
 from ..schemas import SOURCE_FILE, SPECS, ExportSpec
-from ..session import ensure_checkpoint_dir
+from ..session import ensure_checkpoint_dir, grouped_listing
 from ..sources.files import CSV_WRITE_OPTIONS, export_csv, path_exists, scan_csv
 from ..sources.partitions import RUN
 from ..sources.versions import latest_version, write_version
@@ -237,11 +237,12 @@ def refresh_catalog(spark: SparkSession, raw_root: str, processed_root: str, dat
     """
     ensure_checkpoint_dir(spark)
     done = []
-    for root, prefix, kind in ((raw_root, "raw_", "csv"), (processed_root, "processed_", "parquet")):
-        for table in discover_tables(spark, root, database, prefix, file_format=kind, only_new=True):
-            dataset = table.split(f".{prefix}", 1)[1]
-            done.append(refresh_table(spark, table, os.path.join(root, dataset), os.path.join(state_root, prefix + dataset), SPECS[dataset], kind))
-            log.info("refreshed %s", done[-1])
+    with grouped_listing(spark):
+        for root, prefix, kind in ((raw_root, "raw_", "csv"), (processed_root, "processed_", "parquet")):
+            for table in discover_tables(spark, root, database, prefix, file_format=kind, only_new=True):
+                dataset = table.split(f".{prefix}", 1)[1]
+                done.append(refresh_table(spark, table, os.path.join(root, dataset), os.path.join(state_root, prefix + dataset), SPECS[dataset], kind))
+                log.info("refreshed %s", done[-1])
     return done
 
 

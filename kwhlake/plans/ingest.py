@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from ..functions.parsing import date_parts, path_load_date, typed
+from ..functions.parsing import date_parts, path_load_date, readable, typed, typed_readable
 from ..operators.cleaning import all_present
 from ..schemas import (CLIENTS, LOAD_DATE_PARTS, PROVIDERS, SOURCE_FILE, SPECS, TEXT, TRADES,
                        ExportSpec)
@@ -89,8 +89,11 @@ def with_load_date(raw: DataFrame, max_files: int = MAX_BROADCAST_FILES) -> Data
     file and the result is broadcast and looked up per row; filters on the
     load date then apply to the small file table.  The file count is checked
     first (a scan of one dictionary-encoded column); beyond ``max_files`` the
-    rule is evaluated per row instead, with no join.
+    rule is evaluated per row instead, with no join.  With ``max_files`` 0 nothing is
+    counted, so ``raw`` is read only once.
     """
+    if not max_files:
+        return raw.withColumn("load_date", path_load_date(SOURCE_FILE))
     files = raw.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("_rows"))
     if distinct_file_count(files) <= max_files:
         # Tying the date to the aggregate's row count keeps a later filter on
@@ -102,23 +105,30 @@ def with_load_date(raw: DataFrame, max_files: int = MAX_BROADCAST_FILES) -> Data
     return raw.withColumn("load_date", path_load_date(SOURCE_FILE))
 
 
-def typed_exports(raw: DataFrame, spec: ExportSpec, spread_scan: bool = True) -> DataFrame:
+def typed_exports(raw: DataFrame, spec: ExportSpec, spread_scan: bool = True, complete_only: bool = False,
+                  max_files: int = MAX_BROADCAST_FILES) -> DataFrame:
     """Typed data columns, ``source_file``, ``load_date`` and its parts.
 
     With ``spread_scan`` a narrow file scan is spread over all cores before
     typing; pass False when ``raw`` is not a plain scan (a streaming
     micro-batch, a join), where asking for its partitioning would run it.
+    ``complete_only`` drops rows with a column that is absent or unreadable.  They are
+    told by their text, as a filter on the typed columns would type every row twice.
     """
     narrow = is_narrow(raw) if spread_scan else False
-    dated = spread(with_load_date(raw), narrow=narrow)
-    out = dated.select(*typed_columns(spec), F.col(SOURCE_FILE), F.col("load_date"))
+    dated = spread(with_load_date(raw, max_files), narrow=narrow)
+    values = typed_columns(spec)
+    if complete_only:
+        for name, kind in spec.columns:
+            dated = dated.filter(readable(name, kind))
+        values = [typed_readable(name, kind).alias(name) for name, kind in spec.columns]
+    out = dated.select(*values, F.col(SOURCE_FILE), F.col("load_date"))
     return out.withColumns(date_parts("load_date"))
 
 
 def valid_exports(raw: DataFrame, spec: ExportSpec) -> DataFrame:
     """Typed rows with every data column present and readable."""
-    df = typed_exports(raw, spec)
-    return df.filter(all_present([F.col(c) for c in spec.data_columns]))
+    return typed_exports(raw, spec, complete_only=True)
 
 
 # ----------------------------------------------------------------------------
@@ -126,7 +136,8 @@ def valid_exports(raw: DataFrame, spec: ExportSpec) -> DataFrame:
 # ----------------------------------------------------------------------------
 
 def processed_rows(raw: DataFrame, spec: ExportSpec, keep_source_file: bool = False,
-                   observation: Observation | None = None, spread_scan: bool = True) -> DataFrame:
+                   observation: Observation | None = None, spread_scan: bool = True,
+                   max_files: int = MAX_BROADCAST_FILES) -> DataFrame:
     """Rows of the processed zone for one dataset.
 
     Typed, incomplete rows dropped, one copy kept of rows equal in all data
@@ -135,13 +146,12 @@ def processed_rows(raw: DataFrame, spec: ExportSpec, keep_source_file: bool = Fa
     path is undated).  With an ``observation`` the rows read, dropped as
     incomplete and kept are counted while the plan runs.
     """
-    df = typed_exports(raw, spec, spread_scan)
-    complete = all_present([F.col(c) for c in spec.data_columns])
+    df = typed_exports(raw, spec, spread_scan, observation is None, max_files)
     if observation is not None:
+        complete = all_present([F.col(c) for c in spec.data_columns])
         df = df.observe(observation,
                         F.count(F.lit(1)).alias("rows_read"),
-                        F.sum(F.when(~complete, 1).otherwise(0)).alias("rows_invalid"))
-    df = df.filter(complete)
+                        F.sum(F.when(~complete, 1).otherwise(0)).alias("rows_invalid")).filter(complete)
     keyed = spec.data_columns + [SOURCE_FILE]
     # Load-date parts are a function of source_file, so they ride along
     # through the distinct without widening its key.

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(master: str | None = None, app_name: str = "kwhlake",
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
@@ -49,6 +51,16 @@ def settings(spark: SparkSession, values: dict[str, int | str]) -> Iterator[None
             spark.conf.set(key, value)
 
 
+def grouped_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task list many folders at once.
+
+    Spark starts a task for each folder otherwise, which costs far more than listing the
+    one or two files in it.
+    """
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    return settings(spark, {LISTING_TASKS: min(tasks, int(spark.conf.get(LISTING_TASKS)))})
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

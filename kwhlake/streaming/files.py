@@ -12,17 +12,12 @@ yields that path; otherwise it is the file's path below the landing root.
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.columns import qualified_prefix
 from ..schemas import SOURCE_FILE, TRADES
-from ..session import settings
-
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def _partitioned_by_source(spark: SparkSession, landing_root: str) -> bool:
@@ -31,16 +26,6 @@ def _partitioned_by_source(spark: SparkSession, landing_root: str) -> bool:
     return len(store.globStatus(path) or []) > 0
 
 
-def grouped_listing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Let a task list many landing folders, for as long as a stream over them runs.
-
-    Spark starts a task for each folder otherwise, at the start and again in every
-    micro-batch, and each task costs far more than listing the one or two files in it.
-    """
-    tasks = 4 * spark.sparkContext.defaultParallelism
-    return settings(spark, {LISTING_TASKS: min(tasks, int(spark.conf.get(LISTING_TASKS)))})
-
-
 def landed_paths(spark: SparkSession, landing_root: str) -> DataFrame:
     """``source_file`` of every file now below ``landing_root``, with or without rows; no file is opened."""
     files = spark.read.format("binaryFile")

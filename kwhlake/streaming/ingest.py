@@ -21,8 +21,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from ..plans.ingest import processed_rows
 from ..schemas import LOAD_DATE_PARTS, SOURCE_FILE, TRADES
 from ..sources.files import path_exists, write_partitioned
-from ..session import ensure_checkpoint_dir
-from .files import grouped_listing, landed_paths, trade_file_stream
+from ..session import ensure_checkpoint_dir, grouped_listing
+from .files import landed_paths, trade_file_stream
 
 LOG_SCHEMA = StructType([
     StructField("file_id", LongType(), False),

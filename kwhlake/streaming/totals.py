@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from ..operators.cleaning import all_present
 from ..plans.ingest import typed_columns
 from ..schemas import SOURCE_FILE, TRADES
-from ..session import settings
+from ..session import grouped_listing, settings
 from ..sources.files import path_exists, write_partitioned
-from .files import grouped_listing, trade_file_stream
+from .files import trade_file_stream
 
 KEYS = ["trade_day", "energy_type", "transaction_type"]
 

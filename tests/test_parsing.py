@@ -6,7 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from kwhlake.functions.parsing import path_load_date, plain_decimal, strict_date, strict_timestamp
+from kwhlake.functions.parsing import (path_load_date, plain_decimal, readable, strict_date, strict_timestamp, typed,
+                                       typed_readable)
+from kwhlake.plans.ingest import processed_rows
+from kwhlake.schemas import DATE, DECIMAL, TEXT, TIMESTAMP, TRADES
 
 
 def test_load_date_layouts(spark):
@@ -52,3 +55,19 @@ def test_typed_values_stay_in_codegen(spark):
     df = spark.range(3).select(F.col("id").cast("string").alias("v"))
     plan = df.select(plain_decimal("v"), path_load_date("v"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_readable_text_is_what_can_be_typed(spark):
+    # made-up junk values among good ones
+    values = ["12.50", "-3", "1" * 400, "abc", "1.", ".5", " 1", "1\n", "", None, "2023-01-05", "2023-02-30", "2023-01-05 10:00:00", "2023-01-05 25:00:00"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    for kind in (TEXT, DECIMAL, DATE, TIMESTAMP):
+        rows = df.select(typed("v", kind), F.coalesce(readable("v", kind), F.lit(False)), F.when(readable("v", kind), typed_readable("v", kind))).collect()
+        assert all((r[0] is not None) == r[1] and r[0] == r[2] for r in rows), kind
+
+
+def test_processed_rows_check_each_field_once(spark):
+    raw = spark.createDataFrame([], ", ".join(f"{c} string" for c in [*TRADES.data_columns, "source_file"]))
+    raw = spark.createDataFrame(raw.rdd, raw.schema)  # Spark would plan nothing for a table that it knows to be empty
+    plan = processed_rows(raw, TRADES, spread_scan=False)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == sum(kind != TEXT for _, kind in TRADES.columns)
