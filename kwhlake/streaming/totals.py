@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import all_present
-from ..plans.ingest import typed_columns
+from ..plans.ingest import processed_rows, typed_columns
 from ..schemas import SOURCE_FILE, TRADES
 from ..session import grouped_listing, settings
 from ..sources.files import path_exists, write_partitioned
@@ -41,9 +41,9 @@ def complete_rows(raw: DataFrame) -> DataFrame:
 def batch_totals(rows: DataFrame) -> DataFrame:
     """Per (trade day, energy type, direction) delta of one batch of raw rows.
 
-    The rows are those of the processed zone; their load dates aren't needed, so the batch is read once.
+    Load dates are worked out row by row, as looking them up per file would read the batch two more times.
     """
-    kept = complete_rows(rows).dropDuplicates()
+    kept = processed_rows(rows, TRADES, spread_scan=False, max_files=0)
     return (kept.withColumn("trade_day", F.to_date("transaction_date"))
                 .groupBy(*KEYS)
                 .agg(F.count(F.lit(1)).alias("trades"),
